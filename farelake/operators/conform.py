@@ -122,3 +122,57 @@ def raw_common(raw: DataFrame, columns: list[str]) -> DataFrame:
         name = resolve_column(raw, c)
         out.append((F.col(name) if name else F.lit(None)).alias(c))
     return raw.select(*out)
+
+
+# Reference SQL (DuckDB, over the landed tables registered under their
+# names): the same conform rules stated declaratively, as common table
+# expressions ``raw_trips``, ``landed``, ``conformed_trips`` and
+# ``valid_trips`` that the queries' reference SQL builds on.
+_ERA_SELECT = r"""
+  SELECT source_file, CAST(VendorID AS BIGINT) AS VendorID, tpep_pickup_datetime, tpep_dropoff_datetime,
+         CAST(passenger_count AS DOUBLE) AS passenger_count, trip_distance,
+         CAST(RatecodeID AS DOUBLE) AS RatecodeID, CAST(PULocationID AS BIGINT) AS PULocationID,
+         CAST(DOLocationID AS BIGINT) AS DOLocationID, CAST(payment_type AS BIGINT) AS payment_type,
+         fare_amount, tip_amount, tolls_amount, total_amount, congestion_surcharge,
+         CAST(airport_fee AS DOUBLE) AS airport_fee, {cbd} AS cbd_congestion_fee
+  FROM {table}"""
+
+TRIPS_CTE_SQL = (
+    "WITH raw_trips AS ("
+    + _ERA_SELECT.format(cbd="CAST(NULL AS DOUBLE)", table="trip_records_a")
+    + "\n  UNION ALL"
+    + _ERA_SELECT.format(cbd="CAST(NULL AS DOUBLE)", table="trip_records_b")
+    + "\n  UNION ALL"
+    + _ERA_SELECT.format(cbd="CAST(cbd_congestion_fee AS DOUBLE)", table="trip_records_c")
+    + r"""
+), named AS (
+  SELECT *,
+         TRY_CAST(regexp_extract(source_file, '^yellow_tripdata_(\d{4})-(\d{2})\.parquet$', 1) AS INTEGER) AS src_year,
+         TRY_CAST(regexp_extract(source_file, '^yellow_tripdata_(\d{4})-(\d{2})\.parquet$', 2) AS INTEGER) AS src_month
+  FROM raw_trips
+), landed AS (
+  SELECT *,
+         CASE WHEN src_month BETWEEN 1 AND 12 THEN make_timestamp(src_year, src_month, 1, 0, 0, 0) END AS month_start,
+         CASE WHEN src_month BETWEEN 1 AND 12 THEN make_timestamp(src_year, src_month, 1, 0, 0, 0) + INTERVAL 1 MONTH END AS month_end
+  FROM named
+), conformed_trips AS (
+  SELECT tpep_pickup_datetime, tpep_dropoff_datetime,
+         CAST(PULocationID AS INTEGER) AS pu_location_id,
+         CAST(DOLocationID AS INTEGER) AS do_location_id,
+         CAST(round_even(NULLIF(passenger_count, 0), 0) AS INTEGER) AS passenger_count,
+         trip_distance,
+         CAST(round_even(RatecodeID, 0) AS INTEGER) AS ratecode_id,
+         CAST(payment_type AS INTEGER) AS payment_type,
+         fare_amount, tip_amount, tolls_amount, total_amount, congestion_surcharge, airport_fee, cbd_congestion_fee,
+         (trip_distance <= 0 OR trip_distance > 100 OR total_amount > 1000) AS is_suspect,
+         src_year AS year, src_month AS month
+  FROM landed
+  WHERE tpep_pickup_datetime >= month_start AND tpep_pickup_datetime < month_end
+), valid_trips AS (
+  SELECT * FROM conformed_trips WHERE NOT is_suspect
+)
+"""
+)
+
+CONFORMED_TRIPS_SQL = TRIPS_CTE_SQL + "SELECT * FROM conformed_trips"
+VALID_TRIPS_SQL = TRIPS_CTE_SQL + "SELECT * FROM valid_trips"

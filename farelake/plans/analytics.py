@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from farelake import contract
-from farelake.functions import exact, exact_mean, exact_sum, pct, round_double, round_exact
+from farelake.functions import exact_mean, exact_sum, pct, round_double, round_exact
+from farelake.operators.conform import TRIPS_CTE_SQL as _CTE
 from farelake.operators.quality import partition_slice
 
 _ACCURACY = 10_000  # percentile_approx: rank error at most 1 / 10,000 of the rows
@@ -280,7 +281,7 @@ def top_zone_pairs(valid: DataFrame, year: int = 2024, month: int = 1, k: int =
 
 def unknown_zone_share(valid: DataFrame, zones: DataFrame) -> DataFrame:
     """Share of trips per month picked up in zone 264, 265 or an unlisted zone."""
-    joined = _pickup_zone(valid, zones.select("LocationID"), "left")
+    joined = _pickup_zone(valid, zones, "left")
     pu = F.col("pu_location_id")
     agg = joined.groupBy("year", "month").agg(
         _count().alias("trips"),
@@ -503,3 +504,179 @@ def time_order_audit(trips: DataFrame) -> DataFrame:
         F.count_if(do > pu + F.expr("INTERVAL 24 HOURS")).alias("over_24h"),
         F.count_if(do.isNull()).alias("null_dropoff"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the landed tables stating what each query returns;
+# tests compare the queries with them.
+
+
+_ZJ = "JOIN taxi_zones z ON v.pu_location_id = z.LocationID"
+
+
+def _exact_mean_sql(col: str, digits: int = 2) -> str:
+    """Mean of a DOUBLE column rounded half away from zero, in exact integer arithmetic."""
+    micros = f"sum(CAST(round({col} * 1000000) AS HUGEINT))"
+    unit = 10 ** (6 - digits)
+    return (
+        f"CAST(sign({micros}) * ((2 * abs({micros}) + {unit} * count({col})) // (2 * {unit} * count({col}))) AS DOUBLE)"
+        f" / {10 ** digits}"
+    )
+
+
+_AVG_TOTAL = _exact_mean_sql("total_amount")
+_AVG_MILES = _exact_mean_sql("trip_distance")
+
+REVENUE_BY_YEAR_SQL = _CTE + """
+SELECT year, count(*) AS trips, round(sum(total_amount) / 1e6, 1) AS revenue_musd
+FROM valid_trips GROUP BY year ORDER BY year"""
+
+TRIPS_BY_YEAR_SQL = _CTE + "SELECT year, count(*) AS trips FROM valid_trips GROUP BY year ORDER BY year"
+
+TRIPS_BY_MONTH_SQL = _CTE + """
+SELECT year, month, count(*) AS trips FROM valid_trips GROUP BY year, month ORDER BY year, month"""
+
+TRIPS_IN_MONTH_SQL = _CTE + "SELECT count(*) AS trips FROM valid_trips WHERE year = 2024 AND month = 1"
+
+MONTH_ACROSS_YEARS_SQL = _CTE + f"""
+SELECT year, count(*) AS trips, {_AVG_MILES} AS avg_miles, {_AVG_TOTAL} AS avg_total_usd
+FROM valid_trips WHERE month = 4 AND year IN (2019, 2020, 2025) GROUP BY year ORDER BY year"""
+
+WEEKDAY_HOUR_DEMAND_SQL = _CTE + """
+SELECT CAST(dayofweek(tpep_pickup_datetime) AS INTEGER) AS day_of_week,
+       CAST(hour(tpep_pickup_datetime) AS INTEGER) AS hour, count(*) AS trips
+FROM valid_trips WHERE year = 2025 AND month = 3 GROUP BY ALL ORDER BY 1, 2"""
+
+TRIPS_BY_HOUR_SQL = _CTE + """
+SELECT CAST(hour(tpep_pickup_datetime) AS INTEGER) AS hour, count(*) AS trips
+FROM valid_trips WHERE year = 2020 AND month = 4 GROUP BY ALL ORDER BY 1"""
+
+TOP_PICKUP_ZONES_SQL = _CTE + f"""
+SELECT z.Borough AS borough, z.Zone AS zone, count(*) AS trips
+FROM valid_trips v {_ZJ} WHERE year = 2024 AND month = 1
+GROUP BY ALL ORDER BY trips DESC, borough ASC NULLS LAST, zone ASC NULLS LAST LIMIT 10"""
+
+AIRPORT_PICKUPS_SQL = _CTE + f"""
+SELECT year, z.Zone AS airport, count(*) AS pickups, {_AVG_TOTAL} AS avg_total_usd
+FROM valid_trips v {_ZJ} WHERE z.Zone IN ('JFK Airport', 'LaGuardia Airport', 'Newark Airport')
+GROUP BY ALL ORDER BY year, pickups DESC"""
+
+TRIPS_BY_BOROUGH_SQL = _CTE + f"""
+SELECT z.Borough AS borough, count(*) AS trips FROM valid_trips v {_ZJ}
+WHERE year = 2024 AND month = 1 GROUP BY ALL ORDER BY trips DESC"""
+
+CARD_TIP_RATE_SQL = _CTE + """
+SELECT year, round(avg(tip_amount / fare_amount) * 100, 1) AS tip_pct
+FROM valid_trips WHERE payment_type = 1 AND fare_amount > 0 GROUP BY year ORDER BY year"""
+
+CONGESTION_FEE_BY_MONTH_SQL = _CTE + f"""
+SELECT month, count(*) AS trips, {_exact_mean_sql("cbd_congestion_fee")} AS avg_fee_usd
+FROM valid_trips WHERE year = 2025 GROUP BY month ORDER BY month"""
+
+ZONE_DAILY_PICKUPS_SQL = _CTE + """
+SELECT CAST(tpep_pickup_datetime AS DATE) AS day, pu_location_id, count(*) AS trips,
+       CAST(sum(passenger_count) AS BIGINT) AS passengers, round(sum(total_amount), 2) AS total_usd
+FROM valid_trips GROUP BY ALL"""
+
+MONTHLY_ZONE_ROLLUP_SQL = _CTE + """
+SELECT year, month, pu_location_id, count(*) AS trips, round(sum(total_amount), 2) AS total_usd,
+       round(sum(trip_distance), 2) AS miles
+FROM valid_trips GROUP BY ALL"""
+
+DAILY_TRIPS_ROLLING_WEEK_SQL = _CTE + """
+, daily AS (SELECT CAST(tpep_pickup_datetime AS DATE) AS day, count(*) AS trips FROM valid_trips GROUP BY 1)
+SELECT d.day, d.trips,
+       round((SELECT sum(e.trips) FROM daily e WHERE e.day BETWEEN d.day - 6 AND d.day) / 7.0, 2) AS avg_7d
+FROM daily d ORDER BY d.day"""
+
+MONTH_OVER_MONTH_GROWTH_SQL = _CTE + """
+, m AS (SELECT year, month, count(*) AS trips, year * 12 + month - 1 AS idx FROM valid_trips GROUP BY year, month)
+SELECT a.year, a.month, a.trips,
+       p.trips AS prev_month_trips, round(100.0 * (a.trips - p.trips) / p.trips, 1) AS mom_pct,
+       y.trips AS prev_year_trips, round(100.0 * (a.trips - y.trips) / y.trips, 1) AS yoy_pct
+FROM m a LEFT JOIN m p ON p.idx = a.idx - 1 LEFT JOIN m y ON y.idx = a.idx - 12
+ORDER BY a.year, a.month"""
+
+ZONE_RANK_BY_BOROUGH_SQL = _CTE + f"""
+, per_zone AS (
+  SELECT year, z.Borough AS borough, z.LocationID AS location_id, z.Zone AS zone, count(*) AS trips
+  FROM valid_trips v {_ZJ} GROUP BY ALL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY year, borough ORDER BY trips DESC, location_id) AS rnk FROM per_zone
+)
+SELECT year, borough, CAST(rnk AS INTEGER) AS rank, location_id, zone, trips FROM ranked WHERE rnk <= 3"""
+
+BOROUGH_FLOW_MATRIX_SQL = _CTE + f"""
+SELECT year, p.Borough AS pu_borough, d.Borough AS do_borough, count(*) AS trips,
+       {_AVG_TOTAL} AS avg_total_usd
+FROM valid_trips v JOIN taxi_zones p ON v.pu_location_id = p.LocationID
+JOIN taxi_zones d ON v.do_location_id = d.LocationID GROUP BY ALL"""
+
+TOP_ZONE_PAIRS_SQL = _CTE + f"""
+SELECT pu_location_id, do_location_id, count(*) AS trips, {_AVG_MILES} AS avg_miles
+FROM valid_trips WHERE year = 2024 AND month = 1 GROUP BY ALL
+ORDER BY trips DESC, pu_location_id ASC NULLS LAST, do_location_id ASC NULLS LAST LIMIT 20"""
+
+PAYMENT_MIX_BY_YEAR_SQL = _CTE + """
+SELECT year, payment_type, count(*) AS trips,
+       round(100.0 * count(*) / sum(count(*)) OVER (PARTITION BY year), 2) AS share_pct,
+       round(sum(total_amount), 2) AS total_usd
+FROM valid_trips GROUP BY year, payment_type"""
+
+AIRPORT_FEE_BY_YEAR_SQL = _CTE + """
+SELECT year, count(*) AS trips, count(*) FILTER (WHERE airport_fee > 0) AS fee_trips,
+       round(sum(airport_fee), 2) AS fee_usd, count(*) FILTER (WHERE airport_fee IS NULL) AS null_fee
+FROM valid_trips GROUP BY year"""
+
+TIP_RATE_BY_BOROUGH_SQL = _CTE + f"""
+SELECT year, z.Borough AS borough, count(*) AS trips, round(avg(tip_amount / fare_amount) * 100, 1) AS tip_pct
+FROM valid_trips v {_ZJ} WHERE payment_type = 1 AND fare_amount > 0 GROUP BY ALL"""
+
+CONGESTION_FEE_BY_ZONE_SQL = _CTE + """
+SELECT v.pu_location_id, z.Borough AS borough, z.Zone AS zone, count(*) AS trips,
+       count(*) FILTER (WHERE cbd_congestion_fee > 0) AS fee_trips, round(sum(cbd_congestion_fee), 2) AS fee_usd
+FROM valid_trips v LEFT JOIN taxi_zones z ON v.pu_location_id = z.LocationID
+WHERE year = 2025 GROUP BY ALL"""
+
+AVG_SPEED_BY_HOUR_SQL = _CTE + """
+SELECT year, CAST(hour(tpep_pickup_datetime) AS INTEGER) AS hour, count(*) AS trips,
+       round(sum(trip_distance) / (sum(epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime)) / 3.6e9), 2) AS mph
+FROM valid_trips WHERE tpep_dropoff_datetime > tpep_pickup_datetime GROUP BY ALL"""
+
+REFUNDS_BY_MONTH_SQL = _CTE + """
+SELECT year, month, count(*) FILTER (WHERE total_amount < 0) AS refunds,
+       round(sum(total_amount) FILTER (WHERE total_amount < 0), 2) AS refund_usd,
+       round(100.0 * count(*) FILTER (WHERE total_amount < 0) / count(*), 3) AS refund_pct
+FROM valid_trips GROUP BY year, month HAVING count(*) FILTER (WHERE total_amount < 0) > 0"""
+
+UNKNOWN_ZONE_SHARE_SQL = _CTE + """
+SELECT year, month, count(*) AS trips,
+       count(*) FILTER (WHERE pu_location_id = 264) AS zone_264,
+       count(*) FILTER (WHERE pu_location_id = 265) AS zone_265,
+       count(*) FILTER (WHERE z.LocationID IS NULL) AS unmatched,
+       round(100.0 * (count(*) FILTER (WHERE pu_location_id IN (264, 265)) + count(*) FILTER (WHERE z.LocationID IS NULL))
+             / count(*), 2) AS unknown_pct
+FROM valid_trips v LEFT JOIN taxi_zones z ON v.pu_location_id = z.LocationID GROUP BY year, month"""
+
+SUSPECT_RATE_BY_ZONE_SQL = _CTE + """
+SELECT year, pu_location_id, count(*) AS trips, count(*) FILTER (WHERE is_suspect) AS suspect,
+       count(*) FILTER (WHERE is_suspect IS NULL) AS null_flag,
+       round(100.0 * count(*) FILTER (WHERE is_suspect) / count(*), 2) AS suspect_pct
+FROM conformed_trips GROUP BY ALL"""
+
+SUSPECT_REASON_COUNTS_SQL = _CTE + """
+SELECT year, count(*) AS trips,
+       count(*) FILTER (WHERE trip_distance <= 0) AS distance_le_0,
+       count(*) FILTER (WHERE trip_distance > 100) AS distance_over_100,
+       count(*) FILTER (WHERE total_amount > 1000) AS total_over_1000,
+       count(*) FILTER (WHERE is_suspect) AS suspect,
+       count(*) FILTER (WHERE is_suspect IS NULL) AS null_flag,
+       count(*) FILTER (WHERE NOT is_suspect) AS valid
+FROM conformed_trips GROUP BY year"""
+
+TIME_ORDER_AUDIT_SQL = _CTE + """
+SELECT year, month, count(*) AS trips,
+       count(*) FILTER (WHERE tpep_dropoff_datetime < tpep_pickup_datetime) AS dropoff_before_pickup,
+       count(*) FILTER (WHERE tpep_dropoff_datetime > tpep_pickup_datetime + INTERVAL 24 HOUR) AS over_24h,
+       count(*) FILTER (WHERE tpep_dropoff_datetime IS NULL) AS null_dropoff
+FROM conformed_trips GROUP BY year, month"""

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from farelake import contract, storage
 from farelake.functions import month_bounds
 from farelake.operators.conform import (
+    TRIPS_CTE_SQL,
     MissingColumnsError,
     conform,
     drop_reason,
@@ -180,7 +181,10 @@ def write_months(
     Partitions of months not in ``trips`` are untouched.
     """
     slices = {k: max(1, math.ceil(n / rows_per_file)) for k, n in month_rows.items()}
-    tasks = max(1, sum(slices.values()))
+    # Enough tasks to use every core, never more than there are slices;
+    # small months share a task, each still written as its own sorted file.
+    cores = trips.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(sum(slices.values()), max(cores, math.ceil(sum(month_rows.values()) / rows_per_file))))
     sliced = _with_slices(trips, slices)
     (
         sliced.repartition(tasks, "year", "month", "slice")
@@ -414,3 +418,73 @@ def compact_lake(
         staged = spark.read.schema(contract.TRIPS_SCHEMA).parquet(staging).select(*contract.TRIP_COLUMNS)
         write_months(staged, root, {(y, m): counts[(y, m)]}, row_group_rows, rows_per_file)
     return scan_lake(spark, root)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the landed tables stating what each load step returns.
+
+_MONTHS = """months AS (
+  SELECT CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,
+         printf('raw/yellow_tripdata_%04d-%02d.parquet', year(d), month(d)) AS path
+  FROM range(TIMESTAMP '2019-01-01', TIMESTAMP '2026-01-01', INTERVAL 1 MONTH) t(d)
+)"""
+
+MONTH_MANIFEST_SQL = f"""
+WITH {_MONTHS}
+SELECT m.year, m.month, m.path, coalesce(l.length > 0, false) AS present, l.length AS bytes
+FROM months m LEFT JOIN storage_listing l ON l.path = m.path ORDER BY m.year, m.month"""
+
+LOAD_RESTART_AFTER_STOP_SQL = f"""
+WITH {_MONTHS},
+lake AS (
+  SELECT CAST(regexp_extract(path, '^lake/trips/year=(\\d+)/month=(\\d+)/', 1) AS INTEGER) AS year,
+         CAST(regexp_extract(path, '^lake/trips/year=(\\d+)/month=(\\d+)/', 2) AS INTEGER) AS month,
+         CAST(sum(length) AS BIGINT) AS lake_bytes
+  FROM storage_listing WHERE regexp_matches(path, '^lake/trips/year=\\d+/month=\\d+/[^/]+\\.parquet$')
+  GROUP BY 1, 2
+), planned AS (
+  SELECT m.year, m.month, coalesce(l.length > 0, false) AS present, l.length, k.lake_bytes
+  FROM months m LEFT JOIN storage_listing l ON l.path = m.path LEFT JOIN lake k ON k.year = m.year AND k.month = m.month
+)
+SELECT year, month,
+       CASE WHEN NOT present THEN 'missing_source' WHEN lake_bytes IS NOT NULL THEN 'skip' ELSE 'load' END AS action,
+       CASE WHEN present THEN length END AS landed_bytes, lake_bytes
+FROM planned ORDER BY year, month"""
+
+ZONE_DIMENSION_LOAD_SQL = "SELECT LocationID, Borough, Zone, service_zone FROM taxi_zones"
+
+def _reconciliation_sql() -> str:
+    return TRIPS_CTE_SQL + f"""
+, {_MONTHS},
+present AS (
+  SELECT regexp_extract(m.path, '[^/]+$') AS file_name
+  FROM months m JOIN storage_listing l ON l.path = m.path WHERE l.length > 0
+), per_file AS (
+  SELECT count(*) AS rows_read,
+         count(*) FILTER (WHERE tpep_pickup_datetime >= month_start AND tpep_pickup_datetime < month_end) AS rows_written,
+         count(*) FILTER (WHERE tpep_pickup_datetime >= month_start AND tpep_pickup_datetime < month_end
+                          AND (trip_distance <= 0 OR trip_distance > 100 OR total_amount > 1000)) AS rows_suspect
+  FROM landed WHERE source_file IN (SELECT file_name FROM present)
+), footer AS (
+  SELECT CAST(coalesce(sum(row_group_num_rows), 0) AS BIGINT) AS footer_rows
+  FROM (SELECT DISTINCT file_name, row_group_id, row_group_num_rows FROM parquet_chunks)
+)
+SELECT (SELECT count(*) FROM present) AS months_loaded, rows_read, rows_written,
+       rows_read - rows_written AS rows_dropped, rows_suspect,
+       round(100.0 * (rows_read - rows_written) / rows_read, 3) AS drop_pct,
+       round(100.0 * rows_suspect / rows_written, 3) AS suspect_pct,
+       footer_rows, rows_read = footer_rows AS matches
+FROM per_file, footer"""
+
+
+def _stored_months_sql() -> str:
+    return TRIPS_CTE_SQL + f"""
+, {_MONTHS},
+present AS (SELECT m.year, m.month FROM months m JOIN storage_listing l ON l.path = m.path WHERE l.length > 0),
+counts AS (SELECT year, month, count(*) AS rows FROM conformed_trips GROUP BY year, month)
+SELECT p.year, p.month, coalesce(c.rows, 0) AS rows
+FROM present p LEFT JOIN counts c ON c.year = p.year AND c.month = p.month ORDER BY 1, 2"""
+
+
+LOAD_RECONCILIATION_SQL = _reconciliation_sql()
+STORED_MONTH_ROWS_SQL = _stored_months_sql()

@@ -15,6 +15,7 @@ from pyspark.sql.types import DecimalType, NumericType, TimestampNTZType, Timest
 
 from farelake import contract
 from farelake.functions import month_bounds, pct, round_exact, source_month
+from farelake.operators.conform import TRIPS_CTE_SQL as _CTE
 from farelake.operators.conform import drop_reason, raw_common, resolve_column
 from farelake.sources.listing import LANDED_PATH_REGEX
 
@@ -387,3 +388,143 @@ def zone_preview(zones: DataFrame, n: int = 10, min_id: int = 263) -> DataFrame:
     first = zones.orderBy(F.asc_nulls_last("LocationID")).limit(n)
     high = zones.filter(F.col("LocationID") >= min_id).join(first.select("LocationID"), "LocationID", "left_anti")
     return first.unionByName(high).orderBy("LocationID")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the landed tables stating what each profile returns.
+
+_LANDED_PATH = r"'^raw/yellow_tripdata_\d{4}-\d{2}\.parquet$'"
+_GROUPS = "SELECT DISTINCT file_name, row_group_id, row_group_num_rows FROM parquet_chunks"
+
+FILE_INVENTORY_SQL = f"""
+SELECT count(*) AS files, CAST(coalesce(sum(length), 0) AS BIGINT) AS bytes,
+       round(coalesce(sum(length), 0) / 1e9, 2) AS gb
+FROM storage_listing WHERE regexp_matches(path, {_LANDED_PATH})"""
+
+FOOTER_ROW_COUNTS_SQL = f"""
+WITH g AS ({_GROUPS})
+SELECT file_name, CAST(sum(row_group_num_rows) AS BIGINT) AS num_rows, count(*) AS row_groups
+FROM g GROUP BY file_name"""
+
+ROW_GROUP_LAYOUT_SQL = f"""
+WITH g AS ({_GROUPS})
+SELECT file_name, count(*) AS row_groups, max(row_group_num_rows) AS max_rows, min(row_group_num_rows) AS min_rows,
+       round(avg(row_group_num_rows), 1) AS avg_rows
+FROM g GROUP BY file_name"""
+
+SCHEMA_DRIFT_SQL = """
+SELECT path_in_schema AS name, type, count(DISTINCT file_name) AS files
+FROM parquet_chunks GROUP BY ALL ORDER BY name, files DESC"""
+
+TYPE_CHANGE_BOUNDARY_SQL = """
+SELECT type, min(file_name) AS first_file, max(file_name) AS last_file, count(DISTINCT file_name) AS files
+FROM parquet_chunks WHERE lower(path_in_schema) = 'passenger_count' GROUP BY type"""
+
+COLUMN_STORAGE_SQL = """
+SELECT lower(path_in_schema) AS column_name, round(sum(total_compressed_size) / 1e6, 1) AS mb,
+       round(sum(total_uncompressed_size) / 1e6, 1) AS uncompressed_mb,
+       round(sum(total_uncompressed_size) / sum(total_compressed_size), 2) AS ratio
+FROM parquet_chunks GROUP BY 1 ORDER BY mb DESC"""
+
+SCAN_VOLUME_SQL = r"""
+SELECT count(DISTINCT file_name) AS files, CAST(coalesce(sum(total_compressed_size), 0) AS BIGINT) AS bytes,
+       round(coalesce(sum(total_compressed_size), 0) / 1e6, 1) AS mb
+FROM parquet_chunks
+WHERE lower(path_in_schema) IN ('trip_distance', 'total_amount')
+  AND regexp_extract(file_name, '(\d{4})-(\d{2})', 0) IN (
+      '2025-01', '2025-02', '2025-03', '2025-04', '2025-05', '2025-06',
+      '2025-07', '2025-08', '2025-09', '2025-10', '2025-11', '2025-12')"""
+
+LAKE_PROFILE_CENSUS_SQL = f"""
+WITH listed AS (
+  SELECT regexp_extract(path, '[^/]+$') AS file_name, length AS bytes
+  FROM storage_listing WHERE regexp_matches(path, {_LANDED_PATH})
+), g AS ({_GROUPS}),
+r AS (SELECT file_name, CAST(sum(row_group_num_rows) AS BIGINT) AS num_rows FROM g GROUP BY file_name),
+f AS (SELECT coalesce(l.file_name, r.file_name) AS file_name, l.bytes, r.num_rows
+      FROM listed l FULL JOIN r ON l.file_name = r.file_name)
+SELECT file_name,
+       TRY_CAST(regexp_extract(file_name, '(\\d{{4}})-(\\d{{2}})', 1) AS INTEGER) AS year,
+       TRY_CAST(regexp_extract(file_name, '(\\d{{4}})-(\\d{{2}})', 2) AS INTEGER) AS month,
+       bytes, num_rows
+FROM f"""
+
+ZONE_PREVIEW_SQL = """
+SELECT LocationID, Borough, Zone, service_zone FROM taxi_zones
+WHERE LocationID IN (SELECT LocationID FROM taxi_zones ORDER BY LocationID LIMIT 10) OR LocationID >= 263
+ORDER BY LocationID"""
+
+DESCRIBE_SCHEMA_SQL = """
+WITH cols AS (
+  SELECT right(table_name, 1) AS era, ordinal_position, column_name, data_type
+  FROM information_schema.columns
+  WHERE table_name IN ('trip_records_a', 'trip_records_b', 'trip_records_c') AND column_name <> 'source_file'
+)
+SELECT era, CAST(row_number() OVER (PARTITION BY era ORDER BY ordinal_position) AS INTEGER) AS position, column_name,
+       CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double'
+                      WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(data_type) END AS column_type
+FROM cols"""
+
+OUT_OF_MONTH_AUDIT_SQL = _CTE + """
+SELECT source_file,
+       count(*) FILTER (WHERE tpep_pickup_datetime IS NOT NULL
+                        AND NOT coalesce(tpep_pickup_datetime >= month_start AND tpep_pickup_datetime < month_end, false)) AS out_of_month,
+       count(*) FILTER (WHERE tpep_pickup_datetime IS NULL) AS null_pickups,
+       min(tpep_pickup_datetime) AS min_pickup, max(tpep_pickup_datetime) AS max_pickup
+FROM landed GROUP BY source_file"""
+
+MISFILED_TRIPS_SQL = _CTE + """
+SELECT src_year AS file_year, src_month AS file_month,
+       CAST(year(tpep_pickup_datetime) AS INTEGER) AS pickup_year,
+       CAST(month(tpep_pickup_datetime) AS INTEGER) AS pickup_month, count(*) AS rows
+FROM landed
+WHERE tpep_pickup_datetime IS NOT NULL
+  AND NOT coalesce(tpep_pickup_datetime >= month_start AND tpep_pickup_datetime < month_end, false)
+GROUP BY ALL"""
+
+NULLS_BY_PAYMENT_TYPE_SQL = _CTE + """
+SELECT payment_type, count(*) AS n, count(*) FILTER (WHERE passenger_count IS NULL) AS nulls,
+       round(100.0 * count(*) FILTER (WHERE passenger_count IS NULL) / count(*), 2) AS null_pct
+FROM raw_trips GROUP BY payment_type"""
+
+NEGATIVES_BY_PAYMENT_TYPE_SQL = _CTE + """
+SELECT payment_type, count(*) AS negatives, min(total_amount) AS min_total
+FROM raw_trips WHERE total_amount < 0 GROUP BY payment_type"""
+
+CODE_DOMAIN_CHECK_SQL = _CTE + """
+, codes AS (
+  SELECT 'VendorID' AS column_name, VendorID AS code FROM raw_trips
+  UNION ALL SELECT 'RatecodeID', CAST(round_even(RatecodeID, 0) AS BIGINT) FROM raw_trips
+  UNION ALL SELECT 'payment_type', payment_type FROM raw_trips
+)
+SELECT column_name, code, count(*) AS n,
+       CASE WHEN code IS NULL THEN NULL
+            WHEN column_name = 'VendorID' THEN code IN (1, 2, 6, 7)
+            WHEN column_name = 'RatecodeID' THEN code IN (1, 2, 3, 4, 5, 6, 99)
+            ELSE code IN (0, 1, 2, 3, 4, 5, 6) END AS is_known
+FROM codes GROUP BY column_name, code"""
+
+DUPLICATE_TRIP_AUDIT_SQL = (
+    "WITH copies AS ("
+    + "\n  UNION ALL".join(
+        "\n  SELECT source_file, copies FROM (SELECT *, count(*) AS copies FROM "
+        + t
+        + " GROUP BY ALL)"
+        for t in ("trip_records_a", "trip_records_b", "trip_records_c")
+    )
+    + """
+)
+SELECT source_file, CAST(sum(copies) AS BIGINT) AS rows, count(*) AS distinct_rows,
+       CAST(sum(copies) AS BIGINT) - count(*) AS repeated_rows, max(copies) AS max_copies
+FROM copies GROUP BY source_file"""
+)
+
+OUT_OF_MONTH_ROWS_SQL = _CTE + """
+SELECT source_file,
+       CASE WHEN tpep_pickup_datetime IS NULL THEN 'null_pickup'
+            WHEN month_start IS NULL THEN 'unknown_month'
+            WHEN tpep_pickup_datetime < month_start THEN 'before_month'
+            ELSE 'after_month' END AS reason,
+       tpep_pickup_datetime, tpep_dropoff_datetime, trip_distance, total_amount
+FROM landed
+WHERE NOT coalesce(tpep_pickup_datetime >= month_start AND tpep_pickup_datetime < month_end, false)"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from farelake import contract
 from farelake.operators.bounded import bounded_result
+from farelake.operators.conform import TRIPS_CTE_SQL
 from farelake.operators.quality import valid_trips
 from farelake.sources.lake import read_zones, scan_lake
 
@@ -46,3 +47,10 @@ def adhoc_sql(spark: SparkSession, text: str, cap: int = contract.RESULT_CAP) ->
     rows.
     """
     return bounded_result(spark.sql(text), cap)
+
+
+# Reference SQL (DuckDB over the landed tables): rows each view returns.
+LAKE_VIEWS_SQL = TRIPS_CTE_SQL + """
+SELECT 'trips' AS view_name, count(*) AS row_count FROM conformed_trips
+UNION ALL SELECT 'valid_trips', count(*) FROM valid_trips
+UNION ALL SELECT 'zones', count(*) FROM taxi_zones"""

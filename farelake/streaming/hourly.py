@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.operators.conform import TRIPS_CTE_SQL
 from farelake.operators.quality import valid_trips
 from farelake.streaming.ingest import StreamSource, conformed_stream
 
@@ -67,3 +68,10 @@ def run_hourly_demand(spark: SparkSession, sources: list[StreamSource], table: s
     """Process every landed row not yet counted, then return the current table."""
     start_hourly_demand(spark, sources, table, checkpoint).awaitTermination()
     return read_hourly_demand(spark, table)
+
+
+# Reference SQL (DuckDB over the landed tables): the final table equals the
+# batch count over the valid view.
+HOURLY_DEMAND_SQL = TRIPS_CTE_SQL + """
+SELECT date_trunc('hour', tpep_pickup_datetime) AS hour_start, pu_location_id, count(*) AS trips
+FROM valid_trips GROUP BY ALL"""
