@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake import storage
+
 CHUNK_SCHEMA = (
     "file_name string, row_group_id int, row_group_num_rows bigint, path_in_schema string, "
     "type string, total_compressed_size bigint, total_uncompressed_size bigint"
@@ -32,11 +34,10 @@ def _footer_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     for batch in batches:
         out = []
-        for uri in batch["path"]:
+        for uri, name in zip(batch["path"], batch["file_name"]):
             fs, path = pafs.FileSystem.from_uri(_local_uri(uri))
             with fs.open_input_file(path) as handle:
                 meta = pq.ParquetFile(handle).metadata
-            name = path.rsplit("/", 1)[-1]
             for g in range(meta.num_row_groups):
                 rg = meta.row_group(g)
                 for c in range(rg.num_columns):
@@ -53,13 +54,18 @@ def _footer_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def read_footer_chunks(spark: SparkSession, root: str, glob: str = "*.parquet") -> DataFrame:
-    """Column-chunk metadata of every Parquet file under ``root``."""
+    """Column-chunk metadata of every Parquet file under ``root``.
+
+    ``file_name`` is the file's path relative to ``root`` (just its name for
+    files directly in it, ``year=Y/month=M/part-...`` in a lake).
+    """
+    base = storage.qualify(spark, root).rstrip("/")
     files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", glob)
         .option("recursiveFileLookup", "true")
-        .load(root)
-        .select("path")
+        .load(base)
+        .select("path", F.expr(f"substring(path, {len(base) + 2})").alias("file_name"))
     )
     spread = files.repartition(max(1, spark.sparkContext.defaultParallelism), F.col("path"))
     return spread.mapInPandas(_footer_rows, CHUNK_SCHEMA)

@@ -46,7 +46,12 @@ def scan_lake(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_zones(spark: SparkSession, root: str) -> DataFrame:
-    """The zone dimension stored in the lake, typed as the contract says."""
+    """The zone dimension stored in the lake, typed as the contract says.
+
+    A lake loaded without one gives an empty table of the same schema.
+    """
+    if not storage.exists(spark, zones_path(root)):
+        return spark.createDataFrame([], contract.ZONES_SCHEMA)
     df = spark.read.parquet(zones_path(root))
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in contract.ZONES_SCHEMA.fields])
 
