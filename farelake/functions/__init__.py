@@ -4,6 +4,7 @@ from farelake.functions.columns import (
     exact,
     exact_mean,
     exact_sum,
+    in_source_month,
     month_bounds,
     pct,
     round_double,
@@ -16,6 +17,7 @@ __all__ = [
     "exact",
     "exact_mean",
     "exact_sum",
+    "in_source_month",
     "month_bounds",
     "pct",
     "round_double",

@@ -67,12 +67,32 @@ def suspect_flag(
 
 
 def source_month(file_name: Column) -> tuple[Column, Column]:
-    """(year, month) of a landed file, parsed from its name, never its data."""
-    y = F.regexp_extract(file_name, contract.LANDED_NAME_REGEX, 1)
-    m = F.regexp_extract(file_name, contract.LANDED_NAME_REGEX, 2)
-    year = F.when(y != "", y.cast("int"))
-    month = F.when(m != "", m.cast("int"))
-    return year, month
+    """(year, month) of a landed file, parsed from its name, never its data.
+
+    Names are ``yellow_tripdata_YYYY-MM.parquet``; anything else gives NULL.
+    Parsed by position rather than by regular expression: this runs once per
+    row, and fixed-offset substrings are several times cheaper.
+    """
+    prefix, suffix = "yellow_tripdata_", ".parquet"
+    shaped = (
+        (F.length(file_name) == len(prefix) + 7 + len(suffix))
+        & file_name.startswith(prefix)
+        & file_name.endswith(suffix)
+        & (F.substring(file_name, len(prefix) + 5, 1) == "-")
+    )
+    y = F.substring(file_name, len(prefix) + 1, 4).try_cast("int")
+    m = F.substring(file_name, len(prefix) + 6, 2).try_cast("int")
+    ok = shaped & y.between(0, 9999) & m.between(1, 12)
+    return F.when(ok, y), F.when(ok, m)
+
+
+def in_source_month(pickup: Column, year: Column, month: Column) -> Column:
+    """Pickup at or after the month's first instant and before the next month's.
+
+    Stated as equal calendar year and month, which is the same interval and
+    much cheaper per row than building both bounds. NULL pickups fail.
+    """
+    return (F.year(pickup) == year) & (F.month(pickup) == month)
 
 
 def month_bounds(year: Column, month: Column) -> tuple[Column, Column]:

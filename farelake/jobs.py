@@ -258,7 +258,8 @@ def duplicate_trip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.column_summary(conform_all(_raws(spark, data_dir)))
+    """Profile of the conformed trips, read from the lake that holds exactly them."""
+    return profile.column_summary(_trips(spark, data_dir))
 
 
 # ---------------------------------------------------------------- SQL surface

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType
 
 from farelake import contract
-from farelake.functions import month_bounds, source_month, suspect_flag
+from farelake.functions import in_source_month, source_month, suspect_flag
 
 
 class MissingColumnsError(ValueError):
@@ -63,23 +63,37 @@ def _expression(df: DataFrame, out: str, src: str, kind: str) -> Column:
     return expr.alias(out)
 
 
-def conform(raw: DataFrame) -> DataFrame:
+def conform(raw: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Conform one era of landed rows (with ``source_file``) to the contract.
 
+    ``files`` optionally lists the landed files to keep as ``source_file,
+    year, month`` (one row per file, so it is as small as the month range).
+    It is broadcast and joined, which both restricts the rows to those files
+    and gives each row its month without parsing the name on every row.
+    Without it the month is parsed from the name row by row.
+
     Raises MissingColumnsError when a required column is missing, so the
     caller can fail that era's months and load the others.
     """
     missing = missing_required_columns(raw)
     if missing:
         raise MissingColumnsError("missing required columns: " + ", ".join(missing))
-    src_year, src_month = source_month(F.col(resolve_column(raw, contract.SOURCE_FILE_COLUMN)))
-    start, end = month_bounds(src_year, src_month)
+    sf = resolve_column(raw, contract.SOURCE_FILE_COLUMN)
+    if files is None:
+        src_year, src_month = source_month(F.col(sf))
+        keyed = raw.withColumn("_src_year", src_year).withColumn("_src_month", src_month)
+    else:
+        lookup = files.select(
+            F.col("source_file").alias("_src_file"),
+            F.col("year").cast("int").alias("_src_year"),
+            F.col("month").cast("int").alias("_src_month"),
+        )
+        keyed = raw.join(F.broadcast(lookup), F.col(sf) == F.col("_src_file")).drop("_src_file")
     pickup = F.col(resolve_column(raw, "tpep_pickup_datetime")).cast("timestamp_ntz")
-    in_month = (pickup >= start) & (pickup < end)
     columns = [_expression(raw, out, src, kind) for out, src, kind in contract.SOURCE_MAP]
     columns += [_expression(raw, out, src, kind) for out, src, kind in contract.OPTIONAL_SOURCE_COLUMNS]
-    conformed = raw.filter(in_month).select(
-        *columns, src_year.alias("year"), src_month.alias("month")
+    conformed = keyed.filter(in_source_month(pickup, F.col("_src_year"), F.col("_src_month"))).select(
+        *columns, F.col("_src_year").alias("year"), F.col("_src_month").alias("month")
     )
     flagged = conformed.withColumn(
         "is_suspect", suspect_flag(F.col("trip_distance"), F.col("total_amount"))
@@ -102,16 +116,18 @@ def with_source_month(raw: DataFrame) -> DataFrame:
 def drop_reason(raw: DataFrame) -> Column:
     """Why ``conform`` drops a raw row: null_pickup, before_month, after_month.
 
-    NULL for rows that are kept.
+    unknown_month when the file name carries no month; NULL for rows that
+    are kept.
     """
-    y, m = source_month(F.col(contract.SOURCE_FILE_COLUMN))
-    start, end = month_bounds(y, m)
+    y, m = source_month(F.col(resolve_column(raw, contract.SOURCE_FILE_COLUMN)))
     pickup = F.col(resolve_column(raw, "tpep_pickup_datetime")).cast("timestamp_ntz")
+    file_idx = y * 12 + m
+    pickup_idx = F.year(pickup) * 12 + F.month(pickup)
     return (
         F.when(pickup.isNull(), F.lit("null_pickup"))
-        .when(start.isNull(), F.lit("unknown_month"))
-        .when(pickup < start, F.lit("before_month"))
-        .when(pickup >= end, F.lit("after_month"))
+        .when(file_idx.isNull(), F.lit("unknown_month"))
+        .when(pickup_idx < file_idx, F.lit("before_month"))
+        .when(pickup_idx > file_idx, F.lit("after_month"))
     )
 
 

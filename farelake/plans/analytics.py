@@ -21,7 +21,7 @@ from farelake.operators.conform import TRIPS_CTE_SQL as _CTE
 from farelake.operators.quality import partition_slice
 
 _ACCURACY = 10_000  # percentile_approx: rank error at most 1 / 10,000 of the rows
-_RSD = 0.01  # approx_count_distinct: 1% relative standard deviation
+_HLL_LGK = 14  # HLL sketch size: 2^14 buckets, about 0.8% relative error
 
 
 def _count() -> Column:
@@ -440,7 +440,7 @@ def distinct_zone_pairs_by_month(valid: DataFrame) -> DataFrame:
     pu, do = F.col("pu_location_id"), F.col("do_location_id")
     pair = F.when(pu.isNotNull() & do.isNotNull(), pu.cast("bigint") * F.lit(4_294_967_296) + do.cast("bigint"))
     return valid.groupBy("year", "month").agg(
-        _count().alias("trips"), F.approx_count_distinct(pair, _RSD).alias("approx_pairs")
+        _count().alias("trips"), F.hll_sketch_estimate(F.hll_sketch_agg(pair, _HLL_LGK)).alias("approx_pairs")
     )
 
 

@@ -258,23 +258,34 @@ def load_months(
             pending.append(key)
     landed = [file_name_of(*k) for k, s in status.items() if s == "skipped"] + [file_name_of(*k) for k in pending]
     pending_files = {file_name_of(*k): k for k in pending}
+    pending_table = spark.createDataFrame(
+        [(name, y, m) for name, (y, m) in pending_files.items()], "source_file string, year int, month int"
+    )
 
     counts: dict[tuple[int, int], tuple[int, int | None]] = {}
     conformed: list[DataFrame] = []
+    per_era = []
+    missing_by_era = []
     for raw in raws:
         missing = missing_required_columns(raw)
         sf = resolve_column(raw, contract.SOURCE_FILE_COLUMN)
         if sf is None:
             raise MissingColumnsError("landed rows carry no source_file column")
-        for row in _file_counts(raw, landed).collect():
-            key = _month_of(row.source_file)
-            if key is not None:
-                read, kept = counts.get(key, (0, 0))
-                counts[key] = (read + row.rows_read, None if row.rows_kept is None or kept is None else kept + row.rows_kept)
-                if missing and key in pending:
-                    errors[key] = "missing required columns: " + ", ".join(missing)
+        missing_by_era.append(missing)
+        per_era.append(_file_counts(raw, landed).withColumn("era", F.lit(len(per_era))))
         if not missing:
-            conformed.append(conform(raw.filter(F.col(sf).isin(list(pending_files)))))
+            conformed.append(conform(raw, files=pending_table))
+    # One job counts every era; the scans run side by side.
+    for row in reduce(lambda a, b: a.unionByName(b), per_era).collect():
+        key = _month_of(row.source_file)
+        if key is None:
+            continue
+        read, kept = counts.get(key, (0, 0))
+        kept_now = None if row.rows_kept is None or kept is None else kept + row.rows_kept
+        counts[key] = (read + row.rows_read, kept_now)
+        missing = missing_by_era[row.era]
+        if missing and key in pending:
+            errors[key] = "missing required columns: " + ", ".join(missing)
 
     loadable = [k for k in pending if k not in errors]
     month_rows = {k: counts.get(k, (0, 0))[1] or 0 for k in loadable}
@@ -401,21 +412,38 @@ def compact_lake(
 ) -> DataFrame:
     """Rewrite lake months into few large, pickup-sorted row groups.
 
-    One month at a time: its rows are first written to a staging table in
-    the shared workspace, then the month's partition is replaced from that
-    copy, so a failure never leaves a month half written and no row is
-    added, lost or duplicated. Returns the lake after the rewrite.
+    The chosen months are first copied in one job to a staging table in the
+    shared workspace; then each month's partition is replaced from its copy,
+    one month at a time, so a failure never leaves a month half written and
+    no row is added, lost or duplicated. Returns the lake after the rewrite.
     """
     counts = {(r.year, r.month): r.rows for r in stored_month_rows(spark, root).collect()}
     targets = sorted(counts) if months is None else [m for m in months if m in counts]
+    if not targets:
+        return scan_lake(spark, root)
+    staging = storage.new_dir(spark, "compaction")
+    years = sorted({y for y, _ in targets})
+    chosen = F.lit(False)
+    for y, m in targets:
+        chosen = chosen | ((F.col("year") == y) & (F.col("month") == m))
+    (
+        scan_lake(spark, root)
+        .filter(F.col("year").isin(years))
+        .filter(chosen)
+        .write.option("compression", "zstd")
+        .partitionBy(*contract.PARTITION_COLUMNS)
+        .parquet(staging)
+    )
     for y, m in targets:
-        month_rows = scan_lake(spark, root).filter((F.col("year") == y) & (F.col("month") == m))
         if counts[(y, m)] == 0:
             write_empty_month(spark, root, y, m)
             continue
-        staging = storage.new_dir(spark, f"compaction-{y}-{m:02d}")
-        month_rows.write.option("compression", "zstd").parquet(staging)
-        staged = spark.read.schema(contract.TRIPS_SCHEMA).parquet(staging).select(*contract.TRIP_COLUMNS)
+        staged = (
+            spark.read.schema(contract.TRIPS_SCHEMA)
+            .option("basePath", staging)
+            .parquet(f"{staging}/year={y}/month={m}")
+            .select(*contract.TRIP_COLUMNS)
+        )
         write_months(staged, root, {(y, m): counts[(y, m)]}, row_group_rows, rows_per_file)
     return scan_lake(spark, root)
 

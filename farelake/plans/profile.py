@@ -336,11 +336,20 @@ def _text(c: Column, dtype) -> Column:
     return c.cast("string")
 
 
+def _sketchable(c: Column, dtype) -> Column:
+    """A value an HLL sketch accepts (int, bigint, string); others by a 64-bit hash."""
+    if dtype.simpleString() in ("int", "bigint", "string"):
+        return c
+    return F.when(c.isNotNull(), F.xxhash64(c))
+
+
 def column_summary(trips: DataFrame) -> DataFrame:
     """Per column: type, range, approximate distinct, mean, spread, quartiles, count, null share.
 
     All statistics of all columns come from one aggregation pass; the
     result is unpacked into one row per column without leaving Spark.
+    Distinct counts use HLL sketches (lgK 14, about 0.8% error), whose
+    buffer is one compact object per column.
     """
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(trips.schema.fields):
@@ -349,7 +358,7 @@ def column_summary(trips: DataFrame) -> DataFrame:
         aggs += [
             F.min(c).alias(f"_min{i}"),
             F.max(c).alias(f"_max{i}"),
-            F.approx_count_distinct(c, 0.01).alias(f"_nd{i}"),
+            F.hll_sketch_agg(_sketchable(c, f.dataType), 14).alias(f"_nd{i}"),
             F.count(c).alias(f"_nn{i}"),
         ]
         if numeric:
@@ -370,7 +379,7 @@ def column_summary(trips: DataFrame) -> DataFrame:
                 F.lit(f.dataType.simpleString()).alias("column_type"),
                 _text(F.col(f"_min{i}"), f.dataType).alias("min_value"),
                 _text(F.col(f"_max{i}"), f.dataType).alias("max_value"),
-                F.col(f"_nd{i}").cast("bigint").alias("approx_unique"),
+                F.hll_sketch_estimate(F.col(f"_nd{i}")).cast("bigint").alias("approx_unique"),
                 (F.col(f"_avg{i}") if numeric else none).alias("avg_value"),
                 (F.col(f"_std{i}") if numeric else none).alias("std_value"),
                 (F.col(f"_q{i}")[0] if numeric else none).alias("q25"),
