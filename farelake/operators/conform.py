@@ -39,6 +39,66 @@ def missing_required_columns(df: DataFrame) -> list[str]:
     return [n for n in needed if resolve_column(df, n) is None]
 
 
+def unify_column_names(raw: DataFrame) -> DataFrame:
+    """Rename source columns to their canonical spelling, matched case-insensitively.
+
+    This is what makes ``airport_fee`` and ``Airport_fee`` one column.
+    """
+    canonical = [src for _, src, _ in contract.SOURCE_MAP + contract.OPTIONAL_SOURCE_COLUMNS]
+    canonical.append(contract.SOURCE_FILE_COLUMN)
+    out = raw
+    for name in canonical:
+        stored = resolve_column(out, name)
+        if stored is not None and stored != name:
+            out = out.withColumnRenamed(stored, name)
+    return out
+
+
+def backfill_missing_columns(raw: DataFrame) -> DataFrame:
+    """Add each optional column a file lacks as a typed NULL (never 0)."""
+    out = raw
+    for dst, src, _ in contract.OPTIONAL_SOURCE_COLUMNS:
+        if resolve_column(out, src) is None:
+            out = out.withColumn(src, F.lit(None).cast(contract.TRIPS_SCHEMA[dst].dataType))
+    return out
+
+
+def month_window_filter(raw: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """Keep rows whose pickup lies in their file's month; add ``year``, ``month``.
+
+    The month is the landed file's, from its name. Rows outside it and NULL
+    pickups are dropped, never moved. ``files`` optionally lists the files to
+    keep as ``source_file, year, month`` (one row per file, as small as the
+    month range); it is broadcast and joined, which restricts the rows to
+    those files and spares parsing the name on every row.
+    """
+    sf = contract.SOURCE_FILE_COLUMN
+    if files is None:
+        y, m = source_month(F.col(sf))
+        keyed = raw.withColumn("year", y).withColumn("month", m)
+    else:
+        lookup = files.select(
+            F.col("source_file").alias("_src_file"),
+            F.col("year").cast("int").alias("year"),
+            F.col("month").cast("int").alias("month"),
+        )
+        keyed = raw.join(F.broadcast(lookup), F.col(sf) == F.col("_src_file")).drop("_src_file")
+    pickup = F.col("tpep_pickup_datetime").cast("timestamp_ntz")
+    return keyed.filter(in_source_month(pickup, F.col("year"), F.col("month")))
+
+
+def select_rename(raw: DataFrame) -> DataFrame:
+    """Keep the contract's source columns under their contract names; drop the rest."""
+    pairs = contract.SOURCE_MAP + contract.OPTIONAL_SOURCE_COLUMNS
+    return raw.select(*[F.col(src).alias(dst) for dst, src, _ in pairs], "year", "month")
+
+
+def sentinel_to_null(df: DataFrame, column: str = "passenger_count", sentinel: float = 0) -> DataFrame:
+    """Turn a sentinel value (zero passengers) into unknown."""
+    dtype = df.schema[column].dataType
+    return df.withColumn(column, F.nullif(F.col(column), F.lit(sentinel).cast(dtype)))
+
+
 def _as_int(c: Column, dtype: DataType) -> Column:
     # Doubles round half to even before the cast, so 2.5 -> 2 and 3.5 -> 4.
     if isinstance(dtype, (DoubleType, FloatType)):
@@ -46,59 +106,44 @@ def _as_int(c: Column, dtype: DataType) -> Column:
     return c.cast("int")
 
 
-def _expression(df: DataFrame, out: str, src: str, kind: str) -> Column:
-    name = resolve_column(df, src)
-    if name is None:
-        return F.lit(None).cast(contract.TRIPS_SCHEMA[out].dataType).alias(out)
-    c = F.col(name)
-    dtype = df.schema[name].dataType
-    if kind == "ts":
-        expr = c.cast("timestamp_ntz")
-    elif kind == "code":
-        expr = _as_int(c, dtype)
-    elif kind == "count":
-        expr = _as_int(F.nullif(c, F.lit(0).cast(dtype)), dtype)
-    else:
-        expr = c.cast("double")
-    return expr.alias(out)
+def standardize_types(df: DataFrame) -> DataFrame:
+    """Give every column the contract's one type, whatever the era stored."""
+    kinds = {dst: kind for dst, _, kind in contract.SOURCE_MAP + contract.OPTIONAL_SOURCE_COLUMNS}
+    cols = []
+    for field in df.schema.fields:
+        c, kind = F.col(field.name), kinds.get(field.name)
+        if kind == "ts":
+            c = c.cast("timestamp_ntz")
+        elif kind in ("code", "count"):
+            c = _as_int(c, field.dataType)
+        elif kind == "amount":
+            c = c.cast("double")
+        else:
+            c = c.cast(contract.TRIPS_SCHEMA[field.name].dataType)
+        cols.append(c.alias(field.name))
+    return df.select(*cols)
+
+
+def flag_suspect(df: DataFrame) -> DataFrame:
+    """Add ``is_suspect``: distance <= 0 or > 100, or total > 1000 (three-valued)."""
+    return df.withColumn("is_suspect", suspect_flag(F.col("trip_distance"), F.col("total_amount")))
 
 
 def conform(raw: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Conform one era of landed rows (with ``source_file``) to the contract.
 
-    ``files`` optionally lists the landed files to keep as ``source_file,
-    year, month`` (one row per file, so it is as small as the month range).
-    It is broadcast and joined, which both restricts the rows to those files
-    and gives each row its month without parsing the name on every row.
-    Without it the month is parsed from the name row by row.
-
-    Raises MissingColumnsError when a required column is missing, so the
-    caller can fail that era's months and load the others.
+    The steps run in this order and Catalyst fuses them into one filter and
+    one projection over the scan. Raises MissingColumnsError when a required
+    column is missing, so the caller can fail that era's months and load the
+    others.
     """
     missing = missing_required_columns(raw)
     if missing:
         raise MissingColumnsError("missing required columns: " + ", ".join(missing))
-    sf = resolve_column(raw, contract.SOURCE_FILE_COLUMN)
-    if files is None:
-        src_year, src_month = source_month(F.col(sf))
-        keyed = raw.withColumn("_src_year", src_year).withColumn("_src_month", src_month)
-    else:
-        lookup = files.select(
-            F.col("source_file").alias("_src_file"),
-            F.col("year").cast("int").alias("_src_year"),
-            F.col("month").cast("int").alias("_src_month"),
-        )
-        keyed = raw.join(F.broadcast(lookup), F.col(sf) == F.col("_src_file")).drop("_src_file")
-    pickup = F.col(resolve_column(raw, "tpep_pickup_datetime")).cast("timestamp_ntz")
-    columns = [_expression(raw, out, src, kind) for out, src, kind in contract.SOURCE_MAP]
-    columns += [_expression(raw, out, src, kind) for out, src, kind in contract.OPTIONAL_SOURCE_COLUMNS]
-    conformed = keyed.filter(in_source_month(pickup, F.col("_src_year"), F.col("_src_month"))).select(
-        *columns, F.col("_src_year").alias("year"), F.col("_src_month").alias("month")
-    )
-    flagged = conformed.withColumn(
-        "is_suspect", suspect_flag(F.col("trip_distance"), F.col("total_amount"))
-    )
-    return flagged.select(*contract.TRIP_COLUMNS)
+    unified = backfill_missing_columns(unify_column_names(raw))
+    kept = month_window_filter(unified, files)
+    typed = standardize_types(sentinel_to_null(select_rename(kept)))
+    return flag_suspect(typed).select(*contract.TRIP_COLUMNS)
 
 
 def conform_all(raws: list[DataFrame]) -> DataFrame:
