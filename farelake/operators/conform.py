@@ -46,12 +46,8 @@ def unify_column_names(raw: DataFrame) -> DataFrame:
     """
     canonical = [src for _, src, _ in contract.SOURCE_MAP + contract.OPTIONAL_SOURCE_COLUMNS]
     canonical.append(contract.SOURCE_FILE_COLUMN)
-    out = raw
-    for name in canonical:
-        stored = resolve_column(out, name)
-        if stored is not None and stored != name:
-            out = out.withColumnRenamed(stored, name)
-    return out
+    renames = {resolve_column(raw, name): name for name in canonical if resolve_column(raw, name) is not None}
+    return raw.select(*[F.col(f"`{c}`").alias(renames.get(c, c)) for c in raw.columns])
 
 
 def backfill_missing_columns(raw: DataFrame) -> DataFrame:
@@ -75,7 +71,7 @@ def month_window_filter(raw: DataFrame, files: DataFrame | None = None) -> DataF
     sf = contract.SOURCE_FILE_COLUMN
     if files is None:
         y, m = source_month(F.col(sf))
-        keyed = raw.withColumn("year", y).withColumn("month", m)
+        keyed = raw.select("*", y.alias("year"), m.alias("month"))
     else:
         lookup = files.select(
             F.col("source_file").alias("_src_file"),

@@ -112,52 +112,49 @@ def trips_by_hour(valid: DataFrame, year: int = 2020, month: int = 4) -> DataFra
 def daily_trips_rolling_week(valid: DataFrame) -> DataFrame:
     """Trips per pickup day and the trailing seven-day average.
 
-    Days without trips count as 0. Each day's count is sent to itself and
-    the six following days and summed there, which keeps the work
-    distributed (no single-partition window).
+    Days without trips count as 0: the window is a range of day numbers, so a
+    missing day simply adds nothing. It runs over the daily aggregate, at
+    most one row per calendar day however many trips there are.
     """
     daily = valid.groupBy(F.to_date("tpep_pickup_datetime").alias("day")).agg(_count().alias("trips"))
-    spread = daily.select(
-        F.explode(F.sequence(F.col("day"), F.date_add(F.col("day"), 6))).alias("day"), F.col("trips").alias("t")
-    )
-    window = spread.groupBy("day").agg(F.sum("t").alias("week"))
-    return (
-        daily.join(window, "day", "left")
-        .select(
-            "day",
-            "trips",
-            round_exact(F.col("week").cast(DecimalType(20, 0)) / F.lit(7), 2).alias("avg_7d"),
-        )
-        .orderBy("day")
-    )
+    week = Window.orderBy(F.unix_date(F.col("day"))).rangeBetween(-6, 0)
+    return daily.select(
+        "day",
+        "trips",
+        round_exact(F.sum("trips").over(week).cast(DecimalType(20, 0)) / F.lit(7), 2).alias("avg_7d"),
+    ).orderBy("day")
 
 
 def month_over_month_growth(valid: DataFrame) -> DataFrame:
-    """Monthly trips against the previous month and the same month a year before."""
+    """Monthly trips against the previous month and the same month a year before.
+
+    One aggregation; the comparisons are range windows over month numbers on
+    the monthly aggregate (one row per calendar month), so a month without
+    trips leaves its successor's comparison NULL.
+    """
     monthly = valid.groupBy("year", "month").agg(_count().alias("trips"))
     idx = F.col("year") * 12 + F.col("month") - 1
-    base = monthly.withColumn("idx", idx)
-    prev = base.select((F.col("idx") + 1).alias("idx"), F.col("trips").alias("prev_month_trips"))
-    prev_year = base.select((F.col("idx") + 12).alias("idx"), F.col("trips").alias("prev_year_trips"))
+    by_month = Window.orderBy(idx)
 
-    def growth(now: str, before: str) -> Column:
-        change = (F.col(now) - F.col(before)).cast(DecimalType(20, 0)) * F.lit(100)
-        return round_exact(F.try_divide(change, F.col(before).cast(DecimalType(20, 0))), 1)
+    def before(k: int) -> Column:
+        return F.sum("trips").over(by_month.rangeBetween(-k, -k))
 
-    return (
-        base.join(prev, "idx", "left")
-        .join(prev_year, "idx", "left")
-        .select(
-            "year",
-            "month",
-            "trips",
-            "prev_month_trips",
-            growth("trips", "prev_month_trips").alias("mom_pct"),
-            "prev_year_trips",
-            growth("trips", "prev_year_trips").alias("yoy_pct"),
-        )
-        .orderBy("year", "month")
+    def growth(now: Column, then: Column) -> Column:
+        change = (now - then).cast(DecimalType(20, 0)) * F.lit(100)
+        return round_exact(F.try_divide(change, then.cast(DecimalType(20, 0))), 1)
+
+    with_prev = monthly.select(
+        "year", "month", "trips", before(1).alias("prev_month_trips"), before(12).alias("prev_year_trips")
     )
+    return with_prev.select(
+        "year",
+        "month",
+        "trips",
+        "prev_month_trips",
+        growth(F.col("trips"), F.col("prev_month_trips")).alias("mom_pct"),
+        "prev_year_trips",
+        growth(F.col("trips"), F.col("prev_year_trips")).alias("yoy_pct"),
+    ).orderBy("year", "month")
 
 
 def zone_daily_pickups(valid: DataFrame) -> DataFrame:
@@ -352,16 +349,19 @@ def congestion_fee_by_month(valid: DataFrame, year: int = 2025) -> DataFrame:
 
 
 def payment_mix_by_year(valid: DataFrame) -> DataFrame:
-    """Trips, share of the year and revenue per payment type, refunds included."""
+    """Trips, share of the year and revenue per payment type, refunds included.
+
+    One aggregation; the year's total is a window over its few payment-type rows.
+    """
     per_type = valid.groupBy("year", "payment_type").agg(
         _count().alias("trips"), exact_sum("total_amount").alias("_total")
     )
-    per_year = valid.groupBy("year").agg(_count().alias("_year_trips"))
-    return per_type.join(per_year, "year").select(
+    year_trips = F.sum("trips").over(Window.partitionBy("year"))
+    return per_type.select(
         "year",
         "payment_type",
         "trips",
-        pct(F.col("trips"), F.col("_year_trips"), 2).alias("share_pct"),
+        pct(F.col("trips"), year_trips, 2).alias("share_pct"),
         round_exact(F.col("_total"), 2).alias("total_usd"),
     )
 

@@ -137,20 +137,29 @@ def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def stored_months(spark: SparkSession, root: str) -> set[tuple[int, int]]:
     """Months that have a folder with at least one stored file."""
+    if not storage.exists(spark, trips_path(root)):
+        return set()
     rows = lake_files(spark, root).select("year", "month").distinct().collect()
     return {(r.year, r.month) for r in rows}
 
 
 def _file_counts(raw: DataFrame, files: list[str]) -> DataFrame:
-    """Rows read and rows kept per landed file (reads file name and pickup only)."""
+    """Rows per landed file and pickup month (reads file name and pickup only).
+
+    The result has one row per (file, calendar month of pickup), a few per
+    file, so the caller can tell kept from dropped rows without evaluating
+    the month rule on every row.
+    """
     sf = resolve_column(raw, contract.SOURCE_FILE_COLUMN)
+    pu = resolve_column(raw, "tpep_pickup_datetime")
     scoped = raw.filter(F.col(sf).isin(files))
-    if resolve_column(raw, "tpep_pickup_datetime") is None:
-        kept = F.lit(None).cast("bigint")
+    if pu is None:
+        idx = F.lit(None).cast("int")
     else:
-        kept = F.count_if(drop_reason(scoped).isNull())
-    return scoped.groupBy(F.col(sf).alias("source_file")).agg(
-        F.count(F.lit(1)).alias("rows_read"), kept.alias("rows_kept")
+        pickup = F.col(pu).cast("timestamp_ntz")
+        idx = F.year(pickup) * 12 + F.month(pickup) - 1
+    return scoped.groupBy(F.col(sf).alias("source_file"), idx.alias("pickup_month")).agg(
+        F.count(F.lit(1)).alias("rows")
     )
 
 
@@ -262,7 +271,7 @@ def load_months(
         [(name, y, m) for name, (y, m) in pending_files.items()], "source_file string, year int, month int"
     )
 
-    counts: dict[tuple[int, int], tuple[int, int | None]] = {}
+    counts: dict[tuple[int, int], tuple[int, int]] = {}
     conformed: list[DataFrame] = []
     per_era = []
     missing_by_era = []
@@ -281,14 +290,14 @@ def load_months(
         if key is None:
             continue
         read, kept = counts.get(key, (0, 0))
-        kept_now = None if row.rows_kept is None or kept is None else kept + row.rows_kept
-        counts[key] = (read + row.rows_read, kept_now)
+        in_month = row.pickup_month == key[0] * 12 + key[1] - 1
+        counts[key] = (read + row.rows, kept + (row.rows if in_month else 0))
         missing = missing_by_era[row.era]
         if missing and key in pending:
             errors[key] = "missing required columns: " + ", ".join(missing)
 
     loadable = [k for k in pending if k not in errors]
-    month_rows = {k: counts.get(k, (0, 0))[1] or 0 for k in loadable}
+    month_rows = {k: counts.get(k, (0, 0))[1] for k in loadable}
     nonempty = [k for k in loadable if month_rows[k] > 0]
     if nonempty and conformed:
         trips = reduce(lambda a, b: a.unionByName(b), conformed)

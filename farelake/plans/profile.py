@@ -313,10 +313,13 @@ def out_of_month_rows(raws: list[DataFrame]) -> DataFrame:
 
 
 def write_dropped_rows(dropped: DataFrame, path: str) -> None:
-    """Write dropped rows aside, partitioned by landed file."""
+    """Write dropped rows aside, partitioned by landed file.
+
+    No shuffle: each scan task writes its own file per landed file it saw,
+    so one very large landed file is still written by many tasks.
+    """
     (
-        dropped.repartition("source_file")
-        .write.mode("overwrite")
+        dropped.write.mode("overwrite")
         .option("compression", "zstd")
         .partitionBy("source_file")
         .parquet(path)

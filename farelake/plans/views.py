@@ -29,14 +29,20 @@ def register_views(spark: SparkSession, root: str) -> DataFrame:
     trips.createOrReplaceTempView("trips")
     valid_trips(trips).createOrReplaceTempView("valid_trips")
     read_zones(spark, root).createOrReplaceTempView("zones")
-    counts = [
-        spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("view_name"), "row_count")
-        for name in VIEW_NAMES
-    ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    trips_counts = spark.table("trips").agg(
+        F.count(F.lit(1)).alias("trips"), F.count_if(~F.col("is_suspect")).alias("valid_trips")
+    )
+    zone_count = spark.table("zones").agg(F.count(F.lit(1)).alias("zones"))
+    # One pass over the trips gives both trip views' rows: valid_trips is
+    # exactly the rows whose flag is false.
+    both = trips_counts.crossJoin(zone_count)
+    return both.select(
+        F.inline(
+            F.array(
+                *[F.struct(F.lit(n).alias("view_name"), F.col(n).alias("row_count")) for n in VIEW_NAMES]
+            )
+        )
+    )
 
 
 def adhoc_sql(spark: SparkSession, text: str, cap: int = contract.RESULT_CAP) -> DataFrame:
