@@ -9,9 +9,9 @@
 - ``parquet_chunks.parquet``      footer metadata of the landed files
 
 Analytical jobs read the lake that ``monthly_lake_load`` builds from these
-tables. It lives in the session's shared workspace (``spark.checkpoint.dir``)
-under a name derived from the input files' sizes and times, is loaded once
-and reused; jobs that change a lake get a fresh one of their own.
+tables. It lives in the session's shared workspace (``spark.checkpoint.dir``),
+is found through a pointer named after the input files' sizes and times, is
+loaded once and reused; jobs that change a lake get a fresh one of their own.
 """
 
 from __future__ import annotations
@@ -81,17 +81,19 @@ def build_lake(spark: SparkSession, data_dir: str, root: str, rebuild: bool = Fa
 def lake_root(spark: SparkSession, data_dir: str) -> str:
     """The shared lake built from ``data_dir``, loading it on first use.
 
-    A marker written after a complete load says the lake is usable; an
-    interrupted load is simply resumed, since loading skips finished months.
+    A builder loads into a folder of its own and only then publishes it by
+    writing a small pointer file, so a reader never sees a half-built lake
+    and two processes building at once do not write into the same folder.
     """
     fp = _fingerprint(spark, data_dir)
     if fp in _LAKES:
         return _LAKES[fp]
-    root = f"{storage.workspace(spark)}/farelake/lake-{fp}"
-    marker = f"{root}/_LOADED"
-    if storage.read_text(spark, marker) != fp:
+    pointer = f"{storage.workspace(spark)}/farelake/lake-{fp}.ready"
+    root = storage.read_text(spark, pointer)
+    if not root or not storage.exists(spark, root):
+        root = storage.new_dir(spark, f"lake-{fp}")
         build_lake(spark, data_dir, root)
-        storage.write_text(spark, marker, fp)
+        storage.write_text(spark, pointer, root)
     _LAKES[fp] = root
     return root
 

@@ -454,6 +454,7 @@ def compact_lake(
             .select(*contract.TRIP_COLUMNS)
         )
         write_months(staged, root, {(y, m): counts[(y, m)]}, row_group_rows, rows_per_file)
+    storage.remove_own(spark, staging)
     return scan_lake(spark, root)
 
 

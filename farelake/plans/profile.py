@@ -181,43 +181,46 @@ def describe_schema(spark: SparkSession, eras: dict[str, DataFrame]) -> DataFram
     return spark.createDataFrame(rows, "era string, position int, column_name string, column_type string")
 
 
+def _pickup_months(raws: list[DataFrame]) -> DataFrame:
+    """Raw rows per (landed file, calendar month of pickup), with extremes.
+
+    A few rows per file. Rules about the file's month are then applied to
+    these groups instead of to every row.
+    """
+    rows = raw_rows(raws, [contract.SOURCE_FILE_COLUMN, "tpep_pickup_datetime"])
+    pickup = F.col("tpep_pickup_datetime")
+    return rows.groupBy(
+        contract.SOURCE_FILE_COLUMN,
+        F.year(pickup).cast("int").alias("pickup_year"),
+        F.month(pickup).cast("int").alias("pickup_month"),
+    ).agg(F.count(F.lit(1)).alias("rows"), F.min(pickup).alias("first"), F.max(pickup).alias("last"))
+
+
+def _outside(groups: DataFrame) -> Column:
+    fy, fm = source_month(F.col(contract.SOURCE_FILE_COLUMN))
+    same = (F.col("pickup_year") == fy) & (F.col("pickup_month") == fm)
+    return F.col("pickup_year").isNotNull() & ~same.eqNullSafe(F.lit(True))
+
+
 def out_of_month_audit(raws: list[DataFrame]) -> DataFrame:
     """Per landed file: pickups outside its month, NULL pickups, first and last pickup."""
-    parts = []
-    for raw in raws:
-        reason = drop_reason(raw)
-        parts.append(
-            raw.select(
-                F.col(resolve_column(raw, contract.SOURCE_FILE_COLUMN)).alias("source_file"),
-                F.col(resolve_column(raw, "tpep_pickup_datetime")).cast("timestamp_ntz").alias("pickup"),
-                reason.alias("reason"),
-            )
-        )
-    rows = _union(parts)
-    return rows.groupBy("source_file").agg(
-        F.count_if(F.col("reason").isin("before_month", "after_month", "unknown_month")).alias("out_of_month"),
-        F.count_if(F.col("pickup").isNull()).alias("null_pickups"),
-        F.min("pickup").alias("min_pickup"),
-        F.max("pickup").alias("max_pickup"),
+    groups = _pickup_months(raws)
+    return groups.groupBy(contract.SOURCE_FILE_COLUMN).agg(
+        F.coalesce(F.sum(F.when(_outside(groups), F.col("rows"))), F.lit(0)).cast("bigint").alias("out_of_month"),
+        F.coalesce(F.sum(F.when(F.col("pickup_year").isNull(), F.col("rows"))), F.lit(0)).cast("bigint").alias("null_pickups"),
+        F.min("first").alias("min_pickup"),
+        F.max("last").alias("max_pickup"),
     )
 
 
 def misfiled_trips(raws: list[DataFrame]) -> DataFrame:
     """Raw rows whose pickup lies in another month than their file's."""
-    rows = raw_rows(raws, [contract.SOURCE_FILE_COLUMN, "tpep_pickup_datetime"])
+    groups = _pickup_months(raws)
     fy, fm = source_month(F.col(contract.SOURCE_FILE_COLUMN))
-    start, end = month_bounds(fy, fm)
-    pickup = F.col("tpep_pickup_datetime")
-    outside = pickup.isNotNull() & ~((pickup >= start) & (pickup < end)).eqNullSafe(F.lit(True))
     return (
-        rows.filter(outside)
-        .groupBy(
-            fy.alias("file_year"),
-            fm.alias("file_month"),
-            F.year(pickup).cast("int").alias("pickup_year"),
-            F.month(pickup).cast("int").alias("pickup_month"),
-        )
-        .agg(F.count(F.lit(1)).alias("rows"))
+        groups.filter(_outside(groups))
+        .groupBy(fy.alias("file_year"), fm.alias("file_month"), "pickup_year", "pickup_month")
+        .agg(F.sum("rows").cast("bigint").alias("rows"))
     )
 
 

@@ -55,6 +55,19 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     return bytes(data).decode("utf-8")
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder this library created earlier in the same call.
+
+    Callers pass only folders they made themselves with ``new_dir``; never a
+    path that came from an argument, a setting or the data.
+    """
+    if "/farelake/" not in path:
+        raise ValueError("refusing to delete a folder not made by farelake")
+    fs, p = _path(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path``; empty when it does not exist."""
     fs, p = _path(spark, path)
