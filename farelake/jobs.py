@@ -25,7 +25,8 @@ from farelake.operators import bounded
 from farelake.operators.conform import conform_all
 from farelake.operators.quality import partition_slice, valid_trips as _valid_view
 from farelake.plans import analytics, load, profile, views
-from farelake.sources.lake import read_zones, scan_lake
+from farelake.sources.footers import read_footer_chunks
+from farelake.sources.lake import read_zones, scan_lake, trips_path
 from farelake.streaming import hourly, ingest
 
 ERAS = ("a", "b", "c")
@@ -228,6 +229,20 @@ def lake_profile_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.lake_profile_census(_listing(spark, data_dir), _chunks(spark, data_dir))
 
 
+def _lake_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_footer_chunks(spark, trips_path(lake_root(spark, data_dir)))
+
+
+def lake_month_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files, row groups, rows and bytes per month of the loaded lake, from its footers."""
+    return profile.lake_month_layout(_lake_chunks(spark, data_dir))
+
+
+def lake_column_storage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compressed and uncompressed size per stored column of the loaded lake."""
+    return profile.column_storage(_lake_chunks(spark, data_dir))
+
+
 def zone_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.zone_preview(_zone_source(spark, data_dir))
 

@@ -81,3 +81,16 @@ def test_lake_months_are_sorted_by_pickup(spark, scratch):
     stored = pq.read_schema(next(
         os.path.join(b, f) for b, _, fs in os.walk(trips_path(root)) for f in fs if f.endswith(".parquet")))
     assert "year" not in stored.names and "month" not in stored.names
+
+
+def test_lake_layout_and_storage_from_lake_footers(spark, scratch):
+    eras = _eras(spark)
+    root = os.path.join(scratch, "lake")
+    load.load_months(spark, eras, listing(spark, [(2024, 1), (2019, 3), (2025, 2)]), root, row_group_rows=50)
+    chunks = read_footer_chunks(spark, trips_path(root))
+    layout = {(r.year, r.month): r for r in profile.lake_month_layout(chunks).collect()}
+    stored = {(r.year, r.month): r.rows for r in load.stored_month_rows(spark, root).collect()}
+    assert {k: v.rows for k, v in layout.items()} == stored
+    assert all(r.max_row_group_rows <= 50 and r.files == 1 for r in layout.values())
+    cols = {r.column_name for r in profile.column_storage(chunks).collect()}
+    assert cols == {f.name for f in contract.STORED_SCHEMA.fields}
