@@ -236,13 +236,16 @@ def load_months(
     last: tuple[int, int] = contract.LAST_MONTH,
     row_group_rows: int = contract.ROW_GROUP_ROWS,
     rows_per_file: int = ROWS_PER_FILE,
+    known_failures: dict[tuple[int, int], str] | None = None,
 ) -> DataFrame:
     """Load every expected month and return the ingest report.
 
     ``raws`` are the landed rows, one DataFrame per schema era, each with a
     ``source_file`` column naming its landed file. ``listing`` says which
     files landed. ``only`` restricts the run to some months (a rebuild of one
-    month). Status precedence: missing_source, skipped, then ok or failed.
+    month). ``known_failures`` marks months already known to fail (such as
+    an unreadable landed file) with their message. Status precedence:
+    missing_source, skipped, then ok or failed.
     """
     began = time.time()
     if zones is not None:
@@ -256,6 +259,7 @@ def load_months(
 
     status: dict[tuple[int, int], str] = {}
     errors: dict[tuple[int, int], str] = {}
+    preset = dict(known_failures or {})
     pending: list[tuple[int, int]] = []
     for r in manifest:
         key = (r.year, r.month)
@@ -265,6 +269,8 @@ def load_months(
             status[key] = "skipped"
         else:
             pending.append(key)
+            if key in preset:
+                errors[key] = preset[key]
     landed = [file_name_of(*k) for k, s in status.items() if s == "skipped"] + [file_name_of(*k) for k in pending]
     pending_files = {file_name_of(*k): k for k in pending}
     pending_table = spark.createDataFrame(
@@ -351,6 +357,45 @@ def _month_of(file_name: str) -> tuple[int, int] | None:
     return (int(m.group(1)), int(m.group(2))) if m else None
 
 
+def load_storage_root(
+    spark: SparkSession,
+    storage_root: str,
+    *,
+    rebuild: bool = False,
+    first: tuple[int, int] = contract.FIRST_MONTH,
+    last: tuple[int, int] = contract.LAST_MONTH,
+) -> DataFrame:
+    """Load the landed files of a storage root into its lake; the ingest report.
+
+    The root holds ``raw/`` (``yellow_tripdata_YYYY-MM.parquet`` files and
+    ``taxi_zone_lookup.csv``) and receives ``lake/``. Footers are screened
+    first: files are grouped by stored schema and each group is read on its
+    own; a file whose footer cannot be read fails its month only.
+    """
+    from farelake.sources.listing import list_storage
+    from farelake.sources.raw import read_groups, screen_landed_files
+
+    base = storage_root.rstrip("/")
+    raw_dir, lake = f"{base}/raw", f"{base}/lake"
+    listing = list_storage(spark, base)
+    groups, bad = screen_landed_files(spark, raw_dir)
+    failures = {k: f"unreadable landed file: {err}" for name, err in bad.items() if (k := _month_of(name))}
+    zones = None
+    if storage.exists(spark, f"{raw_dir}/taxi_zone_lookup.csv"):
+        zones = read_zone_csv(spark, f"{raw_dir}/taxi_zone_lookup.csv")
+    return load_months(
+        spark,
+        read_groups(spark, raw_dir, groups),
+        listing,
+        lake,
+        zones=zones,
+        rebuild=rebuild,
+        first=first,
+        last=last,
+        known_failures=failures,
+    )
+
+
 def read_report(spark: SparkSession, root: str) -> DataFrame:
     """The last load's report as written to the lake."""
     return spark.read.option("header", True).schema(contract.REPORT_SCHEMA).csv(report_path(root))

@@ -35,9 +35,15 @@ def _footer_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         out = []
         for uri, name in zip(batch["path"], batch["file_name"]):
-            fs, path = pafs.FileSystem.from_uri(_local_uri(uri))
-            with fs.open_input_file(path) as handle:
-                meta = pq.ParquetFile(handle).metadata
+            try:
+                fs, path = pafs.FileSystem.from_uri(_local_uri(uri))
+                with fs.open_input_file(path) as handle:
+                    meta = pq.ParquetFile(handle).metadata
+            except Exception as exc:
+                # An unreadable footer becomes one marker row, so one corrupt
+                # file does not fail the whole footer job.
+                out.append((name, -1, 0, None, f"{UNREADABLE}{type(exc).__name__}: {exc}"[:500], 0, 0))
+                continue
             for g in range(meta.num_row_groups):
                 rg = meta.row_group(g)
                 for c in range(rg.num_columns):
@@ -53,11 +59,14 @@ def _footer_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         )
 
 
-def read_footer_chunks(spark: SparkSession, root: str, glob: str = "*.parquet") -> DataFrame:
-    """Column-chunk metadata of every Parquet file under ``root``.
+UNREADABLE = "unreadable: "
 
-    ``file_name`` is the file's path relative to ``root`` (just its name for
-    files directly in it, ``year=Y/month=M/part-...`` in a lake).
+
+def read_footers(spark: SparkSession, root: str, glob: str = "*.parquet") -> DataFrame:
+    """Column-chunk metadata of every Parquet file under ``root``, with marker rows.
+
+    A file whose footer cannot be read gives one row with ``row_group_id``
+    -1 and the error in ``type``.
     """
     base = storage.qualify(spark, root).rstrip("/")
     files = (
@@ -69,3 +78,19 @@ def read_footer_chunks(spark: SparkSession, root: str, glob: str = "*.parquet")
     )
     spread = files.repartition(max(1, spark.sparkContext.defaultParallelism), F.col("path"))
     return spread.mapInPandas(_footer_rows, CHUNK_SCHEMA)
+
+
+def read_footer_chunks(spark: SparkSession, root: str, glob: str = "*.parquet") -> DataFrame:
+    """Column-chunk metadata of every readable Parquet file under ``root``.
+
+    ``file_name`` is the file's path relative to ``root`` (just its name for
+    files directly in it, ``year=Y/month=M/part-...`` in a lake).
+    """
+    return read_footers(spark, root, glob).filter(F.col("row_group_id") >= 0)
+
+
+def unreadable_files(footers: DataFrame) -> DataFrame:
+    """Files whose footer could not be read: ``file_name, error``."""
+    return footers.filter(F.col("row_group_id") < 0).select(
+        "file_name", F.substring("type", len(UNREADABLE) + 1, 500).alias("error")
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake import contract
-from farelake.sources.footers import read_footer_chunks
+from farelake.sources.footers import read_footers
 
 
 def read_trip_table(spark: SparkSession, path: str) -> DataFrame:
@@ -20,27 +20,47 @@ def read_trip_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def schema_groups(spark: SparkSession, root: str, glob: str = "yellow_tripdata_*.parquet") -> dict[str, list[str]]:
-    """Landed file names grouped by stored schema (leaf names and physical types).
+def screen_landed_files(
+    spark: SparkSession, root: str, glob: str = "yellow_tripdata_*.parquet"
+) -> tuple[dict[str, list[str]], dict[str, str]]:
+    """Group landed files by stored schema and set aside unreadable ones.
 
-    Computed from footers on the executors; only one short fingerprint per
+    Returns (schema fingerprint -> file names, file name -> error). Computed
+    from footers on the executors; only one short fingerprint or error per
     file reaches the driver.
     """
-    chunks = read_footer_chunks(spark, root, glob).filter(F.col("row_group_id") == 0)
-    prints = chunks.groupBy("file_name").agg(
-        F.concat_ws(",", F.array_sort(F.collect_list(F.concat_ws(":", "path_in_schema", "type")))).alias("fp")
+    footers = read_footers(spark, root, glob)
+    first = footers.filter(F.col("row_group_id") <= 0)
+    prints = first.groupBy("file_name").agg(
+        F.min("row_group_id").alias("rg"),
+        F.concat_ws(",", F.array_sort(F.collect_list(F.concat_ws(":", "path_in_schema", "type")))).alias("fp"),
+        F.max("type").alias("err"),
     )
     groups: dict[str, list[str]] = {}
+    bad: dict[str, str] = {}
     for r in prints.collect():
-        groups.setdefault(r.fp, []).append(r.file_name)
-    return groups
+        if r.rg < 0:
+            bad[r.file_name] = r.err
+        else:
+            groups.setdefault(r.fp, []).append(r.file_name)
+    return groups, bad
 
 
-def read_landed_files(spark: SparkSession, root: str, glob: str = "yellow_tripdata_*.parquet") -> list[DataFrame]:
-    """One DataFrame per schema group of the landed files under ``root``."""
+def schema_groups(spark: SparkSession, root: str, glob: str = "yellow_tripdata_*.parquet") -> dict[str, list[str]]:
+    """Readable landed file names grouped by stored schema (leaf names and physical types)."""
+    return screen_landed_files(spark, root, glob)[0]
+
+
+def read_groups(spark: SparkSession, root: str, groups: dict[str, list[str]]) -> list[DataFrame]:
+    """One DataFrame per schema group, ``source_file`` from each file's name."""
     base = root.rstrip("/")
     out = []
-    for names in schema_groups(spark, base, glob).values():
+    for names in groups.values():
         df = spark.read.parquet(*[f"{base}/{n}" for n in sorted(names)])
         out.append(df.withColumn(contract.SOURCE_FILE_COLUMN, F.col("_metadata.file_name")))
     return out
+
+
+def read_landed_files(spark: SparkSession, root: str, glob: str = "yellow_tripdata_*.parquet") -> list[DataFrame]:
+    """One DataFrame per schema group of the readable landed files under ``root``."""
+    return read_groups(spark, root, schema_groups(spark, root, glob))

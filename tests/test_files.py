@@ -94,3 +94,26 @@ def test_lake_layout_and_storage_from_lake_footers(spark, scratch):
     assert all(r.max_row_group_rows <= 50 and r.files == 1 for r in layout.values())
     cols = {r.column_name for r in profile.column_storage(chunks).collect()}
     assert cols == {f.name for f in contract.STORED_SCHEMA.fields}
+
+
+def test_storage_root_load_screens_corrupt_files(spark, scratch):
+    eras = _eras(spark)
+    raw = os.path.join(scratch, "raw")
+    os.makedirs(raw)
+    _write_bronze(eras, raw)
+    # Deliberately corrupted landed file, made up for the test.
+    bad = os.path.join(raw, "yellow_tripdata_2024-05.parquet")
+    with open(bad, "wb") as out:
+        out.write(b"not a parquet file" * 10)
+    zones = spark.read.parquet(f"{data_dir('sf0.001')}/taxi_zones.parquet")
+    zones.coalesce(1).write.option("header", True).csv(os.path.join(scratch, "zones_csv"))
+    part = next(f for f in os.listdir(os.path.join(scratch, "zones_csv")) if f.endswith(".csv"))
+    os.rename(os.path.join(scratch, "zones_csv", part), os.path.join(raw, "taxi_zone_lookup.csv"))
+    report = {(r.year, r.month): r for r in load.load_storage_root(spark, scratch).collect()}
+    assert report[(2024, 5)].status == "failed" and "unreadable" in report[(2024, 5)].error
+    ok = [k for k, r in report.items() if r.status == "ok"]
+    assert len(ok) == len(os.listdir(raw)) - 2
+    lake = scan_lake(spark, os.path.join(scratch, "lake"))
+    want = conform_all(eras).filter(~((F.col("year") == 2024) & (F.col("month") == 5)))
+    assert lake.exceptAll(want).count() == 0 and want.exceptAll(lake).count() == 0
+    assert spark.read.parquet(os.path.join(scratch, "lake", "zones")).count() == zones.count()
