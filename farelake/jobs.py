@@ -194,38 +194,47 @@ def streaming_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed monthly files and their bytes, zero-byte files included."""
     return profile.file_inventory(_listing(spark, data_dir))
 
 
 def footer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and row groups per file, from footers only."""
     return profile.footer_row_counts(_chunks(spark, data_dir))
 
 
 def describe_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored column names and Spark SQL types of each era, in stored order."""
     return profile.describe_schema(spark, _eras(spark, data_dir))
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files per stored leaf name (case-sensitive) and physical type."""
     return profile.schema_drift(_chunks(spark, data_dir))
 
 
 def type_change_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last file (by name, i.e. by month) stored with each type of a column."""
     return profile.type_change_boundary(_chunks(spark, data_dir))
 
 
 def row_group_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row groups per file with the largest, smallest and mean row group."""
     return profile.row_group_layout(_chunks(spark, data_dir))
 
 
 def column_storage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compressed and uncompressed MB per column (both fee spellings as one)."""
     return profile.column_storage(_chunks(spark, data_dir))
 
 
 def scan_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes a query reads given its columns and months (partition columns are free)."""
     return profile.scan_volume(_chunks(spark, data_dir))
 
 
 def lake_profile_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed size and footer row count side by side for every landed file."""
     return profile.lake_profile_census(_listing(spark, data_dir), _chunks(spark, data_dir))
 
 
@@ -244,6 +253,7 @@ def lake_column_storage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The n lowest zone ids and every zone from ``min_id`` up, each once."""
     return profile.zone_preview(_zone_source(spark, data_dir))
 
 
@@ -251,26 +261,32 @@ def zone_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def out_of_month_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file: pickups outside its month, NULL pickups, first and last pickup."""
     return profile.out_of_month_audit(_raws(spark, data_dir))
 
 
 def misfiled_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows whose pickup lies in another month than their file's."""
     return profile.misfiled_trips(_raws(spark, data_dir))
 
 
 def nulls_by_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and NULL passenger counts per payment type, on raw rows."""
     return profile.nulls_by_payment_type(_raws(spark, data_dir))
 
 
 def negatives_by_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Negative totals per payment type; types with none are absent."""
     return profile.negatives_by_payment_type(_raws(spark, data_dir))
 
 
 def code_domain_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes seen per coded column, with counts and whether the dictionary knows them."""
     return profile.code_domain_check(_raws(spark, data_dir))
 
 
 def duplicate_trip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file: rows, distinct rows, repeated rows and the most copies of one row."""
     return profile.duplicate_trip_audit(_raws(spark, data_dir))
 
 
@@ -283,19 +299,23 @@ def column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lake_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register ``trips``, ``valid_trips`` and ``zones`` over a lake root."""
     return views.register_views(spark, lake_root(spark, data_dir))
 
 
 def adhoc_sql_bounded(spark: SparkSession, data_dir: str, text: str = "SELECT * FROM valid_trips") -> DataFrame:
+    """Register ``trips``, ``valid_trips`` and ``zones`` over a lake root."""
     views.register_views(spark, lake_root(spark, data_dir))
     return views.adhoc_sql(spark, text)
 
 
 def month_slice_bounded(spark: SparkSession, data_dir: str, year: int = 2024, month: int = 1) -> DataFrame:
+    """At most ``cap`` rows of ``df`` plus a ``truncated`` flag on every row."""
     return bounded.bounded_result(partition_slice(_trips(spark, data_dir), year, month), contract.RESULT_CAP)
 
 
 def result_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One JSON object text per row, one member per column in column order."""
     return bounded.json_records(top_pickup_zones(spark, data_dir))
 
 
@@ -303,78 +323,97 @@ def result_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and revenue in millions of dollars (1 decimal) per year."""
     return analytics.revenue_by_year(_valid(spark, data_dir))
 
 
 def trips_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid trips per year; reads only the flag and the partition columns."""
     return analytics.trips_by_year(_valid(spark, data_dir))
 
 
 def trips_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly series in calendar order; months without trips are absent."""
     return analytics.trips_by_month(_valid(spark, data_dir))
 
 
 def trips_in_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid trips of one month: always exactly one row, 0 when empty."""
     return analytics.trips_in_month(_valid(spark, data_dir))
 
 
 def month_across_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One calendar month across chosen years: trips, mean miles, mean total."""
     return analytics.month_across_years(_valid(spark, data_dir))
 
 
 def weekday_hour_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups by weekday (0 = Sunday) and hour of the stored wall-clock time."""
     return analytics.weekday_hour_demand(_valid(spark, data_dir))
 
 
 def trips_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups by hour of day in one month."""
     return analytics.trips_by_hour(_valid(spark, data_dir))
 
 
 def top_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The k busiest pickup zones of a month, grouped by borough and zone names."""
     return analytics.top_pickup_zones(_valid(spark, data_dir), _zones(spark, data_dir))
 
 
 def airport_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups and mean total per year at zones named as airports."""
     return analytics.airport_pickups(_valid(spark, data_dir), _zones(spark, data_dir))
 
 
 def trips_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups per borough in one month, busiest first."""
     return analytics.trips_by_borough(_valid(spark, data_dir), _zones(spark, data_dir))
 
 
 def card_tip_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean of per-trip tip / fare ratios, in percent, for card trips per year."""
     return analytics.card_tip_rate(_valid(spark, data_dir))
 
 
 def congestion_fee_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and mean congestion fee (NULLs skipped, zeros kept) per month."""
     return analytics.congestion_fee_by_month(_valid(spark, data_dir))
 
 
 def suspect_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to n flagged trips of one month: distance and total."""
     return analytics.suspect_sample(_trips(spark, data_dir))
 
 
 def zone_daily_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups, passengers and revenue per day and pickup zone over the whole lake."""
     return analytics.zone_daily_pickups(_valid(spark, data_dir))
 
 
 def suspect_rate_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged share of trips per pickup zone and year."""
     return analytics.suspect_rate_by_zone(_trips(spark, data_dir))
 
 
 def refunds_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Negative totals per month: count, amount and share of the month's trips."""
     return analytics.refunds_by_month(_valid(spark, data_dir))
 
 
 def time_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, trips ending before they start, missing an end, or over a day long."""
     return analytics.time_order_audit(_trips(spark, data_dir))
 
 
 def suspect_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, trips under each reason for the flag, and the flag's outcome."""
     return analytics.suspect_reason_counts(_trips(spark, data_dir))
 
 
 def unknown_zone_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of trips per month picked up in zone 264, 265 or an unlisted zone."""
     return analytics.unknown_zone_share(_valid(spark, data_dir), _zones(spark, data_dir))
 
 
@@ -386,52 +425,65 @@ def monthly_zone_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_trips_rolling_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per pickup day and the trailing seven-day average."""
     return analytics.daily_trips_rolling_week(_valid(spark, data_dir))
 
 
 def month_over_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly trips against the previous month and the same month a year before."""
     return analytics.month_over_month_growth(_valid(spark, data_dir))
 
 
 def zone_rank_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The busiest pickup zones of each borough and year, ranks 1 to ``top``."""
     return analytics.zone_rank_by_borough(_valid(spark, data_dir), _zones(spark, data_dir))
 
 
 def borough_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and mean total from each pickup borough to each dropoff borough, per year."""
     return analytics.borough_flow_matrix(_valid(spark, data_dir), _zones(spark, data_dir))
 
 
 def top_zone_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The k most frequent pickup-dropoff zone pairs of a month."""
     return analytics.top_zone_pairs(_valid(spark, data_dir))
 
 
 def payment_mix_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, share of the year and revenue per payment type, refunds included."""
     return analytics.payment_mix_by_year(_valid(spark, data_dir))
 
 
 def airport_fee_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips charged an airport fee and the fee collected, per year."""
     return analytics.airport_fee_by_year(_valid(spark, data_dir))
 
 
 def tip_rate_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card trips and mean tip percentage per pickup borough and year."""
     return analytics.tip_rate_by_borough(_valid(spark, data_dir), _zones(spark, data_dir))
 
 
 def congestion_fee_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Central-district congestion fee collected per pickup zone in one year."""
     return analytics.congestion_fee_by_zone(_valid(spark, data_dir), _zones(spark, data_dir))
 
 
 def trip_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of trip minutes per year."""
     return analytics.trip_duration_quantiles(_valid(spark, data_dir))
 
 
 def fare_quantiles_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate fare quartiles and 95th percentile per year and payment type."""
     return analytics.fare_quantiles_by_year(_valid(spark, data_dir))
 
 
 def distinct_zone_pairs_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and approximate distinct pickup-dropoff pairs per month."""
     return analytics.distinct_zone_pairs_by_month(_valid(spark, data_dir))
 
 
 def avg_speed_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Miles per hour (ratio of sums) by pickup hour and year."""
     return analytics.avg_speed_by_hour(_valid(spark, data_dir))

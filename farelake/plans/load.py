@@ -33,7 +33,6 @@ from farelake.operators.conform import (
     TRIPS_CTE_SQL,
     MissingColumnsError,
     conform,
-    drop_reason,
     missing_required_columns,
     resolve_column,
 )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, NumericType, TimestampNTZType, TimestampType
 
 from farelake import contract
-from farelake.functions import month_bounds, pct, round_exact, source_month
+from farelake.functions import pct, round_exact, source_month
 from farelake.operators.conform import TRIPS_CTE_SQL as _CTE
 from farelake.operators.conform import drop_reason, raw_common, resolve_column
 from farelake.sources.listing import LANDED_PATH_REGEX
