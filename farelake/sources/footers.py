@@ -22,43 +22,6 @@ CHUNK_SCHEMA = (
 )
 
 
-def _local_uri(uri: str) -> str:
-    if uri.startswith("file:") and not uri.startswith("file:///"):
-        return "file:///" + uri[len("file:"):].lstrip("/")
-    return uri
-
-
-def _footer_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    import pyarrow.fs as pafs
-    import pyarrow.parquet as pq
-
-    for batch in batches:
-        out = []
-        for uri, name in zip(batch["path"], batch["file_name"]):
-            try:
-                fs, path = pafs.FileSystem.from_uri(_local_uri(uri))
-                with fs.open_input_file(path) as handle:
-                    meta = pq.ParquetFile(handle).metadata
-            except Exception as exc:
-                # An unreadable footer becomes one marker row, so one corrupt
-                # file does not fail the whole footer job.
-                out.append((name, -1, 0, None, f"{UNREADABLE}{type(exc).__name__}: {exc}"[:500], 0, 0))
-                continue
-            for g in range(meta.num_row_groups):
-                rg = meta.row_group(g)
-                for c in range(rg.num_columns):
-                    col = rg.column(c)
-                    out.append(
-                        (name, g, rg.num_rows, col.path_in_schema, col.physical_type,
-                         col.total_compressed_size, col.total_uncompressed_size)
-                    )
-        yield pd.DataFrame(
-            out,
-            columns=["file_name", "row_group_id", "row_group_num_rows", "path_in_schema", "type",
-                     "total_compressed_size", "total_uncompressed_size"],
-        )
-
-
 UNREADABLE = "unreadable: "
 
 
@@ -76,8 +39,40 @@ def read_footers(spark: SparkSession, root: str, glob: str = "*.parquet") -> Dat
         .load(base)
         .select("path", F.expr(f"substring(path, {len(base) + 2})").alias("file_name"))
     )
+    unreadable = UNREADABLE
+    columns = ["file_name", "row_group_id", "row_group_num_rows", "path_in_schema", "type",
+               "total_compressed_size", "total_uncompressed_size"]
+
+    # Defined inside the job so it is shipped with it and the workers need
+    # only pyarrow and pandas, not this package.
+    def footer_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import pyarrow.fs as pafs
+        import pyarrow.parquet as pq
+
+        for batch in batches:
+            out = []
+            for uri, name in zip(batch["path"], batch["file_name"]):
+                if uri.startswith("file:") and not uri.startswith("file:///"):
+                    uri = "file:///" + uri[len("file:"):].lstrip("/")
+                try:
+                    fs, path = pafs.FileSystem.from_uri(uri)
+                    with fs.open_input_file(path) as handle:
+                        meta = pq.ParquetFile(handle).metadata
+                except Exception as exc:
+                    # An unreadable footer becomes one marker row, so one
+                    # corrupt file does not fail the whole footer job.
+                    out.append((name, -1, 0, None, f"{unreadable}{type(exc).__name__}: {exc}"[:500], 0, 0))
+                    continue
+                for g in range(meta.num_row_groups):
+                    rg = meta.row_group(g)
+                    for c in range(rg.num_columns):
+                        col = rg.column(c)
+                        out.append((name, g, rg.num_rows, col.path_in_schema, col.physical_type,
+                                    col.total_compressed_size, col.total_uncompressed_size))
+            yield pd.DataFrame(out, columns=columns)
+
     spread = files.repartition(max(1, spark.sparkContext.defaultParallelism), F.col("path"))
-    return spread.mapInPandas(_footer_rows, CHUNK_SCHEMA)
+    return spread.mapInPandas(footer_rows, CHUNK_SCHEMA)
 
 
 def read_footer_chunks(spark: SparkSession, root: str, glob: str = "*.parquet") -> DataFrame:
