@@ -79,3 +79,10 @@ def test_views_see_new_data_after_registering_again(spark, lake, tmp_path):
     more = [frame(spark, [trip(), trip(source_file="yellow_tripdata_2024-02.parquet", pickup=T(2024, 2, 2))])]
     load.load_months(spark, more, listing(spark, [(2024, 1), (2024, 2)]), root, first=(2024, 1), last=(2024, 2))
     assert views.register_views(spark, root).filter("view_name = 'trips'").collect()[0].row_count == 2
+
+
+def test_statement_without_result_gives_zero_rows(spark, lake):
+    views.register_views(spark, lake)
+    out = views.adhoc_sql(spark, "CREATE OR REPLACE TEMP VIEW recent AS SELECT * FROM trips WHERE month = 1")
+    assert out.collect() == [] and "truncated" in out.columns
+    assert views.adhoc_sql(spark, "SELECT count(*) AS n FROM recent").collect()[0].n == 31
