@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelake import contract, storage
 from farelake.operators import bounded
-from farelake.operators.conform import conform_all
+from farelake.operators.conform import conform_all, file_month_table
 from farelake.operators.quality import partition_slice, valid_trips as _valid_view
 from farelake.plans import analytics, load, profile, views
 from farelake.sources.footers import read_footer_chunks
@@ -116,7 +116,8 @@ def _zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conformed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """All landed rows conformed to the trips contract (straight from the eras)."""
-    return conform_all(_raws(spark, data_dir))
+    raws = _raws(spark, data_dir)
+    return conform_all(raws, file_month_table(raws))
 
 
 def monthly_lake_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -142,9 +142,26 @@ def conform(raw: DataFrame, files: DataFrame | None = None) -> DataFrame:
     return flag_suspect(typed).select(*contract.TRIP_COLUMNS)
 
 
-def conform_all(raws: list[DataFrame]) -> DataFrame:
+def file_month_table(raws: list[DataFrame]) -> DataFrame:
+    """``source_file, year, month`` for every landed file named in the eras.
+
+    One row per file: the distinct names are gathered (a file-level list, as
+    long as the number of files) and parsed with the same rule as row by row.
+    Names without a month are left out, as their rows would be dropped.
+    """
+    names: set[str] = set()
+    for raw in raws:
+        sf = resolve_column(raw, contract.SOURCE_FILE_COLUMN)
+        names |= {r[0] for r in raw.select(sf).distinct().collect() if r[0] is not None}
+    spark = raws[0].sparkSession
+    files = spark.createDataFrame([(n,) for n in sorted(names)], "source_file string")
+    y, m = source_month(F.col("source_file"))
+    return files.select("source_file", y.alias("year"), m.alias("month")).filter(F.col("month").isNotNull())
+
+
+def conform_all(raws: list[DataFrame], files: DataFrame | None = None) -> DataFrame:
     """Conform several eras and union them by name into one trips table."""
-    parts = [conform(r) for r in raws]
+    parts = [conform(r, files) for r in raws]
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 

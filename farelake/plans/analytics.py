@@ -182,9 +182,11 @@ def write_rollup(rollup: DataFrame, path: str) -> None:
 
     Dynamic partition overwrite replaces only the months present in
     ``rollup``, so refreshing reloaded months leaves the others as they are.
+    A year of rollup rows is at most twelve months of zones, so one task per
+    year writes it.
     """
     (
-        rollup.repartition("year", "month")
+        rollup.repartition("year")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "zstd")

@@ -20,6 +20,8 @@ from farelake.operators.conform import drop_reason, raw_common, resolve_column
 from farelake.sources.listing import LANDED_PATH_REGEX
 
 _FILE_MONTH_REGEX = r"(\d{4})-(\d{2})"
+# Quartile accuracy of the column summary: rank error at most 1/1000 of the rows.
+_SUMMARY_ACCURACY = 1_000
 
 
 def _mb(c: Column, digits: int = 1) -> Column:
@@ -372,7 +374,7 @@ def column_summary(trips: DataFrame) -> DataFrame:
             aggs += [
                 F.avg(d).alias(f"_avg{i}"),
                 F.stddev_samp(d).alias(f"_std{i}"),
-                F.percentile_approx(d, [0.25, 0.5, 0.75], 10_000).alias(f"_q{i}"),
+                F.percentile_approx(d, [0.25, 0.5, 0.75], _SUMMARY_ACCURACY).alias(f"_q{i}"),
             ]
     agg = trips.agg(*aggs)
     structs = []
