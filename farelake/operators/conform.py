@@ -142,17 +142,22 @@ def conform(raw: DataFrame, files: DataFrame | None = None) -> DataFrame:
     return flag_suspect(typed).select(*contract.TRIP_COLUMNS)
 
 
-def file_month_table(raws: list[DataFrame]) -> DataFrame:
+def file_month_table(raws: list[DataFrame], limit: int = contract.MAX_BROADCAST_FILES) -> DataFrame | None:
     """``source_file, year, month`` for every landed file named in the eras.
 
-    One row per file: the distinct names are gathered (a file-level list, as
-    long as the number of files) and parsed with the same rule as row by row.
-    Names without a month are left out, as their rows would be dropped.
+    One row per file: the distinct names are gathered (a file-level list)
+    and parsed with the same rule as row by row. Names without a month are
+    left out, as their rows would be dropped. Returns None when there are
+    more than ``limit`` files, so callers parse row by row rather than
+    broadcast a table that large.
     """
     names: set[str] = set()
     for raw in raws:
         sf = resolve_column(raw, contract.SOURCE_FILE_COLUMN)
-        names |= {r[0] for r in raw.select(sf).distinct().collect() if r[0] is not None}
+        distinct = raw.select(sf).distinct().limit(limit + 1).collect()
+        names |= {r[0] for r in distinct if r[0] is not None}
+        if len(names) > limit:
+            return None
     spark = raws[0].sparkSession
     files = spark.createDataFrame([(n,) for n in sorted(names)], "source_file string")
     y, m = source_month(F.col("source_file"))

@@ -288,7 +288,10 @@ def load_months(
         missing_by_era.append(missing)
         per_era.append(_file_counts(raw, landed).withColumn("era", F.lit(len(per_era))))
         if not missing:
-            conformed.append(conform(raw, files=pending_table))
+            if len(pending_files) <= contract.MAX_BROADCAST_FILES:
+                conformed.append(conform(raw, files=pending_table))
+            else:
+                conformed.append(conform(raw.filter(F.col(sf).isin(list(pending_files)))))
     # One job counts every era; the scans run side by side.
     for row in reduce(lambda a, b: a.unionByName(b), per_era).collect():
         key = _month_of(row.source_file)
