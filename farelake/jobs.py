@@ -60,7 +60,7 @@ def _zone_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fingerprint(spark: SparkSession, data_dir: str) -> str:
     base = storage.qualify(spark, data_dir.rstrip("/"))
-    parts = [base]
+    parts = [base, f"lake-version:{contract.LAKE_VERSION}"]
     for name in _INPUTS:
         st = storage.file_status(spark, f"{base}/{name}.parquet")
         parts.append(f"{name}:{st}")
