@@ -10,8 +10,9 @@
 
 Analytical jobs read the lake that ``monthly_lake_load`` builds from these
 tables. It lives in the session's shared workspace (``spark.checkpoint.dir``),
-is found through a pointer named after the input files' sizes and times, is
-loaded once and reused; jobs that change a lake get a fresh one of their own.
+is found through a pointer named after the input files' sizes and times and
+the lake version, is loaded once and reused; jobs that change a lake get a
+fresh one of their own.
 """
 
 from __future__ import annotations
