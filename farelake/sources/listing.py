@@ -16,24 +16,32 @@ LANDED_PATH_REGEX = r"^raw/yellow_tripdata_(\d{4})-(\d{2})\.parquet$"
 LAKE_FILE_REGEX = r"^lake/trips/year=(\d+)/month=(\d+)/trips\.parquet$"
 
 
-def list_storage(spark: SparkSession, root: str) -> DataFrame:
+def list_storage(spark: SparkSession, root: str, empty_glob: str = "raw/yellow_tripdata_*") -> DataFrame:
     """List every file under ``root`` without reading any content.
 
-    Spark's binaryFile source skips zero-byte files, so an empty landed file
-    is simply not listed, which every consumer treats like a missing one.
+    Non-empty files are listed by the binaryFile source (distributed listing,
+    content never read). That source skips zero-byte files, so zero-byte
+    files matching ``empty_glob`` (landed monthly files, where an empty file
+    means a failed download) are added from one glob.
     """
     base = storage.qualify(spark, root).rstrip("/")
     listed = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .load(base)
-        .select("path", "length", "modificationTime")
+        .select(
+            F.expr(f"substring(path, {len(base) + 2})").alias("path"),
+            F.col("length").cast("bigint").alias("length"),
+            F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
+        )
     )
-    return listed.select(
-        F.expr(f"substring(path, {len(base) + 2})").alias("path"),
-        F.col("length").cast("bigint").alias("length"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
+    empty = storage.empty_files(spark, base, empty_glob) if empty_glob else []
+    if not empty:
+        return listed
+    extra = spark.createDataFrame(empty, "path string, length bigint, mtime bigint").select(
+        "path", "length", F.timestamp_millis("mtime").cast("timestamp_ntz").alias("modification_time")
     )
+    return listed.unionByName(extra)
 
 
 def landed_files(listing: DataFrame) -> DataFrame:

@@ -68,6 +68,24 @@ def remove_own(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def empty_files(spark: SparkSession, root: str, pattern: str) -> list[tuple[str, int, int]]:
+    """Zero-byte files matching ``pattern`` under ``root``: (relative path, 0, mtime ms).
+
+    One glob on the driver; used where a listing must show empty files that
+    Spark's file sources skip.
+    """
+    fs, base = _path(spark, root)
+    prefix = str(fs.makeQualified(base).toString()).rstrip("/") + "/"
+    jvm = spark.sparkContext._jvm
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(prefix + pattern))
+    out = []
+    for st in found or []:
+        if st.isFile() and st.getLen() == 0:
+            full = str(st.getPath().toString())
+            out.append((full[len(prefix):], 0, int(st.getModificationTime())))
+    return out
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path``; empty when it does not exist."""
     fs, p = _path(spark, path)
