@@ -57,3 +57,29 @@ def test_hourly_demand_restart_matches_batch(spark, scratch):
     got = hourly.run_hourly_demand(spark, sources, table, ck)
     want = hourly.hourly_counts(_expected(spark))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_ingest_stopped_mid_stream_then_resumed(spark, scratch):
+    src = os.path.join(scratch, "landing")
+    os.makedirs(src)
+    table = pq.read_table(os.path.join(data_dir("sf0.001"), "trip_records_a.parquet"))
+    names = table.column("source_file").cast("string")
+    cuts = ["yellow_tripdata_2020-01.parquet", "yellow_tripdata_2021-06.parquet", "yellow_tripdata_2022-06.parquet"]
+    lower = None
+    for i, cut in enumerate(cuts + [None]):
+        keep = pc.less(names, cut) if cut else pc.greater_equal(names, lower)
+        if lower is not None and cut is not None:
+            keep = pc.and_(keep, pc.greater_equal(names, lower))
+        pq.write_table(table.filter(keep), os.path.join(src, f"batch-{i}.parquet"))
+        lower = cut
+    sources = [ingest.StreamSource(src, "batch-*.parquet")]
+    root, ck = os.path.join(scratch, "lake"), os.path.join(scratch, "ck")
+    query = ingest.stream_into_lake(spark, sources, root, ck, available_now=False)
+    try:
+        while query.lastProgress is None or query.lastProgress["batchId"] < 0:
+            query.awaitTermination(0.2)
+    finally:
+        query.stop()
+    got = ingest.ingest_available(spark, sources, root, ck)
+    want = _expected(spark)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
