@@ -120,12 +120,22 @@ def standardize_types(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def flag_suspect(df: DataFrame) -> DataFrame:
-    """Add ``is_suspect``: distance <= 0 or > 100, or total > 1000 (three-valued)."""
-    return df.withColumn("is_suspect", suspect_flag(F.col("trip_distance"), F.col("total_amount")))
-
-
-def conform(raw: DataFrame, files: DataFrame | None = None) -> DataFrame:
+def flag_suspect(
+    df: DataFrame,
+    max_distance: float = contract.MAX_DISTANCE_MILES,
+    max_total: float = contract.MAX_TOTAL_USD,
+) -> DataFrame:
+    """Add ``is_suspect``: distance <= 0 or > max_distance, or total > max_total (three-valued)."""
+    flag = suspect_flag(F.col("trip_distance"), F.col("total_amount"), max_distance, max_total)
+    return df.withColumn("is_suspect", flag)
+
+
+def conform(
+    raw: DataFrame,
+    files: DataFrame | None = None,
+    max_distance: float = contract.MAX_DISTANCE_MILES,
+    max_total: float = contract.MAX_TOTAL_USD,
+) -> DataFrame:
     """Conform one era of landed rows (with ``source_file``) to the contract.
 
     The steps run in this order and Catalyst fuses them into one filter and
@@ -139,7 +149,7 @@ def conform(raw: DataFrame, files: DataFrame | None = None) -> DataFrame:
     unified = backfill_missing_columns(unify_column_names(raw))
     kept = month_window_filter(unified, files)
     typed = standardize_types(sentinel_to_null(select_rename(kept)))
-    return flag_suspect(typed).select(*contract.TRIP_COLUMNS)
+    return flag_suspect(typed, max_distance, max_total).select(*contract.TRIP_COLUMNS)
 
 
 def file_month_table(raws: list[DataFrame], limit: int = contract.MAX_BROADCAST_FILES) -> DataFrame | None:

@@ -124,3 +124,9 @@ def test_file_table_and_row_parsing_agree(spark):
         ("yellow_tripdata_2024-01.parquet", 2024, 1), ("yellow_tripdata_2024-02.parquet", 2024, 2)]
     assert sorted(conform(raw, table).collect()) == sorted(conform(raw).collect())
     assert file_month_table([raw], limit=1) is None
+
+
+def test_thresholds_are_parameters(spark):
+    raw = frame(spark, [trip(distance=60.0, total=20.0)])
+    assert conform(raw).collect()[0].is_suspect is False
+    assert conform(raw, max_distance=50.0).collect()[0].is_suspect is True
