@@ -180,12 +180,6 @@ def conform_all(raws: list[DataFrame], files: DataFrame | None = None) -> DataFr
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def with_source_month(raw: DataFrame) -> DataFrame:
-    """Raw rows with ``file_year``, ``file_month`` parsed from ``source_file``."""
-    y, m = source_month(F.col(contract.SOURCE_FILE_COLUMN))
-    return raw.withColumn("file_year", y).withColumn("file_month", m)
-
-
 def drop_reason(raw: DataFrame) -> Column:
     """Why ``conform`` drops a raw row: null_pickup, before_month, after_month.
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import DecimalType
 from farelake import contract
 from farelake.functions import exact_mean, exact_sum, pct, round_double, round_exact
 from farelake.operators.conform import TRIPS_CTE_SQL as _CTE
-from farelake.operators.quality import partition_slice
+from farelake.operators.quality import partition_slice, suspect_trips
 
 _ACCURACY = 10_000  # percentile_approx: rank error at most 1 / 10,000 of the rows
 _HLL_LGK = 14  # HLL sketch size: 2^14 buckets, about 0.8% relative error
@@ -464,8 +464,7 @@ def avg_speed_by_hour(valid: DataFrame) -> DataFrame:
 def suspect_sample(trips: DataFrame, year: int = 2024, month: int = 1, n: int = 20) -> DataFrame:
     """Up to n flagged trips of one month: distance and total."""
     return (
-        partition_slice(trips, year, month)
-        .filter(F.col("is_suspect"))
+        suspect_trips(partition_slice(trips, year, month))
         .select("trip_distance", "total_amount")
         .orderBy(F.asc_nulls_last("trip_distance"), F.asc_nulls_last("total_amount"))
         .limit(n)

@@ -86,14 +86,6 @@ def empty_files(spark: SparkSession, root: str, pattern: str) -> list[tuple[str,
     return out
 
 
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders of ``path``; empty when it does not exist."""
-    fs, p = _path(spark, path)
-    if not fs.exists(p):
-        return []
-    return [str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory()]
-
-
 def qualify(spark: SparkSession, path: str) -> str:
     """Fully qualified URI of ``path``."""
     fs, p = _path(spark, path)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from farelake import contract
 from farelake.operators.conform import conform_all
 from farelake.plans import load, profile
-from farelake.sources.footers import read_footer_chunks
+from farelake.sources.footers import read_footer_chunks, read_footers, unreadable_files
 from farelake.sources.lake import scan_lake, trips_path
 from farelake.sources.listing import list_storage
 from farelake.sources.raw import read_landed_files
@@ -109,6 +109,8 @@ def test_storage_root_load_screens_corrupt_files(spark, scratch):
     zones.coalesce(1).write.option("header", True).csv(os.path.join(scratch, "zones_csv"))
     part = next(f for f in os.listdir(os.path.join(scratch, "zones_csv")) if f.endswith(".csv"))
     os.rename(os.path.join(scratch, "zones_csv", part), os.path.join(raw, "taxi_zone_lookup.csv"))
+    bad_rows = unreadable_files(read_footers(spark, raw)).collect()
+    assert [r.file_name for r in bad_rows] == ["yellow_tripdata_2024-05.parquet"] and bad_rows[0].error
     report = {(r.year, r.month): r for r in load.load_storage_root(spark, scratch).collect()}
     assert report[(2024, 5)].status == "failed" and "unreadable" in report[(2024, 5)].error
     ok = [k for k, r in report.items() if r.status == "ok"]
