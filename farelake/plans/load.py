@@ -21,14 +21,15 @@ rewrites nothing.
 from __future__ import annotations
 
 import math
+import re
 import time
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake import contract, storage
-from farelake.functions import month_bounds
+from farelake.functions import month_bounds, pct
 from farelake.operators.conform import (
     TRIPS_CTE_SQL,
     MissingColumnsError,
@@ -50,7 +51,9 @@ from farelake.sources.listing import (
     finished_lake_files,
     landed_files,
     landed_path,
+    list_storage,
 )
+from farelake.sources.raw import read_groups, screen_landed_files
 
 # Rows per written file; a month with more rows is split into time slices.
 ROWS_PER_FILE = 8_000_000
@@ -353,8 +356,6 @@ def load_months(
 
 
 def _month_of(file_name: str) -> tuple[int, int] | None:
-    import re
-
     m = re.match(contract.LANDED_NAME_REGEX, file_name or "")
     return (int(m.group(1)), int(m.group(2))) if m else None
 
@@ -374,9 +375,6 @@ def load_storage_root(
     first: files are grouped by stored schema and each group is read on its
     own; a file whose footer cannot be read fails its month only.
     """
-    from farelake.sources.listing import list_storage
-    from farelake.sources.raw import read_groups, screen_landed_files
-
     base = storage_root.rstrip("/")
     raw_dir, lake = f"{base}/raw", f"{base}/lake"
     listing = list_storage(spark, base)
@@ -433,20 +431,41 @@ def stored_month_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_reconciliation(report: DataFrame, chunks: DataFrame) -> DataFrame:
-    """One-row totals of a load, checked against an independent footer count."""
-    loaded = report.filter(F.col("status").isin("ok", "skipped"))
-    totals = loaded.agg(
-        F.count(F.lit(1)).alias("months_loaded"),
-        F.coalesce(F.sum("rows_read"), F.lit(0)).cast("bigint").alias("rows_read"),
-        F.coalesce(F.sum("rows_written"), F.lit(0)).cast("bigint").alias("rows_written"),
-        F.coalesce(F.sum("rows_dropped"), F.lit(0)).cast("bigint").alias("rows_dropped"),
-        F.coalesce(F.sum("rows_suspect"), F.lit(0)).cast("bigint").alias("rows_suspect"),
+    """One-row totals of a load, checked against an independent footer count.
+
+    The report's loaded months and the footers' distinct row groups are
+    stacked into one table and summed in a single aggregation.
+    """
+    none = F.lit(None).cast("bigint")
+    loaded = report.filter(F.col("status").isin("ok", "skipped")).select(
+        F.lit(1).cast("bigint").alias("months"),
+        "rows_read",
+        "rows_written",
+        "rows_dropped",
+        "rows_suspect",
+        none.alias("footer"),
+    )
+    groups = chunks.select("file_name", "row_group_id", "row_group_num_rows").distinct().select(
+        none.alias("months"),
+        none.alias("rows_read"),
+        none.alias("rows_written"),
+        none.alias("rows_dropped"),
+        none.alias("rows_suspect"),
+        F.col("row_group_num_rows").cast("bigint").alias("footer"),
     )
-    groups = chunks.select("file_name", "row_group_id", "row_group_num_rows").distinct()
-    footer = groups.agg(F.coalesce(F.sum("row_group_num_rows"), F.lit(0)).cast("bigint").alias("footer_rows"))
-    from farelake.functions import pct
 
-    return totals.crossJoin(footer).select(
+    def total(c: str) -> Column:
+        return F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+
+    totals = loaded.unionByName(groups).agg(
+        total("months").alias("months_loaded"),
+        total("rows_read").alias("rows_read"),
+        total("rows_written").alias("rows_written"),
+        total("rows_dropped").alias("rows_dropped"),
+        total("rows_suspect").alias("rows_suspect"),
+        total("footer").alias("footer_rows"),
+    )
+    return totals.select(
         "months_loaded",
         "rows_read",
         "rows_written",

@@ -29,14 +29,19 @@ def register_views(spark: SparkSession, root: str) -> DataFrame:
     trips.createOrReplaceTempView("trips")
     valid_trips(trips).createOrReplaceTempView("valid_trips")
     read_zones(spark, root).createOrReplaceTempView("zones")
-    trips_counts = spark.table("trips").agg(
-        F.count(F.lit(1)).alias("trips"), F.count_if(~F.col("is_suspect")).alias("valid_trips")
+    # One pass over the trips gives both trip views' rows (valid_trips is
+    # exactly the rows whose flag is false); the zones are stacked under them
+    # and everything is counted in one aggregation.
+    trips = spark.table("trips").select(
+        F.lit(1).alias("t"), F.when(~F.col("is_suspect"), 1).alias("v"), F.lit(None).cast("int").alias("z")
     )
-    zone_count = spark.table("zones").agg(F.count(F.lit(1)).alias("zones"))
-    # One pass over the trips gives both trip views' rows: valid_trips is
-    # exactly the rows whose flag is false.
-    both = trips_counts.crossJoin(zone_count)
-    return both.select(
+    zones = spark.table("zones").select(
+        F.lit(None).cast("int").alias("t"), F.lit(None).cast("int").alias("v"), F.lit(1).alias("z")
+    )
+    counts = trips.unionByName(zones).agg(
+        F.count("t").alias("trips"), F.count("v").alias("valid_trips"), F.count("z").alias("zones")
+    )
+    return counts.select(
         F.inline(
             F.array(
                 *[F.struct(F.lit(n).alias("view_name"), F.col(n).alias("row_count")) for n in VIEW_NAMES]
