@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake import storage
 from farelake.operators.conform import TRIPS_CTE_SQL
 from farelake.operators.quality import valid_trips
 from farelake.streaming.ingest import StreamSource, conformed_stream
@@ -57,7 +58,12 @@ def start_hourly_demand(
 
 
 def read_hourly_demand(spark: SparkSession, table: str) -> DataFrame:
-    """The current hourly table: per key, the total of the latest batch that changed it."""
+    """The current hourly table: per key, the total of the latest batch that changed it.
+
+    Before any batch has been written the table is empty.
+    """
+    if not storage.exists(spark, table):
+        return spark.createDataFrame([], "hour_start timestamp_ntz, pu_location_id int, trips bigint")
     rows = spark.read.parquet(table)
     return rows.groupBy("hour_start", "pu_location_id").agg(
         F.max_by("trips", "batch_id").cast("bigint").alias("trips")
