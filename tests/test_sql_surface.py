@@ -86,3 +86,10 @@ def test_statement_without_result_gives_zero_rows(spark, lake):
     out = views.adhoc_sql(spark, "CREATE OR REPLACE TEMP VIEW recent AS SELECT * FROM trips WHERE month = 1")
     assert out.collect() == [] and "truncated" in out.columns
     assert views.adhoc_sql(spark, "SELECT count(*) AS n FROM recent").collect()[0].n == 31
+
+
+def test_command_line_lists_every_job():
+    from farelake.__main__ import _job_names
+
+    names = _job_names()
+    assert "revenue_by_year" in names and "monthly_lake_load" in names and "lake_root" not in names
