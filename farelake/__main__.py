@@ -31,6 +31,7 @@ def _job_names() -> list[str]:
         and fn.__module__ == jobs.__name__
         and list(inspect.signature(fn).parameters)[:2] == ["spark", "data_dir"]
         and inspect.signature(fn).return_annotation in ("DataFrame", "'DataFrame'")
+        and all(p.default is not p.empty for p in list(inspect.signature(fn).parameters.values())[2:])
     )
 
 

@@ -92,4 +92,5 @@ def test_command_line_lists_every_job():
     from farelake.__main__ import _job_names
 
     names = _job_names()
-    assert "revenue_by_year" in names and "monthly_lake_load" in names and "lake_root" not in names
+    assert "revenue_by_year" in names and "monthly_lake_load" in names
+    assert "lake_root" not in names and "build_lake" not in names
