@@ -27,22 +27,57 @@ def report_path(root: str) -> str:
     return f"{root.rstrip('/')}/ingest_report"
 
 
-def scan_lake(spark: SparkSession, root: str) -> DataFrame:
+def scan_lake(spark: SparkSession, root: str, uniform: bool = True) -> DataFrame:
     """All stored trips under one declared schema.
 
     ``year`` and ``month`` come from the folder names. Filters on them prune
     folders; other filters and the column list reach the Parquet scan. An
     empty lake gives an empty table with the same schema.
+
+    ``uniform`` says every stored file has the declared types, as the loader
+    writes them; the declared schema is then given to the reader directly.
+    For a lake whose files may store other types (written by other tools or
+    older loads), pass ``uniform=False``: files are grouped by stored schema
+    from their footers, each group is read with its own schema and cast to
+    the declared one, and the groups are unioned.
     """
     path = trips_path(root)
     if not storage.exists(spark, path):
         return spark.createDataFrame([], contract.TRIPS_SCHEMA)
-    return (
-        spark.read.schema(contract.TRIPS_SCHEMA)
-        .option("basePath", path)
-        .parquet(path)
-        .select(*contract.TRIP_COLUMNS)
+    if uniform:
+        return (
+            spark.read.schema(contract.TRIPS_SCHEMA)
+            .option("basePath", path)
+            .parquet(path)
+            .select(*contract.TRIP_COLUMNS)
+        )
+    return _scan_mixed(spark, path)
+
+
+def _scan_mixed(spark: SparkSession, path: str) -> DataFrame:
+    from farelake.sources.footers import read_footer_chunks
+
+    chunks = read_footer_chunks(spark, path).filter(F.col("row_group_id") == 0)
+    prints = chunks.groupBy("file_name").agg(
+        F.concat_ws(",", F.array_sort(F.collect_list(F.concat_ws(":", "path_in_schema", "type")))).alias("fp")
     )
+    groups: dict[str, list[str]] = {}
+    for r in prints.collect():
+        groups.setdefault(r.fp, []).append(r.file_name)
+    parts = []
+    for names in groups.values():
+        df = spark.read.option("basePath", path).parquet(*[f"{path}/{n}" for n in sorted(names)])
+        cols = []
+        for f in contract.TRIPS_SCHEMA.fields:
+            c = F.col(f.name) if f.name in df.columns else F.lit(None)
+            cols.append(c.cast(f.dataType).alias(f.name))
+        parts.append(df.select(*cols))
+    if not parts:
+        return spark.createDataFrame([], contract.TRIPS_SCHEMA)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def read_zones(spark: SparkSession, root: str) -> DataFrame:

@@ -119,3 +119,15 @@ def test_storage_root_load_screens_corrupt_files(spark, scratch):
     want = conform_all(eras).filter(~((F.col("year") == 2024) & (F.col("month") == 5)))
     assert lake.exceptAll(want).count() == 0 and want.exceptAll(lake).count() == 0
     assert spark.read.parquet(os.path.join(scratch, "lake", "zones")).count() == zones.count()
+
+
+def test_lake_scan_casts_files_that_store_other_types(spark, scratch):
+    root = os.path.join(scratch, "lake")
+    row = spark.createDataFrame([tuple([None] * 16)], contract.STORED_SCHEMA).withColumn("pu_location_id", F.lit(161))
+    wide = row.withColumn("passenger_count", F.lit(3).cast("bigint")).withColumn("trip_distance", F.lit(2).cast("float"))
+    wide.write.parquet(os.path.join(trips_path(root), "year=2024", "month=1"))
+    row.withColumn("passenger_count", F.lit(2)).write.parquet(os.path.join(trips_path(root), "year=2024", "month=2"))
+    out = scan_lake(spark, root, uniform=False)
+    assert out.schema == contract.TRIPS_SCHEMA
+    got = sorted((r.passenger_count, r.trip_distance, r.month) for r in out.collect())
+    assert got == [(2, None, 2), (3, 2.0, 1)]
