@@ -173,3 +173,20 @@ def test_reconciliation_matches_footers(spark, scratch):
     )
     r = load.load_reconciliation(rep, chunks).collect()[0]
     assert (r.months_loaded, r.rows_read, r.rows_written, r.rows_dropped, r.footer_rows, r.matches) == (2, 18, 16, 2, 18, True)
+
+
+def test_rollup_refresh_replaces_only_reloaded_months(spark, scratch):
+    from farelake.plans import analytics
+
+    rows = [trip(source_file=JAN, pickup=T(2024, 1, 3)), trip(source_file=FEB, pickup=T(2024, 2, 3), pu=100)]
+    from farelake.operators.conform import conform_all
+
+    trips = conform_all([frame(spark, rows)])
+    path = os.path.join(scratch, "rollup")
+    analytics.write_rollup(analytics.monthly_zone_rollup(trips), path)
+    feb_before = sorted(os.listdir(os.path.join(path, "year=2024", "month=2")))
+    reloaded = conform_all([frame(spark, [trip(source_file=JAN, pickup=T(2024, 1, 4), pu=7)] * 3)])
+    analytics.write_rollup(analytics.monthly_zone_rollup(reloaded), path)
+    got = {(r.month, r.pu_location_id): r.trips for r in spark.read.parquet(path).collect()}
+    assert got == {(1, 7): 3, (2, 100): 1}
+    assert sorted(os.listdir(os.path.join(path, "year=2024", "month=2"))) == feb_before
