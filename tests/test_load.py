@@ -7,7 +7,8 @@ import os
 from pyspark.sql import functions as F
 
 from farelake import contract
-from farelake.plans import load
+from farelake.operators.conform import conform_all
+from farelake.plans import analytics, load
 from farelake.sources.lake import lake_files, read_zones, scan_lake
 from tests.rows import T, frame, listing, trip
 
@@ -176,11 +177,7 @@ def test_reconciliation_matches_footers(spark, scratch):
 
 
 def test_rollup_refresh_replaces_only_reloaded_months(spark, scratch):
-    from farelake.plans import analytics
-
     rows = [trip(source_file=JAN, pickup=T(2024, 1, 3)), trip(source_file=FEB, pickup=T(2024, 2, 3), pu=100)]
-    from farelake.operators.conform import conform_all
-
     trips = conform_all([frame(spark, rows)])
     path = os.path.join(scratch, "rollup")
     analytics.write_rollup(analytics.monthly_zone_rollup(trips), path)
