@@ -28,6 +28,11 @@ def _mb(c: Column, digits: int = 1) -> Column:
     return round_exact(c.cast(DecimalType(38, 0)) / F.lit(1_000_000), digits)
 
 
+def _chunks_once(chunks: DataFrame) -> DataFrame:
+    """Each column chunk once: a repeated (file, column, row group) row is a copy."""
+    return chunks.dropDuplicates(["file_name", "path_in_schema", "row_group_id"])
+
+
 def _row_groups(chunks: DataFrame) -> DataFrame:
     """One row per (file, row group), however many column chunks it has."""
     return chunks.groupBy("file_name", "row_group_id").agg(F.max("row_group_num_rows").alias("rows"))
@@ -108,7 +113,7 @@ def type_change_boundary(chunks: DataFrame, column: str = "passenger_count") ->
 
 def column_storage(chunks: DataFrame) -> DataFrame:
     """Compressed and uncompressed MB per column (both fee spellings as one)."""
-    agg = chunks.groupBy(F.lower("path_in_schema").alias("column_name")).agg(
+    agg = _chunks_once(chunks).groupBy(F.lower("path_in_schema").alias("column_name")).agg(
         F.sum("total_compressed_size").alias("_c"), F.sum("total_uncompressed_size").alias("_u")
     )
     ratio = F.try_divide(F.col("_u").cast(DecimalType(38, 0)), F.col("_c").cast(DecimalType(38, 0)))
@@ -129,7 +134,7 @@ def scan_volume(
     columns = columns or ["trip_distance", "total_amount"]
     months = months or [(2025, m) for m in range(1, 13)]
     tags = [f"{y:04d}-{m:02d}" for y, m in months]
-    picked = chunks.filter(F.lower("path_in_schema").isin([c.lower() for c in columns])).filter(
+    picked = _chunks_once(chunks).filter(F.lower("path_in_schema").isin([c.lower() for c in columns])).filter(
         F.regexp_extract("file_name", _FILE_MONTH_REGEX, 0).isin(tags)
     )
     return picked.agg(
@@ -441,12 +446,12 @@ COLUMN_STORAGE_SQL = """
 SELECT lower(path_in_schema) AS column_name, round(sum(total_compressed_size) / 1e6, 1) AS mb,
        round(sum(total_uncompressed_size) / 1e6, 1) AS uncompressed_mb,
        round(sum(total_uncompressed_size) / sum(total_compressed_size), 2) AS ratio
-FROM parquet_chunks GROUP BY 1 ORDER BY mb DESC"""
+FROM (SELECT DISTINCT * FROM parquet_chunks) GROUP BY 1 ORDER BY mb DESC"""
 
 SCAN_VOLUME_SQL = r"""
 SELECT count(DISTINCT file_name) AS files, CAST(coalesce(sum(total_compressed_size), 0) AS BIGINT) AS bytes,
        round(coalesce(sum(total_compressed_size), 0) / 1e6, 1) AS mb
-FROM parquet_chunks
+FROM (SELECT DISTINCT * FROM parquet_chunks)
 WHERE lower(path_in_schema) IN ('trip_distance', 'total_amount')
   AND regexp_extract(file_name, '(\d{4})-(\d{2})', 0) IN (
       '2025-01', '2025-02', '2025-03', '2025-04', '2025-05', '2025-06',

@@ -131,3 +131,16 @@ def test_lake_scan_casts_files_that_store_other_types(spark, scratch):
     assert out.schema == contract.TRIPS_SCHEMA
     got = sorted((r.passenger_count, r.trip_distance, r.month) for r in out.collect())
     assert got == [(2, None, 2), (3, 2.0, 1)]
+
+
+def test_copied_chunk_rows_count_once(spark):
+    schema = ("file_name string, row_group_id int, row_group_num_rows bigint, path_in_schema string, type string, "
+              "total_compressed_size bigint, total_uncompressed_size bigint")
+    row = ("yellow_tripdata_2025-01.parquet", 0, 10, "trip_distance", "DOUBLE", 2_000_000, 3_000_000)
+    chunks = spark.createDataFrame([row, row, row[:3] + ("Airport_fee", "DOUBLE", 1_000_000, 1_000_000)], schema)
+    storage = {r.column_name: r.mb for r in profile.column_storage(chunks).collect()}
+    assert storage == {"trip_distance": 2.0, "airport_fee": 1.0}
+    volume = profile.scan_volume(chunks).collect()[0]
+    assert (volume.files, volume.bytes) == (1, 2_000_000)
+    counts = profile.footer_row_counts(chunks).collect()[0]
+    assert (counts.num_rows, counts.row_groups) == (10, 1)
