@@ -5,6 +5,11 @@ conformed with the batch rules and unioned. The Parquet file sink appends
 to ``year=Y/month=M`` folders and records every committed batch in its
 metadata log, and the checkpoint records the source offsets, so stopping
 and restarting at any point neither loses nor duplicates a row.
+
+Readers of the lake folder go through the sink's log and see only committed
+batches. For the same reason a lake is fed either by this stream or by the
+batch loader, not both: files the batch loader writes are not in the log.
+Small files from many micro-batches are merged later by ``compact_lake``.
 """
 
 from __future__ import annotations
