@@ -8,8 +8,8 @@ and restarting at any point neither loses nor duplicates a row.
 
 Readers of the lake folder go through the sink's log and see only committed
 batches. For the same reason a lake is fed either by this stream or by the
-batch loader, not both: files the batch loader writes are not in the log.
-Small files from many micro-batches are merged later by ``compact_lake``.
+batch loader, not both, and ``compact_lake`` (a batch rewrite) is for
+batch-loaded lakes: files written outside the stream are not in the log.
 """
 
 from __future__ import annotations
