@@ -187,3 +187,11 @@ def test_rollup_refresh_replaces_only_reloaded_months(spark, scratch):
     got = {(r.month, r.pu_location_id): r.trips for r in spark.read.parquet(path).collect()}
     assert got == {(1, 7): 3, (2, 100): 1}
     assert sorted(os.listdir(os.path.join(path, "year=2024", "month=2"))) == feb_before
+
+
+def test_lake_root_may_be_a_uri(spark, scratch):
+    root = "file://" + os.path.join(scratch, "lake")
+    rep = _report(load.load_months(spark, _raws(spark), listing(spark, [(2024, 1)]), root, first=(2024, 1), last=(2024, 1)))
+    assert rep[(2024, 1)].rows_written == 11
+    assert scan_lake(spark, root).count() == 11
+    assert {(r.year, r.month): r.rows for r in load.stored_month_rows(spark, root).collect()} == {(2024, 1): 11}
