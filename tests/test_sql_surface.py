@@ -94,3 +94,15 @@ def test_command_line_lists_every_job():
     names = _job_names()
     assert "revenue_by_year" in names and "monthly_lake_load" in names
     assert "lake_root" not in names and "build_lake" not in names
+
+
+def test_command_line_runs_a_job_and_sql(spark, capsys):
+    from farelake.__main__ import main
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.001")
+    assert main(["run", "zone_preview", folder, "--json", "--rows", "3"]) == 0
+    lines = capsys.readouterr().out.strip().splitlines()
+    assert len(lines) == 3 and all(json.loads(x)["LocationID"] for x in lines)
+    assert main(["sql", folder, "SELECT count(*) AS n FROM zones"]) == 0
+    assert "265" in capsys.readouterr().out
