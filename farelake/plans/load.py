@@ -37,6 +37,7 @@ from farelake.operators.conform import (
     missing_required_columns,
     resolve_column,
 )
+from farelake.sources.csv import read_csv_table
 from farelake.sources.lake import (
     lake_files,
     lake_month_counts,
@@ -134,7 +135,7 @@ def load_zone_dimension(spark: SparkSession, zones: DataFrame, root: str) -> Dat
 
 def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
     """The zone lookup as it lands: CSV with a header, read under the declared schema."""
-    return spark.read.option("header", True).schema(contract.ZONES_SCHEMA).csv(path)
+    return read_csv_table(spark, path, contract.ZONES_SCHEMA)
 
 
 def stored_months(spark: SparkSession, root: str) -> set[tuple[int, int]]:

@@ -195,3 +195,14 @@ def test_lake_root_may_be_a_uri(spark, scratch):
     assert rep[(2024, 1)].rows_written == 11
     assert scan_lake(spark, root).count() == 11
     assert {(r.year, r.month): r.rows for r in load.stored_month_rows(spark, root).collect()} == {(2024, 1): 11}
+
+
+def test_csv_types_are_inferred_without_a_schema(spark, scratch):
+    from farelake.sources.csv import read_csv_table
+
+    rows = [(264, "Unknown", None, None), (1, "EWR", "Newark Airport", "EWR")]
+    path = os.path.join(scratch, "zones_csv")
+    spark.createDataFrame(rows, contract.ZONES_SCHEMA).coalesce(1).write.option("header", True).csv(path)
+    inferred = read_csv_table(spark, path)
+    assert dict(inferred.dtypes) == {"LocationID": "int", "Borough": "string", "Zone": "string", "service_zone": "string"}
+    assert sorted(r.LocationID for r in inferred.collect()) == [1, 264]
