@@ -42,10 +42,26 @@ def _writer(path: str):
     return write
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def start_hourly_demand(
-    spark: SparkSession, sources: list[StreamSource], table: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession,
+    sources: list[StreamSource],
+    table: str,
+    checkpoint: str,
+    available_now: bool = True,
+    rocksdb_state: bool = False,
 ):
-    """Start the stream that maintains the hourly table; returns the StreamingQuery."""
+    """Start the stream that maintains the hourly table; returns the StreamingQuery.
+
+    The running counts hold one entry per (hour, zone) ever seen. With
+    ``rocksdb_state`` the session's state store becomes RocksDB, which keeps
+    that state on local disk instead of executor memory; the choice is fixed
+    by the first run of a checkpoint.
+    """
+    if rocksdb_state:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     counts = hourly_counts(conformed_stream(spark, sources))
     writer = (
         counts.writeStream.outputMode("update")
@@ -70,9 +86,11 @@ def read_hourly_demand(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
-def run_hourly_demand(spark: SparkSession, sources: list[StreamSource], table: str, checkpoint: str) -> DataFrame:
+def run_hourly_demand(
+    spark: SparkSession, sources: list[StreamSource], table: str, checkpoint: str, rocksdb_state: bool = False
+) -> DataFrame:
     """Process every landed row not yet counted, then return the current table."""
-    start_hourly_demand(spark, sources, table, checkpoint).awaitTermination()
+    start_hourly_demand(spark, sources, table, checkpoint, rocksdb_state=rocksdb_state).awaitTermination()
     return read_hourly_demand(spark, table)
 
 

@@ -83,3 +83,17 @@ def test_ingest_stopped_mid_stream_then_resumed(spark, scratch):
     got = ingest.ingest_available(spark, sources, root, ck)
     want = _expected(spark)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_hourly_demand_with_rocksdb_state(spark, scratch):
+    # A separate session, so the state store choice does not leak into other tests.
+    spark = spark.newSession()
+    src = os.path.join(scratch, "landing")
+    os.makedirs(src)
+    _split_era(src)
+    sources = [ingest.StreamSource(src, "batch-*.parquet")]
+    got = hourly.run_hourly_demand(spark, sources, os.path.join(scratch, "hourly"), os.path.join(scratch, "ck"),
+                                   rocksdb_state=True)
+    want = hourly.hourly_counts(_expected(spark))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == hourly.ROCKSDB_PROVIDER
