@@ -33,6 +33,9 @@ from farelake.streaming import hourly, ingest
 ERAS = ("a", "b", "c")
 _INPUTS = [f"trip_records_{e}" for e in ERAS] + ["taxi_zones", "storage_listing"]
 _LAKES: dict[str, str] = {}
+# Scans of published shared lakes, which never change once published, so the
+# partition listing is done once per session and lake.
+_SCANS: dict[str, tuple[SparkSession, DataFrame]] = {}
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -101,7 +104,12 @@ def lake_root(spark: SparkSession, data_dir: str) -> str:
 
 
 def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scan_lake(spark, lake_root(spark, data_dir))
+    root = lake_root(spark, data_dir)
+    cached = _SCANS.get(root)
+    if cached is None or cached[0] is not spark:
+        cached = (spark, scan_lake(spark, root))
+        _SCANS[root] = cached
+    return cached[1]
 
 
 def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
