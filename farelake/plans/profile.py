@@ -150,29 +150,32 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def raw_rows(raws: list[DataFrame], columns: list[str]) -> DataFrame:
+def raw_rows(raws: list[DataFrame], columns: list[str], codes: tuple[str, ...] = ()) -> DataFrame:
     """The named columns of every era, under canonical names, as one table.
 
-    Columns are cast to a common type (the widest: BIGINT for codes, DOUBLE
-    for measures) so eras union cleanly.
+    Columns are cast to a common type (the widest: BIGINT for integers,
+    DOUBLE for measures) so eras union cleanly. Columns named in ``codes``
+    are always BIGINT; a code stored as a double is rounded half to even.
     """
-    parts = []
-    for raw in raws:
-        sel = raw_common(raw, columns)
-        parts.append(sel)
-    common = []
+    parts = [raw_common(raw, columns) for raw in raws]
+    common = {}
     for c in columns:
         types = {p.schema[c].dataType.simpleString() for p in parts}
-        if types <= {"int", "bigint", "void"}:
-            common.append(("bigint", c))
+        if c in codes or types <= {"int", "bigint", "void"}:
+            common[c] = "bigint"
         elif "string" in types:
-            common.append(("string", c))
+            common[c] = "string"
         elif types & {"timestamp_ntz", "timestamp"}:
-            common.append(("timestamp_ntz", c))
+            common[c] = "timestamp_ntz"
         else:
-            common.append(("double", c))
-    cast = [p.select(*[F.col(c).cast(t).alias(c) for t, c in common]) for p in parts]
-    return _union(cast)
+            common[c] = "double"
+
+    def typed(p: DataFrame, c: str) -> Column:
+        if c in codes and p.schema[c].dataType.simpleString() in ("double", "float"):
+            return F.bround(F.col(c), 0).cast("bigint").alias(c)
+        return F.col(c).cast(common[c]).alias(c)
+
+    return _union([p.select(*[typed(p, c) for c in columns]) for p in parts])
 
 
 def describe_schema(spark: SparkSession, eras: dict[str, DataFrame]) -> DataFrame:
@@ -233,7 +236,7 @@ def misfiled_trips(raws: list[DataFrame]) -> DataFrame:
 
 def nulls_by_payment_type(raws: list[DataFrame]) -> DataFrame:
     """Rows and NULL passenger counts per payment type, on raw rows."""
-    rows = raw_rows(raws, ["payment_type", "passenger_count"])
+    rows = raw_rows(raws, ["payment_type", "passenger_count"], codes=("payment_type",))
     agg = rows.groupBy("payment_type").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("passenger_count").isNull()).alias("nulls")
     )
@@ -242,7 +245,7 @@ def nulls_by_payment_type(raws: list[DataFrame]) -> DataFrame:
 
 def negatives_by_payment_type(raws: list[DataFrame]) -> DataFrame:
     """Negative totals per payment type; types with none are absent."""
-    rows = raw_rows(raws, ["payment_type", "total_amount"])
+    rows = raw_rows(raws, ["payment_type", "total_amount"], codes=("payment_type",))
     return (
         rows.filter(F.col("total_amount") < 0)
         .groupBy("payment_type")

@@ -130,3 +130,17 @@ def test_thresholds_are_parameters(spark):
     raw = frame(spark, [trip(distance=60.0, total=20.0)])
     assert conform(raw).collect()[0].is_suspect is False
     assert conform(raw, max_distance=50.0).collect()[0].is_suspect is True
+
+
+def test_raw_profiles_keep_codes_as_bigint(spark):
+    from farelake.plans.profile import negatives_by_payment_type, nulls_by_payment_type
+
+    b = frame(spark, [trip(payment=4, total=-5.0)])
+    a = frame(spark, [trip(era="a", source_file="yellow_tripdata_2019-05.parquet", pickup=T(2019, 5, 2), total=-2.0,
+                           payment=3)], "a")
+    a = a.withColumn("payment_type", a["payment_type"].cast("double"))
+    nulls = nulls_by_payment_type([a, b])
+    assert dict(nulls.dtypes)["payment_type"] == "bigint"
+    assert sorted((r.payment_type, r.n) for r in nulls.collect()) == [(3, 1), (4, 1)]
+    neg = {r.payment_type: r.min_total for r in negatives_by_payment_type([a, b]).collect()}
+    assert neg == {3: -2.0, 4: -5.0}
