@@ -161,13 +161,12 @@ def file_month_table(raws: list[DataFrame], limit: int = contract.MAX_BROADCAST_
     more than ``limit`` files, so callers parse row by row rather than
     broadcast a table that large.
     """
-    names: set[str] = set()
-    for raw in raws:
-        sf = resolve_column(raw, contract.SOURCE_FILE_COLUMN)
-        distinct = raw.select(sf).distinct().limit(limit + 1).collect()
-        names |= {r[0] for r in distinct if r[0] is not None}
-        if len(names) > limit:
-            return None
+    listed = [raw.select(F.col(resolve_column(raw, contract.SOURCE_FILE_COLUMN)).alias("f")) for raw in raws]
+    # One job over all eras; at most limit + 1 names come back.
+    named = reduce(lambda a, b: a.unionByName(b), listed).filter(F.col("f").isNotNull())
+    names = {r.f for r in named.distinct().limit(limit + 1).collect()}
+    if len(names) > limit:
+        return None
     spark = raws[0].sparkSession
     files = spark.createDataFrame([(n,) for n in sorted(names)], "source_file string")
     y, m = source_month(F.col("source_file"))
