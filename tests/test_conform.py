@@ -144,3 +144,16 @@ def test_raw_profiles_keep_codes_as_bigint(spark):
     assert sorted((r.payment_type, r.n) for r in nulls.collect()) == [(3, 1), (4, 1)]
     neg = {r.payment_type: r.min_total for r in negatives_by_payment_type([a, b]).collect()}
     assert neg == {3: -2.0, 4: -5.0}
+
+
+def test_duplicate_audit_with_a_hot_row(spark):
+    from farelake.plans.profile import duplicate_trip_audit
+
+    hot = trip(distance=None, passengers=None)
+    rows = [hot] * 20 + [trip(pu=i) for i in range(40)]
+    other = [trip(source_file="yellow_tripdata_2024-02.parquet", pickup=T(2024, 2, 2))] * 2
+    got = {r.source_file: r for r in duplicate_trip_audit([frame(spark, rows + other)]).collect()}
+    jan = got["yellow_tripdata_2024-01.parquet"]
+    assert (jan.rows, jan.distinct_rows, jan.repeated_rows, jan.max_copies) == (60, 41, 19, 20)
+    feb = got["yellow_tripdata_2024-02.parquet"]
+    assert (feb.rows, feb.distinct_rows, feb.repeated_rows, feb.max_copies) == (2, 1, 1, 2)
