@@ -10,7 +10,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from farelake.functions import exact_mean, pct, round_exact, source_month
+from farelake.functions import exact_mean, exact_sum, pct, round_exact, source_month
 from farelake.operators.conform import conform
 from tests.rows import frame, trip
 
@@ -80,3 +80,17 @@ def test_source_month_accepts_only_landed_names(spark):
     y, m = source_month(F.col("n"))
     got = [(r.y, r.m) for r in df.select(y.alias("y"), m.alias("m")).collect()]
     assert got == [(2024, 1)] + [(None, None)] * 6
+
+
+def test_exact_sum_does_not_depend_on_partitioning(spark):
+    import random
+
+    rng = random.Random(7)
+    values = [(round(rng.uniform(-500, 5000), 2),) for _ in range(5000)]
+    df = spark.createDataFrame(values, "x double")
+    sums = set()
+    for parts in (1, 3, 7, 16):
+        r = df.repartition(parts).agg(round_exact(exact_sum("x"), 2).alias("s")).collect()[0]
+        sums.add(r.s)
+    exact = sum(Decimal(str(v[0])) for v in values)
+    assert sums == {float(exact)}
