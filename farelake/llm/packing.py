@@ -126,7 +126,8 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 4096, end_i
     @F.pandas_udf("sequence_id long, offset long")
     def place(length: pd.Series, number: pd.Series) -> pd.DataFrame:
         starts = rules.value[:, 0] << 48 | rules.value[:, 1]
-        rule = rules.value[np.searchsorted(starts, (length << 48 | number).to_numpy(), "right") - 1]
+        wanted = length.to_numpy() << 48 | number.to_numpy()
+        rule = rules.value[np.searchsorted(starts, wanted, "right") - 1]
         nth = number.to_numpy() - rule[:, 1]
         return pd.DataFrame(
             {"sequence_id": rule[:, 2] + nth // rule[:, 3], "offset": rule[:, 4] + nth % rule[:, 3] * rule[:, 0]}
