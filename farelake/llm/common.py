@@ -3,6 +3,7 @@
 import os
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -75,3 +76,18 @@ def numbered(df: DataFrame, group: str, order: list[str], parts: int = 256) -> D
         .withColumn("number", F.col("before") + F.col("within") - 1)
         .drop("part", "within", "before")
     )
+
+
+def hash_runs(codes: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash of each run of ``length`` neighbouring codes; codes and hashes are ``uint64``."""
+    runs = max(len(codes) - length + 1, 0)
+    total = np.full(runs, length, "uint64")
+    for i in range(length):
+        total = mixed(total ^ codes[i : i + runs])
+    return total
+
+
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Each 64-bit value with its bits well spread."""
+    values = values * np.uint64(0x9E3779B97F4A7C15)
+    return values ^ values >> np.uint64(29)

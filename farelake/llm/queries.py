@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 from farelake.llm.common import tokenizer_file
 from farelake.llm.exact_dedup import mark_copies
 from farelake.llm.forced_bpe import encode_documents
+from farelake.llm.language_id import train_identifier
+from farelake.llm.near_dedup import near_duplicates
 from farelake.llm.packing import pack_documents
 from farelake.llm.sharding import assign_shards
 from farelake.llm.spot_signatures import compare_edits
 from farelake.llm.token_counts import count_tokens
+from farelake.llm.toxicity import train_toxicity
+from farelake.llm.warc import archive_round_trip
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,3 +57,35 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of equal documents and the row of each that stays."""
     return mark_copies(documents(spark, data_dir))
+
+
+def held_out(parts: int, part: int):
+    """Whether a document is kept from training, by the checksum of its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of each document; a fifth of the labels is kept from training."""
+    docs = documents(spark, data_dir)
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").filter(~held_out(5, 0))
+    score = train_toxicity(docs, labels)
+    scored = docs.select("doc_id", held_out(5, 0).alias("held_out"), score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of each document; a quarter of them is kept from training."""
+    docs = documents(spark, data_dir)
+    identify = train_identifier(docs.filter(~held_out(4, 2)))
+    found = docs.select("doc_id", held_out(4, 2).alias("held_out"), identify(F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", "found.*")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents and the one of each that stays."""
+    return near_duplicates(documents(spark, data_dir))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every web page as read back from the archives it was written to."""
+    return archive_round_trip(spark.read.parquet(f"{data_dir}/pages.parquet"))
