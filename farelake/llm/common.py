@@ -40,6 +40,17 @@ def per_text(make: Callable[[], Callable[[bytes], tuple]], schema: str) -> Calla
     return lambda text: run(text.cast("binary"))
 
 
+_KEPT: dict[str, object] = {}
+
+
+def kept_in_worker(key: str, build: Callable[[], object]) -> object:
+    """``build()``, made once per Python worker and kept for its later tasks; one object at a time."""
+    if key not in _KEPT:
+        _KEPT.clear()
+        _KEPT[key] = build()
+    return _KEPT[key]
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file in ``folder``, by default the one ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -11,13 +11,14 @@ language's own texts is rejected.
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from uuid import uuid4
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.llm.common import hash_runs, per_text
+from farelake.llm.common import hash_runs, kept_in_worker, per_text
 
 ORDER = 4
 START, END = "\x02", "\x03"
@@ -172,6 +173,7 @@ class LanguageIdentifier:
 
     def __init__(self, spark, models: LanguageModels, limits: dict[str, float]):
         self.shipped = spark.sparkContext.broadcast((models, limits))
+        self.key = uuid4().hex
 
     def __call__(self, text):
         """Struct of ``lang_pred``, ``score`` (0 to 1), ``entropy`` and ``accepted`` for a text column.
@@ -179,11 +181,11 @@ class LanguageIdentifier:
         A text that is null or has no letter gets ``und`` with score 0 and is
         accepted: nothing speaks against it.
         """
-        shipped = self.shipped
+        shipped, key = self.shipped, self.key
 
         def make():
             models, limits = shipped.value
-            scorer = TextScorer(models)
+            scorer = kept_in_worker(key, lambda: TextScorer(models))
 
             def apply(text: bytes) -> tuple:
                 found = scorer.entropies(text.decode("utf-8", "replace")) if models.languages else None

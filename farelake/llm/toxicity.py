@@ -10,18 +10,22 @@ a score.
 """
 
 import re
+from collections import defaultdict
 from functools import partial
+from uuid import uuid4
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.llm.common import per_text
+from farelake.llm.common import kept_in_worker, per_text
 
 #: Labelled texts from which lexicon and model are learned, at most.
 TRAINING_ROWS = 40_000
 LEAST_TEXTS = 5
 LEAST_WEIGHT = 1.0
+#: Letters and weight from which a term also catches words one edit away.
+NEAR_LETTERS, NEAR_WEIGHT = 5, 2.5
 REMEMBERED_WORDS = 500_000
 WORD = re.compile(r"\w+")
 QUOTES = "\"“”«»„"
@@ -33,54 +37,56 @@ FEATURES = 6
 
 
 class Lexicon:
-    """Weighted terms in a trie."""
+    """Weighted terms, the strong ones also in a trie."""
 
     def __init__(self, weights: dict[str, float]):
         self.weights = weights
         self.root: dict = {}
-        #: Length with the first or last half of a term: one of both survives a single edit.
-        self.halves = set()
-        for term in weights:
+        #: First and last halves of the terms by length: a single edit leaves one of both whole.
+        self.firsts, self.lasts = defaultdict(set), defaultdict(set)
+        for term in (t for t, w in weights.items() if len(t) >= NEAR_LETTERS and w >= NEAR_WEIGHT):
             node = self.root
             for letter in term:
                 node = node.setdefault(letter, {})
             node[""] = term
-            if len(term) >= 5:
-                half = len(term) // 2
-                for length in range(len(term) - 1, len(term) + 2):
-                    self.halves |= {(length, term[:half]), (length, half - len(term), term[half:])}
-        self.starts = {len(h[1]) for h in self.halves if len(h) == 2}
-        self.ends = {h[1] for h in self.halves if len(h) == 3}
+            half = len(term) // 2
+            self.firsts[len(term)].add(term[:half])
+            self.lasts[len(term)].add(term[half:])
         self.seen: dict[str, tuple[float, bool] | None] = {}
 
     def find(self, word: str) -> tuple[float, bool] | None:
         """Weight of ``word``, and whether it is a term as it stands; None if it is near no term."""
         if word in self.weights:
             return self.weights[word], True
-        n = len(word)
-        if n < 4 or not (
-            any((n, word[:k]) in self.halves for k in self.starts)
-            or any((n, k, word[k:]) in self.halves for k in self.ends)
-        ):
-            return None
-        near = self.within_one_edit(word)
-        return (max(map(self.weights.__getitem__, near)), False) if near else None
+        for length in range(max(len(word) - 1, NEAR_LETTERS), len(word) + 2):
+            half = length // 2
+            if word[:half] in self.firsts.get(length, ()) or word[half - length :] in self.lasts.get(length, ()):
+                near = self.within_one_edit(word)
+                return (max(map(self.weights.__getitem__, near)), False) if near else None
+        return None
 
     def within_one_edit(self, word: str) -> list[str]:
-        """Terms of five letters or more at Levenshtein distance 1."""
-        found, open_ = [], [(self.root, tuple(range(len(word) + 1)))]
+        """Terms of the trie at Levenshtein distance 1.
+
+        The automaton's state is two sets of places in the word, as bits:
+        those reached without an edit and those reached with at most one.
+        """
+        places = defaultdict(int)
+        for i, letter in enumerate(word):
+            places[letter] |= 1 << i
+        found, end, open_ = [], 1 << len(word), [(self.root, 1, 3)]
         while open_:
-            node, state = open_.pop()  # the state: edits so far for each prefix of the word
+            node, exact, edited = open_.pop()
             for letter, below in node.items():
                 if not letter:
-                    if state[-1] <= 1 and len(below) >= 5:
+                    if edited & end:
                         found.append(below)
                     continue
-                following = [state[0] + 1]
-                for i, own in enumerate(word):
-                    following.append(min(following[i] + 1, state[i + 1] + 1, state[i] + (own != letter)))
-                if min(following) <= 1:
-                    open_.append((below, tuple(following)))
+                same = places.get(letter, 0)
+                straight = (exact & same) << 1
+                bent = (edited & same) << 1 | exact | exact << 1 | straight | straight << 1
+                if bent:
+                    open_.append((below, straight, bent))
         return found
 
     def features(self, text: str) -> list[float]:
@@ -156,11 +162,11 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray
     return beta
 
 
-def text_features(spark, lexicon: dict[str, float]):
-    shipped = spark.sparkContext.broadcast(lexicon)
+def text_features(shipped, key: str):
+    """Column function giving the features of a text for a broadcast lexicon."""
 
     def make():
-        terms = Lexicon(shipped.value)
+        terms = kept_in_worker(key, lambda: Lexicon(shipped.value))
         return lambda text: (terms.features(text.decode("utf-8", "replace")),)
 
     return per_text(make, "x array<double>")
@@ -177,15 +183,13 @@ def train_toxicity(docs: DataFrame, labels: DataFrame):
     chosen = labels.filter("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", F.col("toxic").cast("int"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(TRAINING_ROWS)
     labelled = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
-    lexicon = learn_lexicon(labelled)
-    seen = labelled.select("toxic", text_features(spark, lexicon)(F.col("text")).alias("f")).select("toxic", "f.x")
+    shipped, key = spark.sparkContext.broadcast(learn_lexicon(labelled)), uuid4().hex
+    seen = labelled.select("toxic", text_features(shipped, key)(F.col("text")).alias("f")).select("toxic", "f.x")
     rows = seen.collect()
     beta = fit_logistic(np.array([r["x"] for r in rows]).reshape(-1, FEATURES), np.array([r["toxic"] for r in rows]))
-    shipped = spark.sparkContext.broadcast((lexicon, beta))
 
     def make():
-        lexicon, beta = shipped.value
-        terms = Lexicon(lexicon)
+        terms = kept_in_worker(key, lambda: Lexicon(shipped.value))
 
         def apply(text: bytes) -> tuple:
             total = beta[0] + np.dot(beta[1:], terms.features(text.decode("utf-8", "replace")))
