@@ -24,13 +24,12 @@ ANCHORS = (
 
 
 def spots(text: Column, chain: int = CHAIN) -> Column:
-    """Distinct hashes of the spots of ``text``; one hash of all its words if it has no spot."""
+    """Distinct hashes of the spots of ``text``."""
     anchor = f" (?:{'|'.join(dict.fromkeys(ANCHORS))})(?= )"
     words = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}]+", " "), F.lit(" "))
     following = rf"(?:(?:{anchor}){{0,8}}+ \p{{L}}++){{{chain}}}"
     found = F.regexp_extract_all(words, F.lit(f"(?={anchor}( \\p{{L}}++{following}))"), F.lit(1))
-    hashed = F.array_distinct(F.transform(found, lambda spot: F.hash(F.regexp_replace(spot, anchor, ""))))
-    return F.when(F.size(hashed) > 0, hashed).otherwise(F.array(F.hash(words)))
+    return F.array_distinct(F.transform(found, lambda spot: F.hash(F.regexp_replace(spot, anchor, ""))))
 
 
 def fingerprint(found: Column) -> Column:
@@ -86,9 +85,15 @@ def compare_edits(docs: DataFrame) -> DataFrame:
     edited = with_next(docs).withColumn("n_chars", F.char_length("text")).withColumn(
         "edited", F.concat(start, F.substring("next", F.lit(1), half))
     )
+    sides = {"own": "text", "changed": "edited", "other": "next"}
     found = edited.select(
         "doc_id", F.col("n_chars").cast("long"), F.sha2("edited", 256).alias("edited_sha256"),
-        spots(F.col("text")).alias("own"), spots(F.col("edited")).alias("changed"), spots(F.col("next")).alias("other"),
+        *(spots(F.col(text)).alias(side) for side, text in sides.items()),
+        *(F.hash(text).alias(text) for text in sides.values()),
+    )
+    # A text without spots is known by one hash of the whole.
+    found = found.withColumns(
+        {side: F.when(F.size(side) > 0, F.col(side)).otherwise(F.array(text)) for side, text in sides.items()}
     )
     own, changed, other = map(F.col, ("own", "changed", "other"))
     return found.select(
