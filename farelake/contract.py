@@ -108,7 +108,7 @@ LAST_MONTH = (2025, 12)
 
 # Version of the lake's rules and layout; a shared lake built under another
 # version is not reused.
-LAKE_VERSION = "2"
+LAKE_VERSION = "3"
 
 # Rows per Parquet row group in the lake.
 ROW_GROUP_ROWS = 2_000_000

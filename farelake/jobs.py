@@ -66,8 +66,7 @@ def _fingerprint(spark: SparkSession, data_dir: str) -> str:
     base = storage.qualify(spark, data_dir.rstrip("/"))
     parts = [base, f"lake-version:{contract.LAKE_VERSION}"]
     for name in _INPUTS:
-        st = storage.file_status(spark, f"{base}/{name}.parquet")
-        parts.append(f"{name}:{st}")
+        parts.append(f"{name}:{storage.tree_status(spark, f'{base}/{name}.parquet')}")
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 
@@ -86,9 +85,11 @@ def build_lake(spark: SparkSession, data_dir: str, root: str, rebuild: bool = Fa
 def lake_root(spark: SparkSession, data_dir: str) -> str:
     """The shared lake built from ``data_dir``, loading it on first use.
 
-    A builder loads into a folder of its own and only then publishes it by
-    writing a small pointer file, so a reader never sees a half-built lake
-    and two processes building at once do not write into the same folder.
+    It holds every month that a landed row's file name gives. A builder loads
+    into a folder of its own and only then publishes it by writing a small
+    pointer file, so a reader never sees a half-built lake and two processes
+    building at once do not write into the same folder. A lake with a failed
+    month is not published: the error names the months and their reasons.
     """
     fp = _fingerprint(spark, data_dir)
     if fp in _LAKES:
@@ -97,7 +98,8 @@ def lake_root(spark: SparkSession, data_dir: str) -> str:
     root = storage.read_text(spark, pointer)
     if not root or not storage.exists(spark, root):
         root = storage.new_dir(spark, f"lake-{fp}")
-        build_lake(spark, data_dir, root)
+        raws = _raws(spark, data_dir)
+        load.load_all_months(spark, raws, root, zones=_zone_source(spark, data_dir))
         storage.write_text(spark, pointer, root)
     _LAKES[fp] = root
     return root
@@ -176,9 +178,10 @@ def valid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def out_of_month_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows the load drops, written aside by landed file and read back."""
     path = storage.new_dir(spark, "dropped")
-    profile.write_dropped_rows(profile.out_of_month_rows(_raws(spark, data_dir)), path)
+    dropped = profile.out_of_month_rows(_raws(spark, data_dir))
+    profile.write_dropped_rows(dropped, path)
     cols = ["source_file", "reason", "tpep_pickup_datetime", "tpep_dropoff_datetime", "trip_distance", "total_amount"]
-    return spark.read.parquet(path).select(*cols)
+    return spark.read.schema(dropped.schema).parquet(path).select(*cols)
 
 
 # ---------------------------------------------------------------- streaming

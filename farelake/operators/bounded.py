@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections import Counter
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from farelake import contract
 
@@ -13,23 +14,15 @@ from farelake import contract
 def bounded_result(df: DataFrame, cap: int = contract.RESULT_CAP) -> DataFrame:
     """At most ``cap`` rows of ``df`` plus a ``truncated`` flag on every row.
 
-    Reads at most ``cap + 1`` rows (each scan task stops at the limit) and
-    never counts the whole input. Exactly ``cap`` rows is not truncated. The
-    window below sees at most ``cap + 1`` rows, in one task by design.
+    Reads partitions a few at a time and stops at ``cap + 1`` rows, which
+    bounds both what is scanned and what Spark's driver holds. Exactly
+    ``cap`` rows is not truncated.
     """
     if "truncated" in df.columns:
         raise ValueError("result already has a column named truncated")
-    limited = df.limit(cap + 1)
-    whole = Window.partitionBy()
-    ordered = Window.orderBy(F.col("_seq"))
-    return (
-        limited.withColumn("_seq", F.monotonically_increasing_id())
-        .withColumn("_n", F.count(F.lit(1)).over(whole))
-        .withColumn("_rank", F.row_number().over(ordered))
-        .filter(F.col("_rank") <= cap)
-        .withColumn("truncated", F.col("_n") > cap)
-        .drop("_seq", "_n", "_rank")
-    )
+    rows = df.take(cap + 1)
+    schema = StructType([*df.schema.fields, StructField("truncated", BooleanType())])
+    return df.sparkSession.createDataFrame([(*r, len(rows) > cap) for r in rows[:cap]], schema)
 
 
 def json_records(df: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ rewrites nothing.
 
 from __future__ import annotations
 
+import json
 import math
 import re
 import time
@@ -48,6 +49,7 @@ from farelake.sources.lake import (
     zones_path,
 )
 from farelake.sources.listing import (
+    FINISHED_FOLDER,
     expected_months,
     finished_lake_files,
     landed_files,
@@ -138,12 +140,15 @@ def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_csv_table(spark, path, contract.ZONES_SCHEMA)
 
 
-def stored_months(spark: SparkSession, root: str) -> set[tuple[int, int]]:
-    """Months that have a folder with at least one stored file."""
-    if not storage.exists(spark, trips_path(root)):
-        return set()
-    rows = lake_files(spark, root).select("year", "month").distinct().collect()
-    return {(r.year, r.month) for r in rows}
+def finished_path(root: str, year: int, month: int) -> str:
+    return f"{root.rstrip('/')}/{FINISHED_FOLDER}/{year:04d}-{month:02d}.json"
+
+
+def finished_months(spark: SparkSession, root: str) -> set[tuple[int, int]]:
+    """Months whose last write into the lake has finished; an empty record is an unfinished write."""
+    records = storage.tree_status(spark, f"{root.rstrip('/')}/{FINISHED_FOLDER}")
+    found = (re.fullmatch(r"/(\d{4})-(\d{2})\.json", name) for name, length, _ in records if length)
+    return {(int(m[1]), int(m[2])) for m in found if m}
 
 
 def _file_counts(raw: DataFrame, files: list[str]) -> DataFrame:
@@ -222,8 +227,7 @@ def write_empty_month(spark: SparkSession, root: str, year: int, month: int) ->
 
 
 def _message(exc: BaseException) -> str:
-    text = str(exc).strip().splitlines()
-    return (text[0] if text else type(exc).__name__)[:500]
+    return str(exc).strip() or type(exc).__name__
 
 
 def load_months(
@@ -258,7 +262,7 @@ def load_months(
     if only is not None:
         wanted = set(only)
         manifest = [r for r in manifest if (r.year, r.month) in wanted]
-    in_lake = stored_months(spark, root)
+    in_lake = finished_months(spark, root)
 
     status: dict[tuple[int, int], str] = {}
     errors: dict[tuple[int, int], str] = {}
@@ -269,7 +273,10 @@ def load_months(
         if not r.present:
             status[key] = "missing_source"
         elif key in in_lake and not rebuild:
-            status[key] = "skipped"
+            # A month whose landed file can't be read has no counts to report.
+            status[key] = "failed" if key in preset else "skipped"
+            if key in preset:
+                errors[key] = preset[key]
         else:
             pending.append(key)
             if key in preset:
@@ -297,7 +304,7 @@ def load_months(
             else:
                 conformed.append(conform(raw.filter(F.col(sf).isin(list(pending_files)))))
     # One job counts every era; the scans run side by side.
-    for row in reduce(lambda a, b: a.unionByName(b), per_era).collect():
+    for row in reduce(lambda a, b: a.unionByName(b), per_era).collect() if per_era else []:
         key = _month_of(row.source_file)
         if key is None:
             continue
@@ -311,6 +318,8 @@ def load_months(
     loadable = [k for k in pending if k not in errors]
     month_rows = {k: counts.get(k, (0, 0))[1] for k in loadable}
     nonempty = [k for k in loadable if month_rows[k] > 0]
+    for k in loadable:
+        storage.write_text(spark, finished_path(root, *k), "")
     if nonempty and conformed:
         trips = reduce(lambda a, b: a.unionByName(b), conformed)
         try:
@@ -330,6 +339,9 @@ def load_months(
                 errors[k] = _message(exc)
     for k in pending:
         status[k] = "failed" if k in errors else "ok"
+        if k not in errors:
+            record = {"rows_read": counts.get(k, (0, 0))[0], "rows_written": month_rows[k]}
+            storage.write_text(spark, finished_path(root, *k), json.dumps(record))
 
     seconds = round(time.time() - began, 3)
     reported = [k for k, s in status.items() if s in ("ok", "skipped")]
@@ -352,7 +364,34 @@ def load_months(
             rows.append((r.year, r.month, s, None, None, None, None,
                          seconds if s == "failed" else 0.0, errors.get(key)))
     report = spark.createDataFrame(rows, contract.REPORT_SCHEMA)
-    report.coalesce(1).write.mode("overwrite").option("header", True).csv(report_path(root))
+    # Months outside this run keep the row of their last load.
+    kept = []
+    if storage.exists(spark, report_path(root)):
+        kept = [tuple(r) for r in read_report(spark, root).collect() if (r.year, r.month) not in status]
+    stored = spark.createDataFrame(sorted(kept + rows, key=lambda r: r[:2]), contract.REPORT_SCHEMA)
+    stored.coalesce(1).write.mode("overwrite").options(header=True, escape='"').csv(report_path(root))
+    return report
+
+
+def load_all_months(spark: SparkSession, raws: list[DataFrame], root: str, zones: DataFrame | None = None) -> DataFrame:
+    """Load every month that the landed rows' file names give; raise if one of them fails.
+
+    The months come from the rows themselves, so a file counts whenever it is
+    from and whether or not a listing names it.
+    """
+    names = [raw.select(F.col(resolve_column(raw, contract.SOURCE_FILE_COLUMN)).alias("file")) for raw in raws]
+    files = reduce(lambda a, b: a.union(b), names).distinct().collect()
+    months = sorted(k for r in files if (k := _month_of(r.file)))
+    listing = spark.createDataFrame(
+        [(contract.LANDED_PREFIX + file_name_of(*k), 1, None) for k in months],
+        "path string, length bigint, modification_time timestamp_ntz",
+    )
+    first, last = (months[0], months[-1]) if months else (contract.FIRST_MONTH, contract.FIRST_MONTH)
+    report = load_months(spark, raws, listing, root, zones=zones, first=first, last=last)
+    failed = report.filter("status = 'failed'").collect()
+    if failed:
+        reasons = "\n".join(f"{r.year}-{r.month:02d}: {r.error}" for r in failed)
+        raise RuntimeError(f"{len(failed)} months could not be loaded:\n{reasons}")
     return report
 
 
@@ -399,7 +438,7 @@ def load_storage_root(
 
 def read_report(spark: SparkSession, root: str) -> DataFrame:
     """The last load's report as written to the lake."""
-    return spark.read.option("header", True).schema(contract.REPORT_SCHEMA).csv(report_path(root))
+    return spark.read.options(header=True, multiLine=True, escape='"').schema(contract.REPORT_SCHEMA).csv(report_path(root))
 
 
 def rebuild_month(

@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from farelake import contract, storage
 
 LANDED_PATH_REGEX = r"^raw/yellow_tripdata_(\d{4})-(\d{2})\.parquet$"
-LAKE_FILE_REGEX = r"^lake/trips/year=(\d+)/month=(\d+)/trips\.parquet$"
+LAKE_FILE_REGEX = r"^lake/trips/year=(\d+)/month=(\d+)/[^/]+\.parquet$"
+# Where the loader records that a month's write has finished, under the lake's root.
+FINISHED_FOLDER = "finished"
+FINISHED_REGEX = r"^lake/finished/(\d{4})-(\d{2})\.json$"
 
 
 def list_storage(spark: SparkSession, root: str, empty_glob: str = "raw/yellow_tripdata_*") -> DataFrame:
@@ -62,15 +65,21 @@ def landed_files(listing: DataFrame) -> DataFrame:
 
 
 def finished_lake_files(listing: DataFrame) -> DataFrame:
-    """Finished lake month files ``year, month, length`` from a listing.
+    """Files of finished lake months, ``year, month, length``, from a listing.
 
-    Leftover temporary files (``trips.tmp``) do not make a month loaded.
+    A month is finished when the loader recorded it, or when its one file
+    has the final name ``trips.parquet``, which a file only takes once it is
+    whole. Temporary files and the files of unfinished writes do not count.
     """
-    y = F.regexp_extract("path", LAKE_FILE_REGEX, 1)
-    m = F.regexp_extract("path", LAKE_FILE_REGEX, 2)
-    return listing.filter(F.col("path").rlike(LAKE_FILE_REGEX)).select(
-        y.cast("int").alias("year"), m.cast("int").alias("month"), "length"
-    )
+
+    def months(pattern: str) -> DataFrame:
+        y, m = F.regexp_extract("path", pattern, 1), F.regexp_extract("path", pattern, 2)
+        found = listing.filter(F.col("path").rlike(pattern) & (F.col("length") > 0))
+        return found.select(y.cast("int").alias("year"), m.cast("int").alias("month"), "path", "length")
+
+    files = months(LAKE_FILE_REGEX)
+    finished = months(FINISHED_REGEX).unionByName(files.filter(F.col("path").endswith("/trips.parquet")))
+    return files.join(finished.select("year", "month").distinct(), ["year", "month"], "left_semi").drop("path")
 
 
 def expected_months(spark: SparkSession, first: tuple[int, int], last: tuple[int, int]) -> DataFrame:

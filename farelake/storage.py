@@ -32,6 +32,18 @@ def file_status(spark: SparkSession, path: str) -> tuple[int, int] | None:
     return int(st.getLen()), int(st.getModificationTime())
 
 
+def tree_status(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """(relative path, length, modification time in ms) of every file at or below ``path``, in order."""
+    fs, p = _path(spark, path)
+    if not fs.exists(p):
+        return []
+    base, out, files = str(fs.makeQualified(p).toString()), [], fs.listFiles(p, True)
+    while files.hasNext():
+        st = files.next()
+        out.append((str(st.getPath().toString())[len(base):], int(st.getLen()), int(st.getModificationTime())))
+    return sorted(out)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file, replacing an older one."""
     fs, p = _path(spark, path)
@@ -96,8 +108,8 @@ def workspace(spark: SparkSession) -> str:
     """The shared folder for lakes, checkpoints and scratch tables.
 
     It is the session's ``spark.checkpoint.dir`` (or the context's checkpoint
-    folder), which a cluster points at shared storage. There is no fallback
-    to a machine-local folder.
+    folder), which a cluster points at shared storage, and otherwise the
+    warehouse folder, where the session keeps its tables.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
@@ -105,7 +117,7 @@ def workspace(spark: SparkSession) -> str:
     ctx = spark.sparkContext.getCheckpointDir()
     if ctx:
         return ctx.rstrip("/")
-    raise RuntimeError("set spark.checkpoint.dir to a shared folder for farelake's working data")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
 def new_dir(spark: SparkSession, prefix: str) -> str:

@@ -3,10 +3,9 @@
 The running counts live in Spark's state store (no watermark: a row is
 never discarded for arriving late; rows outside their file's month are
 dropped by the conform rules instead). Each micro-batch emits the keys it
-changed with their new totals; they are written under the batch's id with
-dynamic partition overwrite, so a replayed batch rewrites its own rows and
-never adds to them. The current table keeps, per key, the row of the latest
-batch.
+changed with their new totals. The table is partitioned by day, and a batch
+replaces the days it touches, with its totals over the stored ones. So the
+table holds one row per key, and a replayed batch changes nothing.
 """
 
 from __future__ import annotations
@@ -20,24 +19,42 @@ from farelake.operators.quality import valid_trips
 from farelake.streaming.ingest import StreamSource, conformed_stream
 
 
+# Built from date and hour, so it stays wall-clock time; date_trunc gives a zoned timestamp.
+HOUR_START = (
+    "cast(to_date(tpep_pickup_datetime) AS timestamp_ntz) + make_dt_interval(0, hour(tpep_pickup_datetime))"
+)
+TABLE_SCHEMA = "hour_start timestamp_ntz, pu_location_id int, trips bigint, day date"
+
+
 def hourly_counts(trips: DataFrame) -> DataFrame:
     """Valid trips per (hour_start, pu_location_id) of a batch or a stream."""
     return (
         valid_trips(trips)
-        .groupBy(F.date_trunc("hour", "tpep_pickup_datetime").alias("hour_start"), "pu_location_id")
+        .groupBy(F.expr(HOUR_START).alias("hour_start"), "pu_location_id")
         .agg(F.count(F.lit(1)).alias("trips"))
     )
 
 
 def _writer(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        changed = batch.withColumn("day", F.to_date("hour_start")).persist()
+        rows = changed
+        if storage.exists(spark, path):
+            stored = spark.read.schema(TABLE_SCHEMA).parquet(path)
+            same = stored["hour_start"].eqNullSafe(changed["hour_start"]) & stored["pu_location_id"].eqNullSafe(
+                changed["pu_location_id"]
+            )
+            kept = stored.join(changed.select("day").distinct(), "day", "left_semi").join(changed, same, "left_anti")
+            rows = changed.unionByName(kept)
         (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            rows.repartition("day")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
+            .partitionBy("day")
             .parquet(path)
         )
+        changed.unpersist()
 
     return write
 
@@ -74,16 +91,10 @@ def start_hourly_demand(
 
 
 def read_hourly_demand(spark: SparkSession, table: str) -> DataFrame:
-    """The current hourly table: per key, the total of the latest batch that changed it.
-
-    Before any batch has been written the table is empty.
-    """
+    """The current hourly table; empty before any batch has been written."""
     if not storage.exists(spark, table):
         return spark.createDataFrame([], "hour_start timestamp_ntz, pu_location_id int, trips bigint")
-    rows = spark.read.parquet(table)
-    return rows.groupBy("hour_start", "pu_location_id").agg(
-        F.max_by("trips", "batch_id").cast("bigint").alias("trips")
-    )
+    return spark.read.schema(TABLE_SCHEMA).parquet(table).drop("day")
 
 
 def run_hourly_demand(

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from farelake import contract
+from farelake import contract, storage
 from farelake.operators.conform import conform_all
 from farelake.plans import analytics, load
 from farelake.sources.lake import lake_files, read_zones, scan_lake
+from farelake.sources.listing import list_storage
 from tests.rows import T, frame, listing, trip
 
 JAN = "yellow_tripdata_2024-01.parquet"
@@ -206,3 +208,47 @@ def test_csv_types_are_inferred_without_a_schema(spark, scratch):
     inferred = read_csv_table(spark, path)
     assert dict(inferred.dtypes) == {"LocationID": "int", "Borough": "string", "Zone": "string", "service_zone": "string"}
     assert sorted(r.LocationID for r in inferred.collect()) == [1, 264]
+
+
+def test_restart_plan_skips_what_the_loader_finished(spark, scratch):
+    root = os.path.join(scratch, "lake")
+    load.load_months(spark, _raws(spark), listing(spark, [(2024, 1), (2024, 2)]), root, first=(2024, 1), last=(2024, 2))
+
+    def actions():
+        found = list_storage(spark, scratch, empty_glob="").unionByName(listing(spark, [(2024, 1), (2024, 2)]))
+        return [r.action for r in load.restart_plan(spark, found, first=(2024, 1), last=(2024, 2)).collect()]
+
+    assert actions() == ["skip", "skip"]
+    # An empty record is what a load leaves that stops while it writes the month.
+    storage.write_text(spark, load.finished_path(root, 2024, 2), "")
+    assert actions() == ["skip", "load"]
+    again = load.load_months(
+        spark, _raws(spark), listing(spark, [(2024, 1), (2024, 2)]), root, first=(2024, 1), last=(2024, 2)
+    )
+    assert [r.status for r in again.collect()] == ["skipped", "ok"]
+
+
+def test_rebuild_keeps_the_other_months_in_the_report(spark, scratch):
+    ls = listing(spark, [(2024, 1), (2024, 2)])
+    load.load_months(spark, _raws(spark), ls, scratch, first=(2024, 1), last=(2024, 2))
+    load.rebuild_month(spark, _raws(spark), ls, scratch, 2024, 1)
+    assert [(r.month, r.status) for r in load.read_report(spark, scratch).collect()] == [(1, "ok"), (2, "ok")]
+
+
+def test_loaded_month_with_unreadable_source_has_no_counts(spark, scratch):
+    ls = listing(spark, [(2024, 1)])
+    load.load_months(spark, _raws(spark), ls, scratch, first=(2024, 1), last=(2024, 1))
+    row = load.load_months(
+        spark, [], ls, scratch, first=(2024, 1), last=(2024, 1), known_failures={(2024, 1): "unreadable\nfooter"}
+    ).first()
+    assert (row.status, row.rows_read, row.rows_dropped, row.error) == ("failed", None, None, "unreadable\nfooter")
+    assert load.read_report(spark, scratch).first().error == "unreadable\nfooter"
+
+
+def test_all_months_of_the_rows_are_loaded_or_the_load_raises(spark, scratch):
+    later = trip(source_file="yellow_tripdata_2031-02.parquet", pickup=T(2031, 2, 3))
+    load.load_all_months(spark, [frame(spark, [later])], os.path.join(scratch, "good"))
+    assert scan_lake(spark, os.path.join(scratch, "good")).count() == 1
+    bad = trip(source_file=JAN, pickup=T(2024, 1, 3), passengers=2**40)
+    with pytest.raises(RuntimeError, match="2024-01"):
+        load.load_all_months(spark, [frame(spark, [later, bad])], os.path.join(scratch, "bad"))

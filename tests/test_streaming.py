@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from farelake.operators.conform import conform
 from farelake.streaming import hourly, ingest
@@ -97,3 +99,17 @@ def test_hourly_demand_with_rocksdb_state(spark, scratch):
     want = hourly.hourly_counts(_expected(spark))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == hourly.ROCKSDB_PROVIDER
+
+
+def test_hourly_table_has_wall_clock_hours_and_survives_a_replayed_batch(spark, scratch):
+    path = os.path.join(scratch, "hours")
+    rows = [(dt.datetime(2024, 3, 10, 2), 161, 5), (dt.datetime(2024, 3, 10, 3), None, 1)]
+    first = spark.createDataFrame(rows, "hour_start timestamp_ntz, pu_location_id int, trips bigint")
+    write = hourly._writer(path)
+    write(first, 0)
+    changed = first.filter("pu_location_id IS NULL").withColumn("trips", F.lit(4).cast("bigint"))
+    for _ in range(2):
+        write(changed, 1)
+    table = hourly.read_hourly_demand(spark, path)
+    assert dict(table.dtypes)["hour_start"] == "timestamp_ntz"
+    assert sorted(tuple(r) for r in table.collect()) == [(rows[0][0], 161, 5), (rows[1][0], None, 4)]
