@@ -40,10 +40,10 @@ def per_text(make: Callable[[], Callable[[bytes], tuple]], schema: str) -> Calla
     return lambda text: run(text.cast("binary"))
 
 
-_KEPT: dict[str, object] = {}
+_KEPT: dict[object, object] = {}
 
 
-def kept_in_worker(key: str, build: Callable[[], object]) -> object:
+def kept_in_worker(key: object, build: Callable[[], object]) -> object:
     """``build()``, made once per Python worker and kept for its later tasks; one object at a time."""
     if key not in _KEPT:
         _KEPT.clear()

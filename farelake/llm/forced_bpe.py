@@ -12,7 +12,6 @@ suffix whose normaliser applies NFC, merges white space and lower-cases.
 
 import json
 from array import array
-from functools import lru_cache
 from hashlib import sha256
 from operator import add
 from unicodedata import normalize
@@ -22,9 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
-from farelake.llm.common import per_text, shipped_file
+from farelake.llm.common import kept_in_worker, per_text, shipped_file
 
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 600_000
 #: Below this character Python's and the tokenizer's case tables agree.
 PLAIN_BELOW = "ɐ"
 
@@ -111,10 +110,9 @@ def pack(ids: list[int]) -> bytes:
     return array("I", ids).tobytes()
 
 
-@lru_cache(maxsize=2)
 def encoder(spec: bytes) -> ForcedBoundaryBPE:
-    """One encoder per worker process and vocabulary, with what it remembers."""
-    return ForcedBoundaryBPE(spec)
+    """The worker's encoder for a vocabulary, with what it remembers."""
+    return kept_in_worker(("bpe", spec), lambda: ForcedBoundaryBPE(spec))
 
 
 def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:

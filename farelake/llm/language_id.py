@@ -171,9 +171,10 @@ class TextScorer:
 class LanguageIdentifier:
     """Models of all languages with, per language, the cross-entropy beyond which texts are rejected."""
 
-    def __init__(self, spark, models: LanguageModels, limits: dict[str, float]):
+    def __init__(self, spark, models: LanguageModels, limits: dict[str, float], key: str):
+        """``key`` names the models, whose scores for words a worker keeps between tasks."""
         self.shipped = spark.sparkContext.broadcast((models, limits))
-        self.key = uuid4().hex
+        self.key = key
 
     def __call__(self, text):
         """Struct of ``lang_pred``, ``score`` (0 to 1), ``entropy`` and ``accepted`` for a text column.
@@ -210,12 +211,14 @@ def train_identifier(docs: DataFrame) -> LanguageIdentifier:
     counts: dict[str, dict[str, int]] = defaultdict(dict)
     for lang, letters, n in kept.select("lang", "letters", "n").toPandas().itertuples(index=False):
         counts[lang][letters] = n
-    models = LanguageModels(counts)
+    models, key = LanguageModels(counts), uuid4().hex
     scored = docs.filter("lang IS NOT NULL").select(
-        "lang", LanguageIdentifier(spark, models, {})(F.col("text")).alias("found")
+        "lang", LanguageIdentifier(spark, models, {}, key)(F.col("text")).alias("found")
     )
-    own = scored.filter("found.lang_pred = lang").groupBy("lang").agg(F.avg("found.entropy").alias("mean"))
+    # Inside the mean, not as a filter, which would score every text twice.
+    right = F.when(F.col("found.lang_pred") == F.col("lang"), F.col("found.entropy"))
+    means = scored.groupBy("lang").agg(F.avg(right).alias("mean")).filter("mean IS NOT NULL")
     letters = {lang: len({s[-1] for s in own}) for lang, own in counts.items()}
     # Halfway between a language's own texts and letters drawn at random.
-    limits = {r["lang"]: (r["mean"] + float(np.log(letters[r["lang"]]))) / 2 for r in own.collect()}
-    return LanguageIdentifier(spark, models, limits)
+    limits = {r["lang"]: (r["mean"] + float(np.log(letters[r["lang"]]))) / 2 for r in means.collect()}
+    return LanguageIdentifier(spark, models, limits, key)

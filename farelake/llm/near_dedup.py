@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.llm.common import hash_runs, materialise, mixed, per_text
+from farelake.llm.common import hash_runs, kept_in_worker, materialise, mixed, per_text
 from farelake.llm.components import connected_components
 
 SHINGLE_WORDS = 5
@@ -39,16 +39,14 @@ class WordHashes(dict):
         return found
 
 
-WORD_HASHES = WordHashes()
-
-
 def shingles(text: bytes) -> np.ndarray:
     """Sorted hashes of the distinct shingles: A-Z lower-cased, words cut at ASCII white space.
 
     A text with fewer words than a shingle is one shingle; one without words has none.
     """
     words = text.lower().split()
-    codes = np.fromiter(map(WORD_HASHES.__getitem__, words), "uint64", len(words))
+    hashes = kept_in_worker("word hashes", WordHashes)
+    codes = np.fromiter(map(hashes.__getitem__, words), "uint64", len(words))
     return np.unique(hash_runs(codes, min(SHINGLE_WORDS, len(words)))) if words else codes
 
 

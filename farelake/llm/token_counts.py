@@ -10,13 +10,11 @@ Counts equal those of ``sentencepiece`` over the whole text, for BPE models
 that leave the text as it is but for a leading space.
 """
 
-from functools import lru_cache
-
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.llm.common import per_text, shipped_file
+from farelake.llm.common import kept_in_worker, per_text, shipped_file
 
 CHUNK_CHARS = 16_384
 OVERLAP_CHARS = 256
@@ -89,10 +87,9 @@ class TokenCounter(dict):
         return [start + begin for begin, _ in coded["offsets"]]
 
 
-@lru_cache(maxsize=2)
 def counter(model: bytes) -> TokenCounter:
-    """One counter per worker process and model, with what it remembers."""
-    return TokenCounter(model)
+    """The worker's counter for a model, with what it remembers."""
+    return kept_in_worker(("tokens", model), lambda: TokenCounter(model))
 
 
 def count_tokens(docs: DataFrame, model: str, limit: int) -> DataFrame:
