@@ -11,7 +11,8 @@ documents are sought only among sets of comparable size.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.llm.common import level
+from farelake.llm.common import level, materialise
+from farelake.llm.components import connected_components
 
 CHAIN = 3
 #: The commonest words of English, French, German and Spanish.
@@ -43,6 +44,73 @@ def likeness(a: Column, b: Column) -> Column:
     return shared / (F.size(a) + F.size(b) - shared)
 
 
+def length_cuts(percent: int) -> list[int]:
+    """The largest set size of each length partition.
+
+    Sets that are ``percent`` alike are in the same partition or in neighbouring ones.
+    """
+    cuts = [1]
+    while cuts[-1] < 10**8:
+        cuts.append(max(cuts[-1] + 1, cuts[-1] * 100 // percent))
+    return cuts
+
+
+def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
+    """Every pair ``a``, ``b`` of ``sets`` (``node``, ``spots``) that is at least ``percent`` alike, once.
+
+    Two such sets share one of their rarest spots: so many that the others
+    alone can't reach the similarity. Only these spots are looked up, and only
+    within the set's own length partition and the one below.
+    """
+    posted = sets.select("node", F.size("spots").alias("n"), F.explode("spots").alias("spot"))
+    holders = posted.groupBy("spot").agg(F.count("*").alias("holders"))
+    rarest = Window.partitionBy("node").orderBy("holders", "spot")
+    ranked = posted.join(holders, "spot").withColumn("place", F.row_number().over(rarest))
+    searched = ranked.filter(f"place <= n - (n * {percent} + 99) div 100 + 1 AND holders > 1")
+    searched = materialise(searched.select("spot", "node", "n", level("n", length_cuts(percent)).alias("part")), "spots")
+
+    smaller = searched.select("spot", "part", F.col("node").alias("a"), F.col("n").alias("size_a"))
+    larger = searched.select(
+        "spot", F.explode(F.array("part", F.col("part") - 1)).alias("part"), F.col("node").alias("b"), F.col("n").alias("size_b")
+    )
+    comparable = f"(size_a < size_b OR size_a = size_b AND a < b) AND 100 * size_a >= {percent} * size_b"
+    pairs = smaller.join(larger, ["spot", "part"]).filter(comparable).select("a", "b").distinct()
+    first = sets.select(F.col("node").alias("a"), F.col("spots").alias("spots_a"))
+    second = sets.select(F.col("node").alias("b"), F.col("spots").alias("spots_b"))
+    shared = F.size(F.array_intersect("spots_a", "spots_b"))
+    alike = 100 * shared >= percent * (F.size("spots_a") + F.size("spots_b") - shared)
+    return pairs.join(first, "a").join(second, "b").filter(alike).select("a", "b")
+
+
+def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """Groups of documents whose sets of spots are at least ``percent`` alike.
+
+    Returns ``doc_id``, ``group_id`` (the smallest id reachable over links) and
+    ``n_links`` (other fingerprints that are alike) for every row. Documents
+    with the same fingerprint are compared once. A text without spots is like
+    equal texts only, and a null text is empty. A row with a null id takes part
+    as a copy only; without a copy its group is null.
+    """
+    text = F.coalesce("text", F.lit(""))
+    found = docs.select("doc_id", spots(text).alias("spots"), F.hash(text).alias("whole"))
+    own = F.array_sort(F.when(F.size("spots") > 0, F.col("spots")).otherwise(F.array("whole")))
+    rows = found.select("doc_id", own.alias("spots")).withColumn("key", F.md5(fingerprint(F.col("spots"))))
+    rows = materialise(rows, "fingerprints")
+    sets = rows.filter("doc_id IS NOT NULL").groupBy("key", "spots").agg(F.min("doc_id").alias("doc_id"))
+    # Ids can repeat with another text, so the key is part of the node.
+    sets = materialise(sets.select("key", F.struct("doc_id", "key").alias("node"), "spots"), "sets")
+
+    links = materialise(similar_sets(sets, percent), "similar")
+    ends = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
+    grouped = sets.select("key", "node").join(ends, "node", "left").join(connected_components(links), "node", "left")
+    grouped = grouped.select(
+        "key", F.coalesce("component", "node")["doc_id"].alias("group_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
+    )
+    return rows.select("doc_id", "key").join(grouped, "key", "left").select(
+        "doc_id", "group_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")
+    )
+
+
 def with_next(docs: DataFrame, block_rows: int = 2_000) -> DataFrame:
     """Every row with the text of the next document by descending ``doc_id``; the first follows the last.
 

@@ -196,3 +196,35 @@ def test_empty_tables(spark, docs):
         warc.archive_round_trip(spark.createDataFrame([], "page_id long, url string, html string")),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_similar_documents_equal_a_comparison_of_all_pairs(spark):
+    rng = random.Random(11)
+    nouns = [a + b + c for a in "bdfgk" for b in "aeiou" for c in "lmnrt"]
+    texts = [[f"the {rng.choice(nouns)} {rng.choice(nouns)} {rng.choice(nouns)}" for _ in range(n)] for n in (9, 20, 40, 60)]
+    rows = []
+    for k in range(80):
+        base = list(rng.choice(texts))
+        for _ in range(rng.randint(0, 6)):
+            base[rng.randrange(len(base))] = f"the {rng.choice(nouns)} {rng.choice(nouns)} {rng.choice(nouns)}"
+        rows.append((k + 1, " ".join(base)))
+    rows += [(90, rows[0][1]), (91, None), (92, ""), (93, "no spots here"), (94, "no spots here"), (94, rows[5][1]), (None, "alone")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = table.select("doc_id", spot_signatures.spots(F.coalesce("text", F.lit(""))).alias("s"), "text").collect()
+    sets = [(r.doc_id, frozenset(r.s) or frozenset([r.text or ""])) for r in found]
+
+    distinct = {s for i, s in sets if i is not None}
+    near = {s: {o for o in distinct if o != s and 100 * len(s & o) >= 80 * len(s | o)} for s in distinct}
+    want = []
+    for i, own in sets:
+        reached, open_ = {own}, [own]
+        while open_:
+            fresh = near.get(open_.pop(), set()) - reached
+            reached |= fresh
+            open_ += fresh
+        group = min((j for j, s in sets if j is not None and s in reached), default=None)
+        want.append((i, group, len(near.get(own, ()))))
+    assert 20 < sum(n > 0 for _, _, n in want) < len(want)
+    got = spot_signatures.similar_documents(table).collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, want))
+    assert spot_signatures.similar_documents(table.limit(0)).count() == 0
