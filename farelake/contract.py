@@ -127,9 +127,5 @@ AIRPORT_ZONES = ["JFK Airport", "LaGuardia Airport", "Newark Airport"]
 UNKNOWN_ZONE_ID = 264
 OUTSIDE_ZONE_ID = 265
 
-# Most landed files whose file-to-month table is broadcast; beyond it the
-# month is parsed from the file name row by row instead.
-MAX_BROADCAST_FILES = 100_000
-
 # Largest result a bounded query returns.
 RESULT_CAP = 10_000

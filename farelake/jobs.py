@@ -23,11 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelake import contract, storage
 from farelake.operators import bounded
-from farelake.operators.conform import conform_all, file_month_table
+from farelake.operators.conform import conform_all
 from farelake.operators.quality import partition_slice, valid_trips as _valid_view
 from farelake.plans import analytics, load, profile, views
 from farelake.sources.footers import read_footer_chunks
-from farelake.sources.lake import read_zones, scan_lake, trips_path
+from farelake.sources.lake import lake_files, read_zones, scan_lake, trips_path
 from farelake.streaming import hourly, ingest
 
 ERAS = ("a", "b", "c")
@@ -127,8 +127,7 @@ def _zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conformed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """All landed rows conformed to the trips contract (straight from the eras)."""
-    raws = _raws(spark, data_dir)
-    return conform_all(raws, file_month_table(raws))
+    return conform_all(_raws(spark, data_dir))
 
 
 def monthly_lake_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,7 +256,8 @@ def _lake_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_month_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files, row groups, rows and bytes per month of the loaded lake, from its footers."""
-    return profile.lake_month_layout(_lake_chunks(spark, data_dir))
+    files = lake_files(spark, lake_root(spark, data_dir))
+    return profile.lake_month_layout(_lake_chunks(spark, data_dir), files)
 
 
 def lake_column_storage(spark: SparkSession, data_dir: str) -> DataFrame:

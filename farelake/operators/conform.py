@@ -152,25 +152,17 @@ def conform(
     return flag_suspect(typed, max_distance, max_total).select(*contract.TRIP_COLUMNS)
 
 
-def file_month_table(raws: list[DataFrame], limit: int = contract.MAX_BROADCAST_FILES) -> DataFrame | None:
-    """``source_file, year, month`` for every landed file named in the eras.
-
-    One row per file: the distinct names are gathered (a file-level list)
-    and parsed with the same rule as row by row. Names without a month are
-    left out, as their rows would be dropped. Returns None when there are
-    more than ``limit`` files, so callers parse row by row rather than
-    broadcast a table that large.
-    """
-    listed = [raw.select(F.col(resolve_column(raw, contract.SOURCE_FILE_COLUMN)).alias("f")) for raw in raws]
-    # One job over all eras; at most limit + 1 names come back.
-    named = reduce(lambda a, b: a.unionByName(b), listed).filter(F.col("f").isNotNull())
-    names = {r.f for r in named.distinct().limit(limit + 1).collect()}
-    if len(names) > limit:
-        return None
-    spark = raws[0].sparkSession
-    files = spark.createDataFrame([(n,) for n in sorted(names)], "source_file string")
-    y, m = source_month(F.col("source_file"))
-    return files.select("source_file", y.alias("year"), m.alias("month")).filter(F.col("month").isNotNull())
+def unfit_column(raw: DataFrame) -> Column:
+    """Name of the first count or code of a raw row that does not fit its type; NULL if all fit."""
+    unfit = []
+    for _, src, kind in contract.SOURCE_MAP:
+        name = resolve_column(raw, src)
+        if kind in ("code", "count") and name is not None:
+            value = F.col(name)
+            if isinstance(raw.schema[name].dataType, (DoubleType, FloatType)):
+                value = F.bround(value, 0)
+            unfit.append(F.when(value.isNotNull() & value.try_cast("int").isNull(), F.lit(src)))
+    return F.coalesce(*unfit, F.lit(None).cast("string"))
 
 
 def conform_all(raws: list[DataFrame], files: DataFrame | None = None) -> DataFrame:

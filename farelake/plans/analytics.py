@@ -20,7 +20,6 @@ from farelake.functions import exact_mean, exact_sum, pct, round_double, round_e
 from farelake.operators.conform import TRIPS_CTE_SQL as _CTE
 from farelake.operators.quality import partition_slice, suspect_trips
 
-_ACCURACY = 10_000  # percentile_approx: rank error at most 1 / 10,000 of the rows
 _HLL_LGK = 14  # HLL sketch size: 2^14 buckets, about 0.8% relative error
 
 
@@ -399,42 +398,35 @@ def refunds_by_month(valid: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- distributions
 
 
+def _quantiles(values: DataFrame, keys: list[str], value: str, shares: dict[str, float]) -> DataFrame:
+    """Per group its number of trips and the value at each share of them, by nearest rank.
+
+    Equal values are counted first, in parallel and before the shuffle, so a
+    group's task sees each distinct value once, however many trips it has.
+    """
+    counted = values.groupBy(*keys, value).agg(_count().alias("n"))
+    group = Window.partitionBy(*keys)
+    ranked = counted.withColumns(
+        {"upto": F.sum("n").over(group.orderBy(value)), "trips": F.sum("n").over(group)}
+    )
+    reached = {name: F.col("upto") >= F.ceil(F.col("trips") * F.lit(share)) for name, share in shares.items()}
+    return ranked.groupBy(*keys).agg(
+        F.max("trips").alias("trips"), *[F.min(F.when(r, F.col(value))).alias(name) for name, r in reached.items()]
+    )
+
+
 def trip_duration_quantiles(valid: DataFrame) -> DataFrame:
-    """Approximate median, 90th and 99th percentile of trip minutes per year."""
+    """Median, 90th and 99th percentile of trip minutes per year."""
     minutes = (_duration_micros() / F.lit(60_000_000.0)).alias("minutes")
-    q = F.percentile_approx("minutes", [0.5, 0.9, 0.99], _ACCURACY)
-    return (
-        valid.filter(F.col("tpep_dropoff_datetime").isNotNull())
-        .select("year", minutes)
-        .groupBy("year")
-        .agg(_count().alias("trips"), q.alias("q"))
-        .select(
-            "year",
-            "trips",
-            F.col("q")[0].alias("p50_min"),
-            F.col("q")[1].alias("p90_min"),
-            F.col("q")[2].alias("p99_min"),
-        )
-    )
+    timed = valid.filter(F.col("tpep_dropoff_datetime").isNotNull()).select("year", minutes)
+    return _quantiles(timed, ["year"], "minutes", {"p50_min": 0.5, "p90_min": 0.9, "p99_min": 0.99})
 
 
 def fare_quantiles_by_year(valid: DataFrame) -> DataFrame:
-    """Approximate fare quartiles and 95th percentile per year and payment type."""
-    q = F.percentile_approx("fare_amount", [0.25, 0.5, 0.75, 0.95], _ACCURACY)
-    return (
-        valid.filter(F.col("fare_amount").isNotNull())
-        .groupBy("year", "payment_type")
-        .agg(_count().alias("trips"), q.alias("q"))
-        .select(
-            "year",
-            "payment_type",
-            "trips",
-            F.col("q")[0].alias("q25"),
-            F.col("q")[1].alias("q50"),
-            F.col("q")[2].alias("q75"),
-            F.col("q")[3].alias("q95"),
-        )
-    )
+    """Fare quartiles and 95th percentile per year and payment type."""
+    priced = valid.filter(F.col("fare_amount").isNotNull())
+    shares = {"q25": 0.25, "q50": 0.5, "q75": 0.75, "q95": 0.95}
+    return _quantiles(priced, ["year", "payment_type"], "fare_amount", shares)
 
 
 def distinct_zone_pairs_by_month(valid: DataFrame) -> DataFrame:

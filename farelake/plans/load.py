@@ -4,13 +4,14 @@ The driver only decides, per expected month, what to do (from listings and
 per-file counts: one row per month or file); all row work runs as Spark jobs:
 
 1. the zone dimension is written once (a failure aborts the load);
-2. one aggregation over the landed rows gives rows read and rows kept per file;
+2. one aggregation over the landed rows gives rows read and rows kept per file,
+   and finds the months with a value that does not fit its type: they fail here;
 3. one shuffle and write loads every pending month: rows are hash-partitioned
    on (year, month, time slice), so a big month is written by many tasks, each
    a disjoint pickup-time slice, sorted by pickup, zstd, bounded row groups;
    dynamic partition overwrite replaces exactly the loaded months;
-4. if that write fails, months are retried one by one so one bad month does
-   not stop the others;
+4. if that write fails for another reason, months are retried one by one so
+   one bad month does not stop the others;
 5. written and flagged rows are re-read from the lake (the flag column only)
    for the report, which is written as CSV with a header.
 
@@ -37,6 +38,7 @@ from farelake.operators.conform import (
     conform,
     missing_required_columns,
     resolve_column,
+    unfit_column,
 )
 from farelake.sources.csv import read_csv_table
 from farelake.sources.lake import (
@@ -152,7 +154,7 @@ def finished_months(spark: SparkSession, root: str) -> set[tuple[int, int]]:
 
 
 def _file_counts(raw: DataFrame, files: list[str]) -> DataFrame:
-    """Rows per landed file and pickup month (reads file name and pickup only).
+    """Rows per landed file and pickup month, with a column that has an ``unfit`` value, if any.
 
     The result has one row per (file, calendar month of pickup), a few per
     file, so the caller can tell kept from dropped rows without evaluating
@@ -167,7 +169,7 @@ def _file_counts(raw: DataFrame, files: list[str]) -> DataFrame:
         pickup = F.col(pu).cast("timestamp_ntz")
         idx = F.year(pickup) * 12 + F.month(pickup) - 1
     return scoped.groupBy(F.col(sf).alias("source_file"), idx.alias("pickup_month")).agg(
-        F.count(F.lit(1)).alias("rows")
+        F.count(F.lit(1)).alias("rows"), F.max(unfit_column(raw)).alias("unfit")
     )
 
 
@@ -282,27 +284,16 @@ def load_months(
             if key in preset:
                 errors[key] = preset[key]
     landed = [file_name_of(*k) for k, s in status.items() if s == "skipped"] + [file_name_of(*k) for k in pending]
-    pending_files = {file_name_of(*k): k for k in pending}
-    pending_table = spark.createDataFrame(
-        [(name, y, m) for name, (y, m) in pending_files.items()], "source_file string, year int, month int"
-    )
 
     counts: dict[tuple[int, int], tuple[int, int]] = {}
-    conformed: list[DataFrame] = []
     per_era = []
     missing_by_era = []
     for raw in raws:
         missing = missing_required_columns(raw)
-        sf = resolve_column(raw, contract.SOURCE_FILE_COLUMN)
-        if sf is None:
+        if resolve_column(raw, contract.SOURCE_FILE_COLUMN) is None:
             raise MissingColumnsError("landed rows carry no source_file column")
         missing_by_era.append(missing)
         per_era.append(_file_counts(raw, landed).withColumn("era", F.lit(len(per_era))))
-        if not missing:
-            if len(pending_files) <= contract.MAX_BROADCAST_FILES:
-                conformed.append(conform(raw, files=pending_table))
-            else:
-                conformed.append(conform(raw.filter(F.col(sf).isin(list(pending_files)))))
     # One job counts every era; the scans run side by side.
     for row in reduce(lambda a, b: a.unionByName(b), per_era).collect() if per_era else []:
         key = _month_of(row.source_file)
@@ -314,12 +305,17 @@ def load_months(
         missing = missing_by_era[row.era]
         if missing and key in pending:
             errors[key] = "missing required columns: " + ", ".join(missing)
+        elif in_month and row.unfit and key in pending:
+            errors.setdefault(key, f"{row.unfit} has a value that does not fit its type")
 
     loadable = [k for k in pending if k not in errors]
     month_rows = {k: counts.get(k, (0, 0))[1] for k in loadable}
     nonempty = [k for k in loadable if month_rows[k] > 0]
     for k in loadable:
         storage.write_text(spark, finished_path(root, *k), "")
+    # One row per month to load, so it is small enough to broadcast.
+    files = spark.createDataFrame([(file_name_of(*k), *k) for k in nonempty], "source_file string, year int, month int")
+    conformed = [conform(raw, files) for raw, missing in zip(raws, missing_by_era) if not missing]
     if nonempty and conformed:
         trips = reduce(lambda a, b: a.unionByName(b), conformed)
         try:

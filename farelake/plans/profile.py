@@ -558,26 +558,24 @@ WHERE NOT coalesce(tpep_pickup_datetime >= month_start AND tpep_pickup_datetime
 # ---------------------------------------------------------------- lake layout
 
 
-def lake_month_layout(lake_chunks: DataFrame) -> DataFrame:
+def lake_month_layout(lake_chunks: DataFrame, files: DataFrame) -> DataFrame:
     """Per lake month: files, row groups, rows, largest row group and bytes.
 
-    Input is the footer table of the lake's trips folder, whose file names
-    are ``year=Y/month=M/part-...``. It shows whether the load kept row
-    groups large and files few.
+    ``lake_chunks`` is the footer table of the lake's trips folder, whose file
+    names are ``year=Y/month=M/part-...``, and ``files`` its list of files. It
+    shows whether the load kept row groups large and files few. A month held
+    as an empty file has no row group and 0 rows.
     """
     y = F.regexp_extract("file_name", r"year=(\d+)/", 1).cast("int")
     m = F.regexp_extract("file_name", r"month=(\d+)/", 1).cast("int")
     groups = lake_chunks.groupBy("file_name", "row_group_id").agg(
         F.max("row_group_num_rows").alias("rows"), F.sum("total_compressed_size").alias("bytes")
     )
-    return (
-        groups.groupBy(y.alias("year"), m.alias("month"))
-        .agg(
-            F.count_distinct("file_name").alias("files"),
-            F.count(F.lit(1)).alias("row_groups"),
-            F.sum("rows").cast("bigint").alias("rows"),
-            F.max("rows").alias("max_row_group_rows"),
-            F.sum("bytes").cast("bigint").alias("bytes"),
-        )
-        .orderBy("year", "month")
+    stored = groups.groupBy(y.alias("year"), m.alias("month")).agg(
+        F.count(F.lit(1)).alias("row_groups"),
+        F.sum("rows").cast("bigint").alias("rows"),
+        F.max("rows").alias("max_row_group_rows"),
+        F.sum("bytes").cast("bigint").alias("bytes"),
     )
+    months = files.groupBy("year", "month").agg(F.count(F.lit(1)).alias("files"))
+    return months.join(stored, ["year", "month"], "left").na.fill(0).orderBy("year", "month")

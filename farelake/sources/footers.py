@@ -46,6 +46,8 @@ def read_footers(spark: SparkSession, root: str, glob: str = "*.parquet") -> Dat
     # Defined inside the job so it is shipped with it and the workers need
     # only pyarrow and pandas, not this package.
     def footer_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import re
+
         import pyarrow.fs as pafs
         import pyarrow.parquet as pq
 
@@ -54,6 +56,8 @@ def read_footers(spark: SparkSession, root: str, glob: str = "*.parquet") -> Dat
             for uri, name in zip(batch["path"], batch["file_name"]):
                 if uri.startswith("file:") and not uri.startswith("file:///"):
                     uri = "file:///" + uri[len("file:"):].lstrip("/")
+                # Hadoop's names for object stores are unknown to pyarrow.
+                uri = re.sub("^s3[an]:", "s3:", uri)
                 try:
                     fs, path = pafs.FileSystem.from_uri(uri)
                     with fs.open_input_file(path) as handle:
@@ -61,7 +65,7 @@ def read_footers(spark: SparkSession, root: str, glob: str = "*.parquet") -> Dat
                 except Exception as exc:
                     # An unreadable footer becomes one marker row, so one
                     # corrupt file does not fail the whole footer job.
-                    out.append((name, -1, 0, None, f"{unreadable}{type(exc).__name__}: {exc}"[:500], 0, 0))
+                    out.append((name, -1, 0, None, f"{unreadable}{type(exc).__name__}: {exc}", 0, 0))
                     continue
                 for g in range(meta.num_row_groups):
                     rg = meta.row_group(g)
@@ -76,16 +80,17 @@ def read_footers(spark: SparkSession, root: str, glob: str = "*.parquet") -> Dat
 
 
 def read_footer_chunks(spark: SparkSession, root: str, glob: str = "*.parquet") -> DataFrame:
-    """Column-chunk metadata of every readable Parquet file under ``root``.
+    """Column-chunk metadata of every Parquet file under ``root``; fails if a footer can't be read.
 
     ``file_name`` is the file's path relative to ``root`` (just its name for
     files directly in it, ``year=Y/month=M/part-...`` in a lake).
     """
-    return read_footers(spark, root, glob).filter(F.col("row_group_id") >= 0)
+    failure = F.raise_error(F.concat_ws(": ", "file_name", "type")).cast("boolean")
+    return read_footers(spark, root, glob).filter(F.when(F.col("row_group_id") >= 0, True).otherwise(failure))
 
 
 def unreadable_files(footers: DataFrame) -> DataFrame:
     """Files whose footer could not be read: ``file_name, error``."""
     return footers.filter(F.col("row_group_id") < 0).select(
-        "file_name", F.substring("type", len(UNREADABLE) + 1, 500).alias("error")
+        "file_name", F.expr(f"substring(type, {len(UNREADABLE) + 1})").alias("error")
     )

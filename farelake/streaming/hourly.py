@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from farelake import storage
 from farelake.operators.conform import TRIPS_CTE_SQL
 from farelake.operators.quality import valid_trips
-from farelake.streaming.ingest import StreamSource, conformed_stream
+from farelake.streaming.ingest import FILES_PER_BATCH, StreamSource, conformed_stream
 
 
 # Built from date and hour, so it stays wall-clock time; date_trunc gives a zoned timestamp.
@@ -69,6 +69,7 @@ def start_hourly_demand(
     checkpoint: str,
     available_now: bool = True,
     rocksdb_state: bool = False,
+    max_files: int = FILES_PER_BATCH,
 ):
     """Start the stream that maintains the hourly table; returns the StreamingQuery.
 
@@ -79,7 +80,7 @@ def start_hourly_demand(
     """
     if rocksdb_state:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    counts = hourly_counts(conformed_stream(spark, sources))
+    counts = hourly_counts(conformed_stream(spark, sources, max_files))
     writer = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)

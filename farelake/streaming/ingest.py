@@ -32,7 +32,11 @@ class StreamSource:
     glob: str
 
 
-def era_stream(spark: SparkSession, source: StreamSource, max_files: int = 1) -> DataFrame:
+#: Landed files that one micro-batch takes from each era, unless the caller says otherwise.
+FILES_PER_BATCH = 100
+
+
+def era_stream(spark: SparkSession, source: StreamSource, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """A file stream over one era, read with that era's stored schema."""
     schema = spark.read.option("pathGlobFilter", source.glob).parquet(source.folder).schema
     return (
@@ -43,9 +47,9 @@ def era_stream(spark: SparkSession, source: StreamSource, max_files: int = 1) ->
     )
 
 
-def conformed_stream(spark: SparkSession, sources: list[StreamSource]) -> DataFrame:
+def conformed_stream(spark: SparkSession, sources: list[StreamSource], max_files: int = FILES_PER_BATCH) -> DataFrame:
     """All eras as one conformed stream."""
-    parts = [conform(era_stream(spark, s)) for s in sources]
+    parts = [conform(era_stream(spark, s, max_files)) for s in sources]
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
@@ -55,13 +59,15 @@ def stream_into_lake(
     root: str,
     checkpoint: str,
     available_now: bool = True,
+    max_files: int = FILES_PER_BATCH,
 ):
     """Start the ingest stream; returns the running StreamingQuery.
 
     With ``available_now`` the query processes what has landed and stops.
+    ``max_files`` bounds the landed files per era in one micro-batch.
     """
     writer = (
-        conformed_stream(spark, sources)
+        conformed_stream(spark, sources, max_files)
         .writeStream.format("parquet")
         .outputMode("append")
         .option("path", trips_path(root))

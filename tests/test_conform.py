@@ -114,16 +114,14 @@ def test_valid_view_excludes_true_and_null_flags(spark):
 
 
 def test_file_table_and_row_parsing_agree(spark):
-    from farelake.operators.conform import file_month_table
-
     rows = [trip(), trip(source_file="yellow_tripdata_2024-02.parquet", pickup=T(2024, 2, 5)),
             trip(source_file="not_a_landed_file.parquet")]
     raw = frame(spark, rows)
-    table = file_month_table([raw])
-    assert sorted((r.source_file, r.year, r.month) for r in table.collect()) == [
-        ("yellow_tripdata_2024-01.parquet", 2024, 1), ("yellow_tripdata_2024-02.parquet", 2024, 2)]
+    table = spark.createDataFrame(
+        [("yellow_tripdata_2024-01.parquet", 2024, 1), ("yellow_tripdata_2024-02.parquet", 2024, 2)],
+        "source_file string, year int, month int",
+    )
     assert sorted(conform(raw, table).collect()) == sorted(conform(raw).collect())
-    assert file_month_table([raw], limit=1) is None
 
 
 def test_thresholds_are_parameters(spark):

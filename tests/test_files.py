@@ -5,13 +5,14 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from farelake import contract
 from farelake.operators.conform import conform_all
 from farelake.plans import load, profile
 from farelake.sources.footers import read_footer_chunks, read_footers, unreadable_files
-from farelake.sources.lake import scan_lake, trips_path
+from farelake.sources.lake import lake_files, scan_lake, trips_path
 from farelake.sources.listing import list_storage
 from farelake.sources.raw import read_landed_files
 from tests.conftest import data_dir
@@ -88,10 +89,14 @@ def test_lake_layout_and_storage_from_lake_footers(spark, scratch):
     root = os.path.join(scratch, "lake")
     load.load_months(spark, eras, listing(spark, [(2024, 1), (2019, 3), (2025, 2)]), root, row_group_rows=50)
     chunks = read_footer_chunks(spark, trips_path(root))
-    layout = {(r.year, r.month): r for r in profile.lake_month_layout(chunks).collect()}
+    layout = {(r.year, r.month): r for r in profile.lake_month_layout(chunks, lake_files(spark, root)).collect()}
     stored = {(r.year, r.month): r.rows for r in load.stored_month_rows(spark, root).collect()}
     assert {k: v.rows for k, v in layout.items()} == stored
     assert all(r.max_row_group_rows <= 50 and r.files == 1 for r in layout.values())
+    load.write_empty_month(spark, root, 2024, 2)
+    files, chunks = lake_files(spark, root), read_footer_chunks(spark, trips_path(root))
+    empty = profile.lake_month_layout(chunks, files).filter("year = 2024 AND month = 2").first()
+    assert (empty.files, empty.row_groups, empty.rows) == (1, 0, 0)
     cols = {r.column_name for r in profile.column_storage(chunks).collect()}
     assert cols == {f.name for f in contract.STORED_SCHEMA.fields}
 
@@ -109,6 +114,8 @@ def test_storage_root_load_screens_corrupt_files(spark, scratch):
     zones.coalesce(1).write.option("header", True).csv(os.path.join(scratch, "zones_csv"))
     part = next(f for f in os.listdir(os.path.join(scratch, "zones_csv")) if f.endswith(".csv"))
     os.rename(os.path.join(scratch, "zones_csv", part), os.path.join(raw, "taxi_zone_lookup.csv"))
+    with pytest.raises(Exception, match="yellow_tripdata_2024-05.parquet"):
+        read_footer_chunks(spark, raw).count()
     bad_rows = unreadable_files(read_footers(spark, raw)).collect()
     assert [r.file_name for r in bad_rows] == ["yellow_tripdata_2024-05.parquet"] and bad_rows[0].error
     report = {(r.year, r.month): r for r in load.load_storage_root(spark, scratch).collect()}

@@ -105,12 +105,31 @@ def test_failed_era_does_not_stop_other_months(spark, scratch):
     assert rep[(2024, 2)].status == "ok" and rep[(2024, 2)].rows_written == 1
 
 
-def test_failing_write_is_isolated_to_its_month(spark, scratch):
-    # A passenger count too large for INT makes that month's cast fail at run time.
+def test_unfit_value_fails_only_its_month_in_a_single_write(spark, scratch, monkeypatch):
+    writes, write_months = [], load.write_months
+    monkeypatch.setattr(load, "write_months", lambda *args: (writes.append(args), write_months(*args)))
+    # A passenger count too large for INT, made up for the test.
     rows = [trip(source_file=JAN, passengers=2**40), trip(source_file=FEB, pickup=T(2024, 2, 3, 9))]
     rep = _report(load.load_months(spark, [frame(spark, rows)], listing(spark, [(2024, 1), (2024, 2)]), scratch,
                                    first=(2024, 1), last=(2024, 2)))
-    assert rep[(2024, 1)].status == "failed" and rep[(2024, 1)].error
+    assert rep[(2024, 1)].status == "failed" and "passenger_count" in rep[(2024, 1)].error
+    assert rep[(2024, 2)].status == "ok" and rep[(2024, 2)].rows_written == 1
+    assert len(writes) == 1
+
+
+def test_failing_write_is_isolated_to_its_month(spark, scratch, monkeypatch):
+    write_months = load.write_months
+
+    def write(trips, root, month_rows, *sizes):
+        if (2024, 1) in month_rows:
+            raise OSError("disk full")
+        write_months(trips, root, month_rows, *sizes)
+
+    monkeypatch.setattr(load, "write_months", write)
+    rows = [trip(source_file=JAN), trip(source_file=FEB, pickup=T(2024, 2, 3, 9))]
+    rep = _report(load.load_months(spark, [frame(spark, rows)], listing(spark, [(2024, 1), (2024, 2)]), scratch,
+                                   first=(2024, 1), last=(2024, 2)))
+    assert (rep[(2024, 1)].status, rep[(2024, 1)].error) == ("failed", "disk full")
     assert rep[(2024, 2)].status == "ok" and rep[(2024, 2)].rows_written == 1
 
 
