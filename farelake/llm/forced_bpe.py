@@ -67,7 +67,7 @@ class ForcedBoundaryBPE(dict):
 
     def __missing__(self, chunk: bytes) -> bytes:
         if chunk.isalpha():
-            ids = self.word(chunk.decode())
+            ids = self.word(chunk.lower().decode())
         elif chunk[-1] in b".," and chunk[:-1].isalpha():
             return self[chunk[:-1]] + self[chunk[-1:]]
         else:

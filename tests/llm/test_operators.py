@@ -76,6 +76,13 @@ def test_token_ids_and_counts_equal_the_libraries(docs):
     assert sorted(r.n_tokens for r in counted) == sorted(len(model.encode(t or "")) for _, t in ODD)
 
 
+def test_words_beside_special_strings_are_lower_cased():
+    with open(tokenizer_file("word_bpe_49k.json"), "rb") as file:
+        bpe = forced_bpe.ForcedBoundaryBPE(file.read())
+    for text in ("Hello World, <|endoftext|> Again", "if A <| B. THEN Stop", "Hello"):
+        assert bpe.encode(text.encode()) == forced_bpe.pack(bpe.library.encode(text, add_special_tokens=False).ids)
+
+
 def test_spliced_chunks_count_as_the_whole_text():
     with open(tokenizer_file("piece_bpe_32k.model"), "rb") as file:
         counter = token_counts.TokenCounter(file.read(), chunk=60, overlap=6)
