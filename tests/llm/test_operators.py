@@ -47,6 +47,20 @@ def test_near_duplicates_of_one_original_meet_through_it(spark):
     assert len(near) > 20 and near <= {r.doc_id for r in found.filter("component_id = 0").collect()}
 
 
+def test_near_duplicates_around_a_shared_passage(spark):
+    """All texts share a passage that leaves them just under the limit; pairs of them share more."""
+    texts = []
+    for k in range(120):
+        passage, own = WORDS[:364], [f"p{k}x{i}" for i in range(36)]
+        texts += [passage + own, passage + own[:12] + [f"q{k}x{i}" for i in range(24)]] if k < 40 else [passage + own]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    sets = [set(near_dedup.shingles(t.encode()).tolist()) for _, t in rows]
+    alike = [[100 * len(a & b) / len(a | b) for b in sets] for a in sets]
+    assert all((alike[i][j] >= 85) == (i // 2 == j // 2 and j < 80) for i in range(160) for j in range(i))
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i - i % 2 if i < 80 else i for i in range(160)}
+
+
 def test_exact_copies(docs):
     rows = exact_dedup.mark_copies(docs, bucket_entries=2).collect()
     groups = defaultdict(list)
