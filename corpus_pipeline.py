@@ -41,8 +41,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates; rows with a null id stay."""
-    copies = near_duplicates(docs).filter(~F.col("kept")).select(F.col("doc_id").alias("copy_id")).distinct()
+    """One document of each group linked by a similarity of 0.8 or more; rows with a null id stay."""
+    copies = near_duplicates(docs, percent=80).filter(~F.col("kept")).select(F.col("doc_id").alias("copy_id")).distinct()
     return docs.join(copies, docs["doc_id"] == copies["copy_id"], "left_anti")
 
 

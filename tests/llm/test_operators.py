@@ -10,6 +10,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from farelake.llm import exact_dedup, forced_bpe, near_dedup, packing, sharding, spot_signatures, token_counts, warc
 from farelake.llm.common import tokenizer_file
 from farelake.llm.language_id import train_identifier
@@ -61,6 +62,14 @@ def test_near_duplicates_around_a_shared_passage(spark):
     assert {r.doc_id: r.component_id for r in found.collect()} == {i: i - i % 2 if i < 80 else i for i in range(160)}
 
 
+def test_corpus_keeps_one_of_texts_that_are_four_fifths_alike(spark):
+    rows = [(1, LONG), (2, " ".join(WORDS[:360] + [f"e{i}" for i in range(40)])), (3, " ".join(WORDS[:300]))]
+    a, b = (set(near_dedup.shingles(t.encode()).tolist()) for _, t in rows[:2])
+    assert 0.8 <= len(a & b) / len(a | b) < 0.85
+    left = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r.doc_id for r in left.collect()) == [1, 3]
+
+
 def test_exact_copies(docs):
     rows = exact_dedup.mark_copies(docs, bucket_entries=2).collect()
     groups = defaultdict(list)
