@@ -40,7 +40,7 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprint of each document and its likeness to an edited copy and to the next document."""
+    """Fingerprint of each document, its likeness to an edited copy and to the next document, and its group."""
     return compare_edits(documents(spark, data_dir))
 
 

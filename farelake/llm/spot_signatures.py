@@ -93,8 +93,13 @@ def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     found = docs.select("doc_id", spots(text).alias("spots"), F.hash(text).alias("whole"))
-    own = F.array_sort(F.when(F.size("spots") > 0, F.col("spots")).otherwise(F.array("whole")))
-    rows = found.select("doc_id", own.alias("spots")).withColumn("key", F.md5(fingerprint(F.col("spots"))))
+    own = F.when(F.size("spots") > 0, F.col("spots")).otherwise(F.array("whole"))
+    return with_groups(found.select("doc_id", own.alias("spots")), percent).drop("spots")
+
+
+def with_groups(found: DataFrame, percent: int) -> DataFrame:
+    """``found`` (``doc_id``, ``spots`` and any others) with the ``group_id`` and ``n_links`` of each row."""
+    rows = found.withColumn("spots", F.array_sort("spots")).withColumn("key", F.md5(fingerprint(F.col("spots"))))
     rows = materialise(rows, "fingerprints")
     sets = rows.filter("doc_id IS NOT NULL").groupBy("key", "spots").agg(F.min("doc_id").alias("doc_id"))
     # Ids can repeat with another text, so the key is part of the node.
@@ -103,12 +108,9 @@ def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
     links = materialise(similar_sets(sets, percent), "similar")
     ends = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
     grouped = sets.select("key", "node").join(ends, "node", "left").join(connected_components(links), "node", "left")
-    grouped = grouped.select(
-        "key", F.coalesce("component", "node")["doc_id"].alias("group_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
-    )
-    return rows.select("doc_id", "key").join(grouped, "key", "left").select(
-        "doc_id", "group_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")
-    )
+    grouped = grouped.select("key", F.coalesce("component", "node")["doc_id"].alias("group_id"), "n_links")
+    joined = rows.join(grouped, "key", "left").drop("key")
+    return joined.withColumn("n_links", F.coalesce("n_links", F.lit(0)).cast("long"))
 
 
 def with_next(docs: DataFrame, block_rows: int = 2_000) -> DataFrame:
@@ -139,14 +141,15 @@ def with_next(docs: DataFrame, block_rows: int = 2_000) -> DataFrame:
     return both.withColumn("next", F.lead("text").over(order)).filter(~F.col("borrowed")).drop("block", "borrowed")
 
 
-def compare_edits(docs: DataFrame) -> DataFrame:
-    """Fingerprints of each text and of an edited copy, and how alike they are.
+def compare_edits(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """Fingerprints of each text and of an edited copy, how alike they are, and the text's group.
 
     The edit replaces the second half of the text by the start of the next
     document's. Returns ``doc_id``, ``n_chars``, ``edited_sha256``, both
     fingerprints, and ``near_edited`` and ``near_next``: the likeness to the
-    edited copy and to the next document. A null text counts as empty, and
-    equal texts have equal fingerprints.
+    edited copy and to the next document. ``group_id`` and ``n_links`` are those
+    of ``similar_documents`` over the whole table. A null text counts as empty,
+    and equal texts have equal fingerprints.
     """
     half = (F.col("n_chars") / 2).cast("int")
     start = F.substring("text", F.lit(1), F.col("n_chars") - half)
@@ -164,8 +167,9 @@ def compare_edits(docs: DataFrame) -> DataFrame:
         {side: F.when(F.size(side) > 0, F.col(side)).otherwise(F.array(text)) for side, text in sides.items()}
     )
     own, changed, other = map(F.col, ("own", "changed", "other"))
-    return found.select(
+    compared = found.select(
         "doc_id", "n_chars", "edited_sha256",
         fingerprint(own).alias("fingerprint"), fingerprint(changed).alias("edited_fingerprint"),
-        likeness(own, changed).alias("near_edited"), likeness(own, other).alias("near_next"),
+        likeness(own, changed).alias("near_edited"), likeness(own, other).alias("near_next"), own.alias("spots"),
     )
+    return with_groups(compared, percent).drop("spots")

@@ -257,4 +257,6 @@ def test_similar_documents_equal_a_comparison_of_all_pairs(spark):
     assert 20 < sum(n > 0 for _, _, n in want) < len(want)
     got = spot_signatures.similar_documents(table).collect()
     assert sorted(map(str, map(tuple, got))) == sorted(map(str, want))
+    compared = spot_signatures.compare_edits(table).select("doc_id", "group_id", "n_links").collect()
+    assert sorted(map(str, map(tuple, compared))) == sorted(map(str, want))
     assert spot_signatures.similar_documents(table.limit(0)).count() == 0
