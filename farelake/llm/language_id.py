@@ -15,15 +15,14 @@ from uuid import uuid4
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from farelake.llm.common import hash_runs, kept_in_worker, per_text
+from farelake.llm.common import hash_runs, kept_in_worker, materialise, per_text
 
 ORDER = 4
 START, END = "\x02", "\x03"
-#: Letter sequences kept per language, the most frequent first. It bounds a model's memory.
-MODEL_SEQUENCES = 300_000
 #: Longer runs of letters are cut into parts of this length.
 WORD = re.compile(r"[^\W\d_]{1,32}")
 REMEMBERED_WORDS = 400_000
@@ -63,56 +62,71 @@ def codes_of(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "replace"), "uint32").astype("uint64")
 
 
-class KneserNey:
-    """Smoothed letter probabilities of one language, as plain dictionaries."""
+@F.pandas_udf(LongType())
+def hashed(letters: pd.Series) -> pd.Series:
+    """The hash of each letter sequence; all have the same length."""
+    codes = codes_of("".join(letters)).reshape(len(letters), -1) if len(letters) else np.zeros((0, 0), "uint64")
+    length = codes.shape[1]
+    return pd.Series(np.broadcast_to(hash_runs(codes.T, length)[:1], (1, len(letters)))[0].view("int64"))
 
-    def __init__(self, counts: dict[str, int]):
-        self.counts, self.totals, self.follow, self.discount = {}, {}, {}, {}
-        for length in range(ORDER, 0, -1):
-            totals, follow = Counter(), Counter()
-            for letters, n in counts.items():
-                totals[letters[:-1]] += n
-                follow[letters[:-1]] += 1
-            rare = Counter(counts.values())
-            discount = rare[1] / (rare[1] + 2 * rare[2]) if rare[1] else 0.5
-            self.discount[length] = min(max(discount, 0.1), 0.9)
-            self.counts |= counts
-            self.totals |= {(length, k): v for k, v in totals.items()}
-            self.follow |= {(length, k): v for k, v in follow.items()}
-            # Shorter sequences count by how many different letters stand before them.
-            counts = Counter(letters[1:] for letters in counts)
-
-    def spare(self, context: str) -> float:
-        """The share of probability that a context leaves to the shorter one; 1 if it is unknown."""
-        key = (len(context) + 1, context)
-        return self.discount[key[0]] * self.follow[key] / self.totals[key] if key in self.totals else 1.0
 
-    def chance(self, letters: str) -> float:
-        if not letters:
-            return 1e-4
-        key = (len(letters), letters[:-1])
-        own = max(self.counts.get(letters, 0) - self.discount[key[0]], 0) / self.totals[key] if key in self.totals else 0
-        return own + self.spare(letters[:-1]) * self.chance(letters[1:])
+def sorted_table(rows: DataFrame, languages: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of ``letters`` in order, and the logarithm of their ``values`` in each language."""
+    logs = F.transform("values", lambda v: F.ln(v).cast("float"))
+    table = rows.select(hashed("letters").alias("hash"), logs.alias("values")).toArrow()
+    hashes = table["hash"].to_numpy().view("uint64")
+    values = table["values"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(hashes), languages)
+    order = np.argsort(hashes)
+    return hashes[order], values[order]
 
 
 class LanguageModels:
     """Log probabilities of all languages in sorted hash arrays, one per sequence length."""
 
-    def __init__(self, counts: dict[str, dict[str, int]]):
-        self.languages = sorted(counts)
-        models = [KneserNey(counts[lang]) for lang in self.languages]
+    def __init__(self, counts: DataFrame):
+        """Smooth the stored ``counts`` of ``letter_counts``, all of them, in Spark."""
+        self.languages = sorted(r["lang"] for r in counts.select("lang").distinct().collect())
         self.tables, self.spares = {}, {}
-        for length in range(1, ORDER + 1):
-            known = {s for m in models for s in m.counts if len(s) == length}
-            self.tables[length] = self.sorted_table(known, [m.chance for m in models])
-            self.spares[length] = self.sorted_table({s[:-1] for s in known}, [m.spare for m in models])
+        if not self.languages:
+            return
+
+        def in_each(rows: DataFrame, value: str, missing: float) -> DataFrame:
+            """``value`` of each sequence in every language."""
+            found = rows.groupBy("letters").agg(F.map_from_entries(F.collect_list(F.struct("lang", value))).alias("found"))
+            each = F.transform(F.lit(self.languages), lambda lang: F.coalesce(F.try_element_at("found", lang), F.lit(missing)))
+            return found.select("letters", each.alias("values"))
 
-    def sorted_table(self, keys: set[str], functions: list) -> tuple[np.ndarray, np.ndarray]:
-        keys = sorted(keys)
-        hashes = np.array([hash_runs(codes_of(k), len(k))[0] if k else 0 for k in keys], "uint64")
-        values = np.log([[f(k) for f in functions] for k in keys] or np.ones((0, len(functions)))).astype("float32")
-        order = np.argsort(hashes)
-        return hashes[order], values[order]
+        shares, spares = {}, {}
+        for length in range(ORDER, 0, -1):
+            rare = counts.groupBy("lang").agg(F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice"))
+            discount = F.when(F.col("once") > 0, F.col("once") / (F.col("once") + 2 * F.col("twice"))).otherwise(0.5)
+            rare = F.broadcast(rare.select("lang", F.least(F.greatest(discount, F.lit(0.1)), F.lit(0.9)).alias("discount")))
+            context = F.substring("letters", 1, length - 1)
+            contexts = counts.groupBy("lang", context.alias("context")).agg(F.sum("n").alias("total"), F.count("*").alias("follow"))
+            contexts = contexts.join(rare, "lang")
+            own = counts.withColumn("context", context).join(contexts, ["lang", "context"])
+            own = own.withColumn("share", F.greatest(F.col("n") - F.col("discount"), F.lit(0.0)) / F.col("total"))
+            # The share of probability that a context leaves to the shorter one; all of it if it is unknown.
+            left = contexts.withColumn("spare", F.col("discount") * F.col("follow") / F.col("total"))
+            shares[length] = in_each(own, "share", 0.0)
+            spares[length] = materialise(in_each(left.withColumnRenamed("context", "letters"), "spare", 1.0), "spares")
+            # Shorter sequences count by how many different letters stand before them.
+            shorter = counts.groupBy("lang", F.expr("substring(letters, 2)").alias("letters")).agg(F.count("*").alias("n"))
+            counts = materialise(shorter, "letters") if length > 1 else counts
+
+        below = None
+        for length in range(1, ORDER + 1):
+            rows = shares[length].toDF("whole", "share").withColumn("context", F.substring("whole", 1, length - 1))
+            rows = rows.join(spares[length].toDF("context", "spare"), "context")
+            if below is None:
+                rows = rows.withColumn("below", F.transform("share", lambda _: F.lit(1e-4)))
+            else:
+                rows = rows.withColumn("end", F.expr("substring(whole, 2)")).join(below.toDF("end", "below"), "end")
+            passed = F.zip_with("spare", "below", lambda x, y: x * y)
+            chance = F.zip_with("share", passed, lambda x, y: x + y)
+            below = materialise(rows.select(F.col("whole").alias("letters"), chance.alias("values")), "chances")
+            self.tables[length] = sorted_table(below, len(self.languages))
+            self.spares[length] = sorted_table(spares[length], len(self.languages))
 
     def score(self, words: list[str]) -> np.ndarray:
         """For each word its log probability in every language, then its number of predicted letters."""
@@ -206,11 +220,7 @@ class LanguageIdentifier:
 def train_identifier(docs: DataFrame) -> LanguageIdentifier:
     """Learn from the ``text`` and ``lang`` of all of ``docs``; rows without either are left out."""
     spark = docs.sparkSession
-    frequent = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "letters"))
-    kept = letter_counts(docs).withColumn("place", frequent).filter(F.col("place") <= MODEL_SEQUENCES)
-    counts: dict[str, dict[str, int]] = defaultdict(dict)
-    for lang, letters, n in kept.select("lang", "letters", "n").toPandas().itertuples(index=False):
-        counts[lang][letters] = n
+    counts = materialise(letter_counts(docs), "letters")
     models, key = LanguageModels(counts), uuid4().hex
     scored = docs.filter("lang IS NOT NULL").select(
         "lang", LanguageIdentifier(spark, models, {}, key)(F.col("text")).alias("found")
@@ -218,7 +228,8 @@ def train_identifier(docs: DataFrame) -> LanguageIdentifier:
     # Inside the mean, not as a filter, which would score every text twice.
     right = F.when(F.col("found.lang_pred") == F.col("lang"), F.col("found.entropy"))
     means = scored.groupBy("lang").agg(F.avg(right).alias("mean")).filter("mean IS NOT NULL")
-    letters = {lang: len({s[-1] for s in own}) for lang, own in counts.items()}
+    distinct = counts.groupBy("lang").agg(F.count_distinct(F.expr("right(letters, 1)")).alias("letters"))
+    letters = {r["lang"]: r["letters"] for r in distinct.collect()}
     # Halfway between a language's own texts and letters drawn at random.
     limits = {r["lang"]: (r["mean"] + float(np.log(letters[r["lang"]]))) / 2 for r in means.collect()}
     return LanguageIdentifier(spark, models, limits, key)

@@ -199,6 +199,16 @@ def test_language_of_held_out_texts(spark):
     assert all(r.lang_pred == (r.lang or "und") and r.accepted for r in found)
 
 
+def test_language_models_hold_every_letter_sequence(spark):
+    rng = random.Random(6)
+    # Random characters, made up for the test.
+    words = ["".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(30)) for _ in range(11_000)]
+    train = spark.createDataFrame([("zz", " ".join(words[i::20])) for i in range(20)], "lang string, text string")
+    models, _ = train_identifier(train).shipped.value
+    padded = ["\x02" * 3 + w + "\x03" for w in words]
+    assert len(models.tables[4][0]) == len({p[i : i + 4] for p in padded for i in range(len(p) - 3)}) > 300_000
+
+
 def test_misspelled_and_quoted_terms():
     lexicon = Lexicon({"stupid": 5.0, "clown": 4.0})
     assert lexicon.find("stupid") == (5.0, True) and lexicon.find("stuupid") == (5.0, False)
