@@ -8,8 +8,11 @@ the folder that ``TOKENIZER_DIR`` names.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.llm.centroids import cluster_vectors
 from farelake.llm.common import tokenizer_file
+from farelake.llm.decontamination import find_passages
 from farelake.llm.exact_dedup import mark_copies
+from farelake.llm.filter_audit import audit_filters
 from farelake.llm.forced_bpe import encode_documents
 from farelake.llm.language_id import train_identifier
 from farelake.llm.near_dedup import near_duplicates
@@ -89,3 +92,18 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every web page as read back from the archives it was written to."""
     return archive_round_trip(spark.read.parquet(f"{data_dir}/pages.parquet"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each language, in every order of applying them."""
+    return audit_filters(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document stands in the benchmark items."""
+    return find_passages(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forty clusters of the embedding vectors."""
+    return cluster_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
