@@ -8,6 +8,7 @@ benchmark are then searched for the windows themselves, word for word.
 """
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,28 +26,30 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(lower, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
 
 
+def with_codes(texts: DataFrame) -> DataFrame:
+    """``texts`` with their ``words`` and a hash of each as ``codes``."""
+    return texts.withColumn("words", words(F.col("text"))).withColumn("codes", F.transform("words", lambda word: F.xxhash64(word)))
+
+
 def with_picks(texts: DataFrame, length: int) -> DataFrame:
-    """``texts`` with ``picks``: the hash kept for each window of ``length`` of its ``words``."""
+    """``texts`` with ``picks``: the hash kept for each window of ``length`` of its ``codes``."""
     run = (length + 1) // 2
     others = length - run
 
-    def hashed(word: Column, at: Column) -> Column:
-        return F.xxhash64(word, *(F.get("words", at + i) for i in range(1, run)))
-
-    def smallest(_: Column, at: Column) -> Column:
-        return F.array_min(F.slice("runs", at + 1, others + 1))
+    def joined(column: str, n: int, make: Callable[..., Column]) -> Column:
+        """``make`` of each element and the ``n`` after it."""
+        following = F.transform(column, lambda x, at: make(x, *(F.get(column, at + i) for i in range(1, n + 1))))
+        return F.slice(following if n else F.transform(column, make), F.lit(1), F.greatest(F.size(column) - n, F.lit(0)))
 
-    def without_last(column: str, n: int, make) -> Column:
-        return F.slice(F.transform(column, make), F.lit(1), F.greatest(F.size(column) - n, F.lit(0)))
-
-    runs = texts.withColumn("runs", without_last("words", run - 1, hashed))
-    return runs.withColumn("picks", without_last("runs", others, smallest)).drop("runs")
+    runs = texts.withColumn("runs", joined("codes", run - 1, lambda *codes: F.xxhash64(*codes)))
+    smallest = joined("runs", others, F.least) if others else F.col("runs")
+    return runs.withColumn("picks", smallest).drop("runs")
 
 
 def benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """Each distinct window of the items: its ``length``, its words as ``passage``, its hash and its ``items``."""
-    texts = benchmark.select(F.col("item_id").cast("string").alias("item"), words(F.col("text")).alias("words"))
-    texts = materialise(texts.filter(F.size("words") > 0), "items")
+    texts = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), "text")
+    texts = materialise(with_codes(texts).filter(F.size("words") > 0).drop("text"), "items")
     lengths = [row[0] for row in texts.select(F.least(F.size("words"), F.lit(window))).distinct().collect()]
     found = None
     for length in lengths or [window]:
@@ -54,17 +57,21 @@ def benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
         passages = F.transform("picks", lambda pick, at: F.struct(
             F.lit(length).alias("length"), pick.alias("pick"), F.array_join(F.slice("words", at + 1, length), " ").alias("passage")
         ))
-        some = with_picks(some, length).select(F.coalesce("item", F.lit("")).alias("item"), F.explode(passages).alias("w"))
+        some = with_picks(some, length).select("item", F.explode(passages).alias("w"))
         found = some if found is None else found.union(some)
     return found.select("w.*", "item").groupBy("length", "pick", "passage").agg(F.collect_set("item").alias("items"))
 
 
-def blocks(docs: DataFrame, window: int) -> DataFrame:
-    """The words of ``docs`` in blocks that start at word ``at`` and overlap by all but one word of a window."""
-    found = docs.withColumn("words", words(F.col("text"))).filter(F.size("words") > 0)
-    starts = F.sequence(F.lit(0), F.size("words") - 1, F.lit(BLOCK))
-    parts = F.transform(starts, lambda at: F.struct(at.alias("at"), F.slice("words", at + 1, BLOCK + window - 1).alias("words")))
-    return found.select("doc_id", "text_key", F.explode(parts).alias("part")).select("doc_id", "text_key", "part.*")
+def blocks(docs: DataFrame, window: int, columns: list[str]) -> DataFrame:
+    """The ``columns`` of ``docs`` in blocks that start at word ``at`` and overlap by all but one word of a window."""
+
+    def block(at: Column) -> Column:
+        return F.struct(at.alias("at"), *(F.slice(c, at + 1, BLOCK + window - 1).alias(c) for c in columns))
+
+    n_words = F.size("codes")
+    starts = F.when(n_words > 0, F.sequence(F.lit(0), n_words - 1, F.lit(BLOCK)))
+    parts = with_codes(docs).select("doc_id", "text_key", F.explode(F.transform(starts, block)).alias("part"))
+    return parts.select("doc_id", "text_key", "part.*")
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -83,7 +90,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     windows = materialise(benchmark_windows(benchmark, window), "windows")
     lengths = [row.length for row in windows.select("length").distinct().collect()] or [window]
 
-    parts, found = blocks(own, window), None
+    parts, found = blocks(own, window, ["codes"]), None
     for length in lengths:
         picks = with_picks(parts, length).select("doc_id", "text_key", "at", F.explode(F.array_distinct("picks")).alias("pick"))
         found = picks if found is None else found.union(picks)
@@ -118,7 +125,7 @@ def spans(docs: DataFrame, shared: DataFrame, windows: DataFrame, lengths: list[
     """
     suspects = left_join(docs, shared.select("doc_id", "text_key").distinct(), "left_semi")
     keys = ["doc_id", "text_key", "at"]
-    parts = blocks(suspects, window).alias("p").join(
+    parts = blocks(suspects, window, ["codes", "words"]).alias("p").join(
         shared.alias("s"), F.expr(" AND ".join(f"p.{key} <=> s.{key}" for key in keys))
     ).select("p.*", "s.shared")
     found = None
