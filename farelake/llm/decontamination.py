@@ -39,7 +39,7 @@ def with_picks(texts: DataFrame, length: int) -> DataFrame:
     def joined(column: str, n: int, make: Callable[..., Column]) -> Column:
         """``make`` of each element and the ``n`` after it."""
         following = F.transform(column, lambda x, at: make(x, *(F.get(column, at + i) for i in range(1, n + 1))))
-        return F.slice(following if n else F.transform(column, make), F.lit(1), F.greatest(F.size(column) - n, F.lit(0)))
+        return F.slice(following, F.lit(1), F.greatest(F.size(column) - n, F.lit(0)))
 
     runs = texts.withColumn("runs", joined("codes", run - 1, lambda *codes: F.xxhash64(*codes)))
     smallest = joined("runs", others, F.least) if others else F.col("runs")
