@@ -25,7 +25,7 @@ from farelake import contract, storage
 from farelake.operators import bounded
 from farelake.operators.conform import conform_all
 from farelake.operators.quality import partition_slice, valid_trips as _valid_view
-from farelake.plans import analytics, load, profile, views
+from farelake.plans import analytics, forecast, limits, load, profile, views
 from farelake.sources.footers import read_footer_chunks
 from farelake.sources.lake import lake_files, read_zones, scan_lake, trips_path
 from farelake.streaming import hourly, ingest
@@ -148,6 +148,15 @@ def month_rebuild(spark: SparkSession, data_dir: str, year: int = 2024, month: i
     return load.stored_month_rows(spark, root)
 
 
+def quality_limits_reprocess(
+    spark: SparkSession, data_dir: str, max_distance: float = 30.0, max_total: float = 2000.0
+) -> DataFrame:
+    """Load a new lake, flag its trips by other limits, and list per month which changed sides."""
+    root = storage.new_dir(spark, "limits")
+    load.load_all_months(spark, _raws(spark, data_dir), root, zones=_zone_source(spark, data_dir))
+    return limits.change_quality_limits(spark, root, max_distance, max_total)
+
+
 def month_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected months and whether each has a usable landed file."""
     return load.month_manifest(spark, _listing(spark, data_dir))
@@ -442,6 +451,16 @@ def daily_trips_rolling_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.daily_trips_rolling_week(_valid(spark, data_dir))
 
 
+def peak_active_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the most trips under way at one moment, and the first such moment."""
+    return analytics.peak_active_trips(_valid(spark, data_dir))
+
+
+def zone_demand_forecast(spark: SparkSession, data_dir: str, year: int = 2025, month: int = 11) -> DataFrame:
+    """Daily pickups per zone expected in a month, beside last week's and the actual ones."""
+    return forecast.zone_demand_forecast(spark, lake_root(spark, data_dir), year, month)
+
+
 def month_over_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly trips against the previous month and the same month a year before."""
     return analytics.month_over_month_growth(_valid(spark, data_dir))

@@ -124,6 +124,46 @@ def daily_trips_rolling_week(valid: DataFrame) -> DataFrame:
     ).orderBy("day")
 
 
+def peak_active_trips(valid: DataFrame) -> DataFrame:
+    """Per pickup day, the most trips under way at one moment, and the first such moment.
+
+    Every trip counts up at its pickup and down at its dropoff. These steps are
+    first added up per instant, then per hour, so the running total carried
+    from hour to hour runs over one row per hour of the calendar, and each hour
+    is swept on its own. A trip thus counts on every day it touches, however
+    long it lasts, without a row for each of them.
+    """
+    rides = valid.filter("tpep_dropoff_datetime > tpep_pickup_datetime")
+    steps = rides.select(F.inline(F.array(
+        F.struct(F.col("tpep_pickup_datetime").alias("at"), F.lit(1).alias("step"), F.lit(1).alias("pickups")),
+        F.struct(F.col("tpep_dropoff_datetime").alias("at"), F.lit(-1).alias("step"), F.lit(0).alias("pickups")),
+    )))
+    instants = steps.groupBy("at").agg(F.sum("step").alias("step"), F.sum("pickups").alias("pickups"))
+    # Midnight counts too, with the trips that came over from the day before.
+    midnights = rides.select(F.date_trunc("day", "tpep_pickup_datetime").cast("timestamp_ntz").alias("at")).distinct()
+    instants = instants.unionByName(midnights.selectExpr("at", "0L AS step", "0L AS pickups"))
+    instants = instants.withColumn("hour", F.date_trunc("hour", "at").cast("timestamp_ntz"))
+
+    earlier = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = instants.groupBy("hour").agg(F.sum("step").alias("net")).select(
+        "hour", F.coalesce(F.sum("net").over(earlier), F.lit(0)).alias("carried")
+    )
+    # Steps of one instant count together: the range ends with its last row.
+    so_far = Window.partitionBy("hour").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    swept = instants.withColumn("active", F.sum("step").over(so_far)).join(carried, "hour")
+    active = F.col("active") + F.col("carried")
+    return (
+        swept.groupBy(F.to_date("at").alias("day"))
+        .agg(
+            F.sum("pickups").alias("trips"),
+            F.max(active).alias("peak_trips"),
+            F.min(F.struct((-active).alias("fewer"), "at"))["at"].alias("peak_at"),
+        )
+        .filter("trips > 0")
+        .orderBy("day")
+    )
+
+
 def month_over_month_growth(valid: DataFrame) -> DataFrame:
     """Monthly trips against the previous month and the same month a year before.
 
@@ -582,6 +622,23 @@ SELECT d.day, d.trips,
        round((SELECT sum(e.trips) FROM daily e WHERE e.day BETWEEN d.day - 6 AND d.day) / 7.0, 2) AS avg_7d
 FROM daily d ORDER BY d.day"""
 
+PEAK_ACTIVE_TRIPS_SQL = _CTE + """
+, rides AS (
+  SELECT tpep_pickup_datetime AS pickup, tpep_dropoff_datetime AS dropoff FROM valid_trips
+  WHERE tpep_dropoff_datetime > tpep_pickup_datetime
+), steps AS (
+  SELECT pickup AS instant, 1 AS step FROM rides UNION ALL SELECT dropoff, -1 FROM rides
+  UNION ALL SELECT DISTINCT CAST(date_trunc('day', pickup) AS TIMESTAMP), 0 FROM rides
+), active AS (
+  SELECT DISTINCT instant, CAST(sum(step) OVER (ORDER BY instant) AS BIGINT) AS trips FROM steps
+), peaks AS (
+  SELECT CAST(instant AS DATE) AS day, trips AS peak_trips, instant AS peak_at FROM active
+  QUALIFY row_number() OVER (PARTITION BY CAST(instant AS DATE) ORDER BY trips DESC, instant) = 1
+)
+SELECT p.day, r.trips, p.peak_trips, p.peak_at
+FROM peaks p JOIN (SELECT CAST(pickup AS DATE) AS day, count(*) AS trips FROM rides GROUP BY 1) r ON r.day = p.day
+ORDER BY p.day"""
+
 MONTH_OVER_MONTH_GROWTH_SQL = _CTE + """
 , m AS (SELECT year, month, count(*) AS trips, year * 12 + month - 1 AS idx FROM valid_trips GROUP BY year, month)
 SELECT a.year, a.month, a.trips,

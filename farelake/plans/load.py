@@ -40,10 +40,12 @@ from farelake.operators.conform import (
     resolve_column,
     unfit_column,
 )
+from farelake.plans.limits import settle_months
 from farelake.sources.csv import read_csv_table
 from farelake.sources.lake import (
     lake_files,
     lake_month_counts,
+    quality_limits,
     read_zones,
     report_path,
     scan_lake,
@@ -315,7 +317,8 @@ def load_months(
         storage.write_text(spark, finished_path(root, *k), "")
     # One row per month to load, so it is small enough to broadcast.
     files = spark.createDataFrame([(file_name_of(*k), *k) for k in nonempty], "source_file string, year int, month int")
-    conformed = [conform(raw, files) for raw, missing in zip(raws, missing_by_era) if not missing]
+    limits = quality_limits(spark, root)
+    conformed = [conform(raw, files, *limits) for raw, missing in zip(raws, missing_by_era) if not missing]
     if nonempty and conformed:
         trips = reduce(lambda a, b: a.unionByName(b), conformed)
         try:
@@ -333,6 +336,7 @@ def load_months(
                 write_empty_month(spark, root, *k)
             except Exception as exc:
                 errors[k] = _message(exc)
+    settle_months(spark, root, [k for k in pending if k not in errors])
     for k in pending:
         status[k] = "failed" if k in errors else "ok"
         if k not in errors:

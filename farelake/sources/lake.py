@@ -9,6 +9,8 @@ Layout under a lake root (any Hadoop URI):
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,19 @@ def report_path(root: str) -> str:
     return f"{root.rstrip('/')}/ingest_report"
 
 
+def limits_path(root: str) -> str:
+    return f"{root.rstrip('/')}/quality_limits.json"
+
+
+def quality_limits(spark: SparkSession, root: str) -> tuple[float, float]:
+    """Largest plausible distance and amount of the lake's quality flag."""
+    record = storage.read_text(spark, limits_path(root))
+    if not record:
+        return contract.MAX_DISTANCE_MILES, contract.MAX_TOTAL_USD
+    limits = json.loads(record)
+    return limits["max_distance"], limits["max_total"]
+
+
 def scan_lake(spark: SparkSession, root: str, uniform: bool = True) -> DataFrame:
     """All stored trips under one declared schema.
 
@@ -116,6 +131,20 @@ def lake_files(spark: SparkSession, root: str) -> DataFrame:
     return listed
 
 
+def month_versions(spark: SparkSession, root: str) -> dict[tuple[int, int], str]:
+    """A digest of each lake month's files, which changes whenever the month is written again.
+
+    It covers names, lengths and times from a listing; no file is opened.
+    """
+    path = trips_path(root)
+    if not storage.exists(spark, path):
+        return {}
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path)
+    files = F.array_sort(F.collect_list(F.concat_ws("|", "path", "length", F.unix_micros("modificationTime"))))
+    versions = listed.groupBy("year", "month").agg(F.sha2(F.array_join(files, "\n"), 256).alias("version"))
+    return {(int(r.year), int(r.month)): r.version for r in versions.orderBy("year", "month").collect()}
+
+
 def lake_month_counts(spark: SparkSession, root: str) -> DataFrame:
     """Stored rows and flagged rows per lake month (reads only the flag)."""
     return (

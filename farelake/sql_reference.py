@@ -33,6 +33,7 @@ REFERENCE_SQL: dict[str, str] = {
     "zone_daily_pickups": a.ZONE_DAILY_PICKUPS_SQL,
     "monthly_zone_rollup": a.MONTHLY_ZONE_ROLLUP_SQL,
     "daily_trips_rolling_week": a.DAILY_TRIPS_ROLLING_WEEK_SQL,
+    "peak_active_trips": a.PEAK_ACTIVE_TRIPS_SQL,
     "month_over_month_growth": a.MONTH_OVER_MONTH_GROWTH_SQL,
     "zone_rank_by_borough": a.ZONE_RANK_BY_BOROUGH_SQL,
     "borough_flow_matrix": a.BOROUGH_FLOW_MATRIX_SQL,
