@@ -15,6 +15,8 @@ from farelake.llm.common import level, materialise
 from farelake.llm.components import connected_components
 
 CHAIN = 3
+#: Size of the table that says how common spots are.
+SLOTS = 2**18
 #: The commonest words of English, French, German and Spanish.
 ANCHORS = (
     "the of and to in is that it was for on are with as at be this by from or an a "
@@ -55,62 +57,109 @@ def length_cuts(percent: int) -> list[int]:
     return cuts
 
 
-def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
-    """Every pair ``a``, ``b`` of ``sets`` (``node``, ``spots``) that is at least ``percent`` alike, once.
+def slot(spot: Column) -> Column:
+    """Place of a spot in the table of counts."""
+    return F.pmod(spot, F.lit(SLOTS))
 
-    Two such sets share one of their rarest spots: so many that the others
-    alone can't reach the similarity. Only these spots are looked up, and only
-    within the set's own length partition and the one below.
+
+def rarity(rows: DataFrame) -> bytes:
+    """How common the ``spots`` of all rows are: one byte for each slot, that grows with the logarithm of its spots."""
+    counted = rows.select(F.explode("spots").alias("spot")).groupBy(slot(F.col("spot")).alias("slot")).agg(F.count("*").alias("n"))
+    every = counted.unionByName(rows.sparkSession.range(SLOTS).selectExpr("int(id) AS slot", "0L AS n"))
+    levels = every.groupBy("slot").agg(F.lpad(F.hex((4 * F.log2(F.sum("n") + 1)).cast("int")), 2, "0").alias("level"))
+    return levels.agg(F.unhex(F.array_join(F.sort_array(F.collect_list(F.struct("slot", "level")))["level"], ""))).first()[0]
+
+
+def rarest_spots(rows: DataFrame, percent: int) -> Column:
+    """So many of the rarest ``spots`` of a row that the others alone can't reach the similarity.
+
+    Spots share slots by hash, so the table of counts has a fixed size. Any
+    order that is the same for all sets gives right results; with this one few
+    sets have such a spot in common.
     """
-    posted = sets.select("node", F.size("spots").alias("n"), F.explode("spots").alias("spot"))
-    holders = posted.groupBy("spot").agg(F.count("*").alias("holders"))
-    rarest = Window.partitionBy("node").orderBy("holders", "spot")
-    ranked = posted.join(holders, "spot").withColumn("place", F.row_number().over(rarest))
-    searched = ranked.filter(f"place <= n - (n * {percent} + 99) div 100 + 1 AND holders > 1")
-    searched = materialise(searched.select("spot", "node", "n", level("n", length_cuts(percent)).alias("part")), "spots")
-
-    smaller = searched.select("spot", "part", F.col("node").alias("a"), F.col("n").alias("size_a"))
-    larger = searched.select(
-        "spot", F.explode(F.array("part", F.col("part") - 1)).alias("part"), F.col("node").alias("b"), F.col("n").alias("size_b")
-    )
-    comparable = f"(size_a < size_b OR size_a = size_b AND a < b) AND 100 * size_a >= {percent} * size_b"
-    pairs = smaller.join(larger, ["spot", "part"]).filter(comparable).select("a", "b").distinct()
-    first = sets.select(F.col("node").alias("a"), F.col("spots").alias("spots_a"))
-    second = sets.select(F.col("node").alias("b"), F.col("spots").alias("spots_b"))
+    table = F.lit(rarity(rows))
+    ranked = F.transform("spots", lambda spot: F.struct(F.substring(table, slot(spot) + 1, F.lit(1)).alias("n"), spot.alias("spot")))
+    searched = F.expr(f"int(size(spots) - (size(spots) * {percent} + 99) div 100 + 1)")
+    return F.slice(F.sort_array(ranked)["spot"], F.lit(1), searched)
+
+
+def alike(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """Those of the ``pairs`` ``a``, ``b`` whose spots are at least ``percent`` alike."""
+    pairs = materialise(pairs.distinct(), "pairs")
+    for side in ("a", "b"):
+        pairs = pairs.join(rows.select(F.col("node").alias(side), F.col("spots").alias(f"spots_{side}")), side)
     shared = F.size(F.array_intersect("spots_a", "spots_b"))
-    alike = 100 * shared >= percent * (F.size("spots_a") + F.size("spots_b") - shared)
-    return pairs.join(first, "a").join(second, "b").filter(alike).select("a", "b")
+    near = 100 * shared >= percent * (F.size("spots_a") + F.size("spots_b") - shared)
+    return materialise(pairs.filter(near).select("a", "b"), "similar")
+
+
+def similar_sets(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Connected components of the sets that are at least ``percent`` alike: ``node`` and ``component``.
+
+    Two such sets share one of their rarest spots. All sets that have a spot in
+    common are first compared with one of them, which settles groups of near
+    copies. Then sets in different components are compared with each other,
+    those of a spot's largest component only with sets outside it. So no link
+    between components is missed, and no group is compared in all its pairs.
+    Only sets of the same length partition or of neighbouring ones meet.
+    """
+    posted = sets.select("node", "n", level("n", length_cuts(percent)).alias("part"), F.explode("rarest").alias("spot"))
+    shared = posted.groupBy("spot").agg(F.count("*").alias("holders")).filter("holders > 1")
+    posted = materialise(posted.join(shared.select("spot"), "spot"), "spots")
+
+    centres = posted.groupBy("spot", "part").agg(F.min("node").alias("centre"))
+    stars = posted.join(centres, ["spot", "part"]).filter("node <> centre")
+    components = connected_components(alike(stars.select(F.col("node").alias("a"), F.col("centre").alias("b")), rows, percent))
+
+    # A zone holds one partition and the next.
+    own = posted.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    zones = own.withColumn("zone", F.explode(F.array("part", F.col("part") - 1)))
+    sizes = zones.groupBy("spot", "zone", "component").agg(F.count("*").alias("members"))
+    mixed = sizes.groupBy("spot", "zone").agg(F.max_by("component", "members").alias("largest"), F.count("*").alias("components"))
+    open_ = materialise(zones.join(mixed.filter("components > 1"), ["spot", "zone"]), "open")
+    across = f"""a.component <> b.component AND (a.part = a.zone OR b.part = b.zone)
+        AND 100 * least(a.n, b.n) >= {percent} * greatest(a.n, b.n)"""
+    pairs = open_.filter("component <> largest").alias("a").join(open_.alias("b"), ["spot", "zone"]).filter(across)
+    links = alike(pairs.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")), rows, percent)
+    return connected_components(links.union(components.select("component", "node")))
 
 
 def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Groups of documents whose sets of spots are at least ``percent`` alike.
 
-    Returns ``doc_id``, ``group_id`` (the smallest id reachable over links) and
-    ``n_links`` (other fingerprints that are alike) for every row. Documents
-    with the same fingerprint are compared once. A text without spots is like
-    equal texts only, and a null text is empty. A row with a null id takes part
-    as a copy only; without a copy its group is null.
+    Returns ``doc_id`` and ``group_id`` (the smallest id reachable over such
+    likenesses) for every row. Documents with the same fingerprint are compared
+    once. A text without spots is like equal texts only, and a null text is
+    empty. A row with a null id takes part as a copy only; without a copy its
+    group is null.
     """
     text = F.coalesce("text", F.lit(""))
     found = docs.select("doc_id", spots(text).alias("spots"), F.hash(text).alias("whole"))
     own = F.when(F.size("spots") > 0, F.col("spots")).otherwise(F.array("whole"))
-    return with_groups(found.select("doc_id", own.alias("spots")), percent).drop("spots")
+    return with_groups(found.select("doc_id", own.alias("spots")), percent).select("doc_id", "group_id")
 
 
 def with_groups(found: DataFrame, percent: int) -> DataFrame:
-    """``found`` (``doc_id``, ``spots`` and any others) with the ``group_id`` and ``n_links`` of each row."""
-    rows = found.withColumn("spots", F.array_sort("spots")).withColumn("key", F.md5(fingerprint(F.col("spots"))))
-    rows = materialise(rows, "fingerprints")
-    sets = rows.filter("doc_id IS NOT NULL").groupBy("key", "spots").agg(F.min("doc_id").alias("doc_id"))
-    # Ids can repeat with another text, so the key is part of the node.
-    sets = materialise(sets.select("key", F.struct("doc_id", "key").alias("node"), "spots"), "sets")
-
-    links = materialise(similar_sets(sets, percent), "similar")
-    ends = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
-    grouped = sets.select("key", "node").join(ends, "node", "left").join(connected_components(links), "node", "left")
-    grouped = grouped.select("key", F.coalesce("component", "node")["doc_id"].alias("group_id"), "n_links")
-    joined = rows.join(grouped, "key", "left").drop("key")
-    return joined.withColumn("n_links", F.coalesce("n_links", F.lit(0)).cast("long"))
+    """``found`` (``doc_id``, ``spots`` and any others), stored, with the ``group_id`` of each row."""
+    rows = found.withColumn("spots", F.array_sort("spots")).withColumn("key", F.unhex(F.md5(fingerprint(F.col("spots")))))
+    # Ids can repeat with another text, so a hash of the set is part of the node.
+    rows = materialise(rows.withColumn("node", F.struct("doc_id", F.hash("key").alias("set"))), "fingerprints")
+    named = rows.filter("doc_id IS NOT NULL")
+    sets = named.select("key", "node", F.size("spots").alias("n"), rarest_spots(rows, percent).alias("rarest"))
+    sets = materialise(sets.groupBy("key").agg(
+        F.min("node").alias("node"), F.first("n").alias("n"), F.first("rarest").alias("rarest"), F.count("*").alias("copies")
+    ), "sets")
+
+    components = similar_sets(named, sets, percent)
+    grouped = sets.select("key", "node", "copies").join(components, "node", "left")
+    nameless = rows.filter("doc_id IS NULL").select("key").distinct()
+    # Rows outside all groups need no partner in the join.
+    members = grouped.filter("copies > 1 OR component IS NOT NULL").unionByName(
+        grouped.filter("copies = 1 AND component IS NULL").join(nameless, "key", "left_semi")
+    )
+    group = F.coalesce("component", "node")["doc_id"].alias("group")
+    joined = rows.drop("node").join(members.select("key", group), "key", "left").drop("key")
+    return joined.withColumn("group_id", F.coalesce("group", "doc_id")).drop("group")
 
 
 def with_next(docs: DataFrame, block_rows: int = 2_000) -> DataFrame:
@@ -147,8 +196,8 @@ def compare_edits(docs: DataFrame, percent: int = 80) -> DataFrame:
     The edit replaces the second half of the text by the start of the next
     document's. Returns ``doc_id``, ``n_chars``, ``edited_sha256``, both
     fingerprints, and ``near_edited`` and ``near_next``: the likeness to the
-    edited copy and to the next document. ``group_id`` and ``n_links`` are those
-    of ``similar_documents`` over the whole table. A null text counts as empty,
+    edited copy and to the next document. ``group_id`` is that of
+    ``similar_documents`` over the whole table. A null text counts as empty,
     and equal texts have equal fingerprints.
     """
     half = (F.col("n_chars") / 2).cast("int")
@@ -168,8 +217,12 @@ def compare_edits(docs: DataFrame, percent: int = 80) -> DataFrame:
     )
     own, changed, other = map(F.col, ("own", "changed", "other"))
     compared = found.select(
-        "doc_id", "n_chars", "edited_sha256",
-        fingerprint(own).alias("fingerprint"), fingerprint(changed).alias("edited_fingerprint"),
-        likeness(own, changed).alias("near_edited"), likeness(own, other).alias("near_next"), own.alias("spots"),
+        "doc_id", "n_chars", F.unhex("edited_sha256").alias("edited_sha256"), own.alias("spots"), changed.alias("changed"),
+        likeness(own, changed).alias("near_edited"), likeness(own, other).alias("near_next"),
+    )
+    # The sets are stored as numbers; their longer strings are made last.
+    return with_groups(compared, percent).select(
+        "doc_id", "n_chars", F.lower(F.hex("edited_sha256")).alias("edited_sha256"),
+        fingerprint(F.col("spots")).alias("fingerprint"), fingerprint(F.col("changed")).alias("edited_fingerprint"),
+        "near_edited", "near_next", "group_id",
     )
-    return with_groups(compared, percent).drop("spots")

@@ -263,10 +263,10 @@ def test_similar_documents_equal_a_comparison_of_all_pairs(spark):
             reached |= fresh
             open_ += fresh
         group = min((j for j, s in sets if j is not None and s in reached), default=None)
-        want.append((i, group, len(near.get(own, ()))))
-    assert 20 < sum(n > 0 for _, _, n in want) < len(want)
+        want.append((i, group))
+    assert 20 < sum(bool(near.get(s)) for _, s in sets) < len(want)
     got = spot_signatures.similar_documents(table).collect()
     assert sorted(map(str, map(tuple, got))) == sorted(map(str, want))
-    compared = spot_signatures.compare_edits(table).select("doc_id", "group_id", "n_links").collect()
+    compared = spot_signatures.compare_edits(table).select("doc_id", "group_id").collect()
     assert sorted(map(str, map(tuple, compared))) == sorted(map(str, want))
     assert spot_signatures.similar_documents(table.limit(0)).count() == 0
