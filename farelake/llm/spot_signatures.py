@@ -124,6 +124,12 @@ def similar_sets(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return connected_components(links.union(components.select("component", "node")))
 
 
+def with_spots(texts: DataFrame, column: str, name: str) -> DataFrame:
+    """``texts`` with the spots of a text column; a text without spots is known by one hash of the whole."""
+    found = texts.withColumn(name, spots(F.col(column)))
+    return found.withColumn(name, F.when(F.size(name) > 0, F.col(name)).otherwise(F.array(F.hash(column))))
+
+
 def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Groups of documents whose sets of spots are at least ``percent`` alike.
 
@@ -133,10 +139,8 @@ def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
     empty. A row with a null id takes part as a copy only; without a copy its
     group is null.
     """
-    text = F.coalesce("text", F.lit(""))
-    found = docs.select("doc_id", spots(text).alias("spots"), F.hash(text).alias("whole"))
-    own = F.when(F.size("spots") > 0, F.col("spots")).otherwise(F.array("whole"))
-    return with_groups(found.select("doc_id", own.alias("spots")), percent).select("doc_id", "group_id")
+    found = with_spots(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), "text", "spots")
+    return with_groups(found.drop("text"), percent).select("doc_id", "group_id")
 
 
 def with_groups(found: DataFrame, percent: int) -> DataFrame:
@@ -163,7 +167,9 @@ def with_groups(found: DataFrame, percent: int) -> DataFrame:
 
 
 def with_next(docs: DataFrame, block_rows: int = 2_000) -> DataFrame:
-    """Every row with the text of the next document by descending ``doc_id``; the first follows the last.
+    """Every row with its ``own`` spots and the next document's ``next`` text and ``other`` spots.
+
+    Documents follow each other by descending ``doc_id``; the first follows the last.
 
     The ids are cut into blocks of about ``block_rows`` rows, at most 4,096
     blocks. Each also gets a copy of the first row of the block that follows,
@@ -185,9 +191,12 @@ def with_next(docs: DataFrame, block_rows: int = 2_000) -> DataFrame:
     borders = tops.select("doc_id", before.alias("block"))
     borrowed = rows.join(F.broadcast(borders), "doc_id").withColumn("borrowed", F.lit(True))
 
-    order = Window.partitionBy("block").orderBy("borrowed", F.desc("doc_id"), F.xxhash64("text"))
-    both = placed.withColumn("borrowed", F.lit(False)).unionByName(borrowed)
-    return both.withColumn("next", F.lead("text").over(order)).filter(~F.col("borrowed")).drop("block", "borrowed")
+    order = Window.partitionBy("block").orderBy("borrowed", F.desc("doc_id"), "tie")
+    both = placed.withColumn("borrowed", F.lit(False)).unionByName(borrowed).withColumn("tie", F.xxhash64("text"))
+    # Each text's spots are found once and then handed on.
+    followed = with_spots(both.withColumn("next", F.lead("text").over(order)), "text", "own")
+    followed = followed.withColumn("other", F.lead("own").over(order))
+    return followed.filter(~F.col("borrowed")).drop("block", "borrowed", "tie")
 
 
 def compare_edits(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -205,19 +214,10 @@ def compare_edits(docs: DataFrame, percent: int = 80) -> DataFrame:
     edited = with_next(docs).withColumn("n_chars", F.char_length("text")).withColumn(
         "edited", F.concat(start, F.substring("next", F.lit(1), half))
     )
-    sides = {"own": "text", "changed": "edited", "other": "next"}
-    found = edited.select(
-        "doc_id", F.col("n_chars").cast("long"), F.sha2("edited", 256).alias("edited_sha256"),
-        *(spots(F.col(text)).alias(side) for side, text in sides.items()),
-        *(F.hash(text).alias(text) for text in sides.values()),
-    )
-    # A text without spots is known by one hash of the whole.
-    found = found.withColumns(
-        {side: F.when(F.size(side) > 0, F.col(side)).otherwise(F.array(text)) for side, text in sides.items()}
-    )
+    found = with_spots(edited, "edited", "changed")
     own, changed, other = map(F.col, ("own", "changed", "other"))
     compared = found.select(
-        "doc_id", "n_chars", F.unhex("edited_sha256").alias("edited_sha256"), own.alias("spots"), changed.alias("changed"),
+        "doc_id", F.col("n_chars").cast("long"), F.unhex(F.sha2("edited", 256)).alias("edited_sha256"), own.alias("spots"), changed.alias("changed"),
         likeness(own, changed).alias("near_edited"), likeness(own, other).alias("near_next"),
     )
     # The sets are stored as numbers; their longer strings are made last.
