@@ -149,10 +149,16 @@ def finished_path(root: str, year: int, month: int) -> str:
 
 
 def finished_months(spark: SparkSession, root: str) -> set[tuple[int, int]]:
-    """Months whose last write into the lake has finished; an empty record is an unfinished write."""
+    """Months whose last write into the lake has finished; an empty record is an unfinished write.
+
+    A month without a record, as other loaders leave it, is finished if it has
+    a ``trips.parquet``: a file only takes that name once it is whole.
+    """
     records = storage.tree_status(spark, f"{root.rstrip('/')}/{FINISHED_FOLDER}")
-    found = (re.fullmatch(r"/(\d{4})-(\d{2})\.json", name) for name, length, _ in records if length)
-    return {(int(m[1]), int(m[2])) for m in found if m}
+    noted = {(int(m[1]), int(m[2])): length for name, length, _ in records if (m := re.fullmatch(r"/(\d{4})-(\d{2})\.json", name))}
+    whole = lake_files(spark, root).filter(F.col("path").endswith("/trips.parquet") & (F.col("length") > 0))
+    others = {(r.year, r.month) for r in whole.select("year", "month").distinct().collect()}
+    return {month for month, length in noted.items() if length} | (others - noted.keys())
 
 
 def _file_counts(raw: DataFrame, files: list[str]) -> DataFrame:

@@ -63,6 +63,8 @@ def scan_lake(spark: SparkSession, root: str, uniform: bool = True) -> DataFrame
         return (
             spark.read.schema(contract.TRIPS_SCHEMA)
             .option("basePath", path)
+            # Leftovers of stopped writes have other names.
+            .option("pathGlobFilter", "*.parquet")
             .parquet(path)
             .select(*contract.TRIP_COLUMNS)
         )

@@ -271,3 +271,22 @@ def test_all_months_of_the_rows_are_loaded_or_the_load_raises(spark, scratch):
     bad = trip(source_file=JAN, pickup=T(2024, 1, 3), passengers=2**40)
     with pytest.raises(RuntimeError, match="2024-01"):
         load.load_all_months(spark, [frame(spark, [later, bad])], os.path.join(scratch, "bad"))
+
+
+def test_a_half_written_lake_of_another_loader_is_completed(spark, scratch):
+    """January is whole under its final name; February has a leftover and some rows of a stopped write."""
+    whole = conform_all(_raws(spark))
+    for month, name in ((1, "trips.parquet"), (2, "trips.tmp"), (2, "part-0.parquet")):
+        folder = os.path.join(scratch, "trips", "year=2024", f"month={month}")
+        os.makedirs(folder, exist_ok=True)
+        rows = whole.filter(F.col("month") == month).drop("year", "month").toPandas()
+        (rows if month == 1 else rows.head(2)).to_parquet(os.path.join(folder, name), coerce_timestamps="us")
+    old = _mtimes(scratch)
+    months = listing(spark, [(2024, 1), (2024, 2)])
+    for status in ("ok", "skipped"):
+        report = _report(load.load_months(spark, _raws(spark), months, scratch, first=(2024, 1), last=(2024, 3)))
+        assert [report[2024, m].status for m in (1, 2, 3)] == ["skipped", status, "missing_source"]
+        assert [report[2024, m].rows_written for m in (1, 2)] == [11, 5]
+        assert sorted(map(str, scan_lake(spark, scratch).collect())) == sorted(map(str, whole.collect()))
+    new = _mtimes(scratch)
+    assert [path for path in old if new.get(path) == old[path]] == [os.path.join(scratch, "trips/year=2024/month=1/trips.parquet")]
