@@ -9,6 +9,7 @@ language's own texts is rejected.
 """
 
 import re
+import sys
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from uuid import uuid4
@@ -23,8 +24,10 @@ from farelake.llm.common import hash_runs, kept_in_worker, materialise, per_text
 
 ORDER = 4
 START, END = "\x02", "\x03"
+#: Numbers such as fractions and circled digits, which regular expressions take for letters.
+NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
 #: Longer runs of letters are cut into parts of this length.
-WORD = re.compile(r"[^\W\d_]{1,32}")
+WORD = re.compile(rf"[^\W\d_{NUMBERS}]{{1,32}}")
 REMEMBERED_WORDS = 400_000
 #: Texts with fewer letters and word ends are too short to be rejected.
 REJECT_FROM = 40

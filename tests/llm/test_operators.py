@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from farelake.llm import exact_dedup, forced_bpe, near_dedup, packing, sharding, spot_signatures, token_counts, warc
 from farelake.llm.common import tokenizer_file
-from farelake.llm.language_id import train_identifier
+from farelake.llm.language_id import WORD, train_identifier
 from farelake.llm.toxicity import Lexicon, train_toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, kept string, digest string"
@@ -189,6 +189,18 @@ def test_damaged_records_are_reported():
         assert warc.parse_record(bad)[-1]
 
 
+def test_letters_are_no_numbers():
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    assert "".join(WORD.findall(every)) == "".join(filter(str.isalpha, every))
+
+
+def test_language_of_texts_without_letters(spark):
+    texts = ["½ ② ² 12 ٣", "", None, "the house and the garden"]
+    rows = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    found = rows.select("doc_id", train_identifier(rows)(F.col("text")).alias("found")).orderBy("doc_id").collect()
+    assert [r.found.lang_pred for r in found] == ["und", "und", "und", "en"]
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(1)
     makers = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "ein", "ung", "ber"]}
