@@ -97,17 +97,18 @@ def similar_sets(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Connected components of the sets that are at least ``percent`` alike: ``node`` and ``component``.
 
     Two such sets share one of their rarest spots. All sets that have a spot in
-    common are first compared with one of them, which settles groups of near
-    copies. Then sets in different components are compared with each other,
+    common are first compared with the one that shares most with others, usually
+    the original, which settles groups of near copies. Then sets in different components are compared with each other,
     those of a spot's largest component only with sets outside it. So no link
     between components is missed, and no group is compared in all its pairs.
     Only sets of the same length partition or of neighbouring ones meet.
     """
     posted = sets.select("node", "n", level("n", length_cuts(percent)).alias("part"), F.explode("rarest").alias("spot"))
     shared = posted.groupBy("spot").agg(F.count("*").alias("holders")).filter("holders > 1")
-    posted = materialise(posted.join(shared.select("spot"), "spot"), "spots")
+    posted = materialise(posted.join(shared, "spot"), "spots")
 
-    centres = posted.groupBy("spot", "part").agg(F.min("node").alias("centre"))
+    weights = posted.groupBy("node").agg(F.sum("holders").alias("weight"))
+    centres = posted.join(weights, "node").groupBy("spot", "part").agg(F.max_by("node", F.struct("weight", "node")).alias("centre"))
     stars = posted.join(centres, ["spot", "part"]).filter("node <> centre")
     components = connected_components(alike(stars.select(F.col("node").alias("a"), F.col("centre").alias("b")), rows, percent))
 
