@@ -15,6 +15,11 @@ from farelake.llm.common import level, materialise
 from farelake.llm.components import connected_components
 
 CHAIN = 3
+MARK = "#"
+#: Outlines of a set, a power of two.
+OUTLINES = 4
+#: Sets that each of a group is compared with first.
+CENTRES = 8
 #: Size of the table that says how common spots are.
 SLOTS = 2**18
 #: The commonest words of English, French, German and Spanish.
@@ -27,12 +32,13 @@ ANCHORS = (
 
 
 def spots(text: Column, chain: int = CHAIN) -> Column:
-    """Distinct hashes of the spots of ``text``."""
-    anchor = f" (?:{'|'.join(dict.fromkeys(ANCHORS))})(?= )"
+    """Distinct hashes of the spots of ``text``, each of ``chain`` content words."""
     words = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}]+", " "), F.lit(" "))
-    following = rf"(?:(?:{anchor}){{0,8}}+ \p{{L}}++){{{chain}}}"
-    found = F.regexp_extract_all(words, F.lit(f"(?={anchor}( \\p{{L}}++{following}))"), F.lit(1))
-    return F.array_distinct(F.transform(found, lambda spot: F.hash(F.regexp_replace(spot, anchor, ""))))
+    # One mark stands for an anchor, so that runs of any length are skipped.
+    marked = F.regexp_replace(words, f" (?:{'|'.join(dict.fromkeys(ANCHORS))})(?= )", MARK)
+    following = rf" \p{{L}}++(?:{MARK}*+ \p{{L}}++){{{chain - 1}}}"
+    found = F.regexp_extract_all(marked, F.lit(f"{MARK}(?=({following}))"), F.lit(1))
+    return F.array_distinct(F.transform(found, lambda spot: F.hash(F.translate(spot, MARK, ""))))
 
 
 def fingerprint(found: Column) -> Column:
@@ -57,6 +63,22 @@ def length_cuts(percent: int) -> list[int]:
     return cuts
 
 
+def outline(number: int) -> Column:
+    """64 of the bits that tell sets apart: each of the ``spots`` flips one bit of one outline."""
+    bit = f"shiftleft(if(shiftright(spot, 6) & {OUTLINES - 1} = {number}, 1L, 0L), spot & 63)"
+    return F.expr(f"aggregate(spots, 0L, (bits, spot) -> bits ^ {bit})").alias(f"bits{number}")
+
+
+def may_be_alike(a: str, b: str, percent: int) -> str:
+    """SQL condition that holds for all sets that are ``percent`` alike, and for few others.
+
+    The bits in which two outlines differ never outnumber the spots in which
+    the sets do.
+    """
+    bits = " + ".join(f"bit_count({a}.bits{k} ^ {b}.bits{k})" for k in range(OUTLINES))
+    return f"{100 + percent} * ({bits}) <= {100 - percent} * ({a}.n + {b}.n) AND 100 * least({a}.n, {b}.n) >= {percent} * greatest({a}.n, {b}.n)"
+
+
 def slot(spot: Column) -> Column:
     """Place of a spot in the table of counts."""
     return F.pmod(spot, F.lit(SLOTS))
@@ -97,19 +119,22 @@ def similar_sets(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Connected components of the sets that are at least ``percent`` alike: ``node`` and ``component``.
 
     Two such sets share one of their rarest spots. All sets that have a spot in
-    common are first compared with one of them, which settles groups of near
+    common are first compared with a few of them, which settles groups of near
     copies. Then sets in different components are compared with each other,
     those of a spot's largest component only with sets outside it. So no link
     between components is missed, and no group is compared in all its pairs.
-    Only sets of the same length partition or of neighbouring ones meet.
+    Only sets of the same length partition or of neighbouring ones meet, and
+    only pairs whose outlines allow the similarity leave the join.
     """
-    posted = sets.select("node", "n", level("n", length_cuts(percent)).alias("part"), F.explode("rarest").alias("spot"))
+    outlines = [f"bits{k}" for k in range(OUTLINES)]
+    posted = sets.select("node", "n", *outlines, level("n", length_cuts(percent)).alias("part"), F.explode("rarest").alias("spot"))
     shared = posted.groupBy("spot").agg(F.count("*").alias("holders")).filter("holders > 1")
     posted = materialise(posted.join(shared.select("spot"), "spot"), "spots")
 
-    centres = posted.groupBy("spot", "part").agg(F.min("node").alias("centre"))
-    stars = posted.join(centres, ["spot", "part"]).filter("node <> centre")
-    components = connected_components(alike(stars.select(F.col("node").alias("a"), F.col("centre").alias("b")), rows, percent))
+    dealt = posted.groupBy("spot", "part", F.pmod(F.hash("node"), F.lit(CENTRES)))
+    centres = dealt.agg(F.min(F.struct("node", "n", *outlines)).alias("centre")).select("spot", "part", "centre.*")
+    stars = posted.alias("a").join(centres.alias("b"), ["spot", "part"]).filter(f"a.node <> b.node AND {may_be_alike('a', 'b', percent)}")
+    components = connected_components(alike(in_order(stars), rows, percent))
 
     # A zone holds one partition and the next.
     own = posted.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -117,11 +142,14 @@ def similar_sets(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     sizes = zones.groupBy("spot", "zone", "component").agg(F.count("*").alias("members"))
     mixed = sizes.groupBy("spot", "zone").agg(F.max_by("component", "members").alias("largest"), F.count("*").alias("components"))
     open_ = materialise(zones.join(mixed.filter("components > 1"), ["spot", "zone"]), "open")
-    across = f"""a.component <> b.component AND (a.part = a.zone OR b.part = b.zone)
-        AND 100 * least(a.n, b.n) >= {percent} * greatest(a.n, b.n)"""
+    across = f"a.component <> b.component AND (a.part = a.zone OR b.part = b.zone) AND {may_be_alike('a', 'b', percent)}"
     pairs = open_.filter("component <> largest").alias("a").join(open_.alias("b"), ["spot", "zone"]).filter(across)
-    links = alike(pairs.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")), rows, percent)
-    return connected_components(links.union(components.select("component", "node")))
+    return connected_components(alike(in_order(pairs), rows, percent).union(components.select("component", "node")))
+
+
+def in_order(pairs: DataFrame) -> DataFrame:
+    """The nodes of joined rows ``a`` and ``b``, the smaller one first."""
+    return pairs.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
 
 
 def with_spots(texts: DataFrame, column: str, name: str) -> DataFrame:
@@ -149,10 +177,10 @@ def with_groups(found: DataFrame, percent: int) -> DataFrame:
     # Ids can repeat with another text, so a hash of the set is part of the node.
     rows = materialise(rows.withColumn("node", F.struct("doc_id", F.hash("key").alias("set"))), "fingerprints")
     named = rows.filter("doc_id IS NOT NULL")
-    sets = named.select("key", "node", F.size("spots").alias("n"), rarest_spots(rows, percent).alias("rarest"))
-    sets = materialise(sets.groupBy("key").agg(
-        F.min("node").alias("node"), F.first("n").alias("n"), F.first("rarest").alias("rarest"), F.count("*").alias("copies")
-    ), "sets")
+    outlines = map(outline, range(OUTLINES))
+    sets = named.select("key", "node", F.struct(F.size("spots").alias("n"), rarest_spots(rows, percent).alias("rarest"), *outlines).alias("set"))
+    sets = sets.groupBy("key").agg(F.min("node").alias("node"), F.first("set").alias("set"), F.count("*").alias("copies"))
+    sets = materialise(sets.select("key", "node", "copies", "set.*"), "sets")
 
     components = similar_sets(named, sets, percent)
     grouped = sets.select("key", "node", "copies").join(components, "node", "left")

@@ -172,6 +172,27 @@ def test_fingerprints_follow_the_text(docs):
     assert by_id[10].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
 
 
+def test_spots_are_chains_behind_anchors(spark):
+    run = " the" * 3_000  # a run of anchors, however long, is one gap
+    texts = ["On the red,fox of 12 hills sat", f"on{run} red fox{run} hills{run} sat", "on red fox"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select(spot_signatures.spots(F.col("text")).alias("s")).collect()
+    chains = [(" red fox hills",), (" fox hills sat",)]
+    want = [r[0] for r in spark.createDataFrame(chains, "chain string").select(F.hash("chain")).collect()]
+    assert [r.s for r in rows] == [want[:1], want[:1], []]
+
+
+def test_outlines_rule_out_no_similar_sets(spark):
+    rng = random.Random(8)
+    sets = [[rng.randrange(-(2**31), 2**31) for _ in range(n)] for n in (1, 9, 45, 300) for _ in range(5)]
+    rows = [(i, s[rng.randrange(len(s) // 9 + 1) :] + [rng.randrange(2**31)] * (i % 2)) for i in range(400) for s in [sets[i % 20]]]
+    table = spark.createDataFrame(rows, "node int, spots array<int>").withColumn("n", F.size("spots"))
+    table = table.select("*", *map(spot_signatures.outline, range(spot_signatures.OUTLINES)))
+    left = table.alias("a").join(table.alias("b"), F.expr(spot_signatures.may_be_alike("a", "b", 80))).select("a.node", "b.node").collect()
+    kept, full = {tuple(r) for r in left}, [set(s) for _, s in rows]
+    near = {(i, j) for i, a in enumerate(full) for j, b in enumerate(full) if 100 * len(a & b) >= 80 * len(a | b)}
+    assert len(near) > 1_000 and near <= kept and len(kept) < 3 * len(near)
+
+
 def test_pages_return_whole_from_archives(spark, scratch):
     html = ["<p>ä</p>" * 50, "<p>ä</p>" * 50, None, "", "other"]
     pages = spark.createDataFrame([(i, f"http://x/{i}\n", h) for i, h in enumerate(html)], "page_id long, url string, html string")
