@@ -70,8 +70,10 @@ def test_corpus_keeps_one_of_texts_that_are_four_fifths_alike(spark):
     assert sorted(r.doc_id for r in left.collect()) == [1, 3]
 
 
-def test_exact_copies(docs):
-    rows = exact_dedup.mark_copies(docs, bucket_entries=2).collect()
+@pytest.mark.parametrize("hashed", [F.xxhash64, lambda text: F.lit(7).cast("long"), lambda text: F.length(text).cast("long") * -(2**40)])
+def test_exact_copies(docs, hashed):
+    """The second hash is the same for all texts, the third for texts of equal length."""
+    rows = exact_dedup.mark_copies(docs, 2, hashed).collect()
     groups = defaultdict(list)
     for i, text in ODD:
         groups[text or ""].append(i)
@@ -84,6 +86,16 @@ def test_exact_copies(docs):
     assert sorted(map(str, map(tuple, rows))) == sorted(map(str, want))
 
 
+def test_directory_splits_only_overfull_buckets(spark):
+    starts = [0, 1, 2, 3, 4, 5, 6, 7, 8 << 4, 12 << 4]  # first eight bits of the hashes
+    hashes = spark.createDataFrame([((s << 56) - (s >> 7 << 64), 9 if s == 7 else 1) for s in starts], "hash long, rows long")
+    table, depth = exact_dedup.directory(hashes, 2)
+    assert depth == 7
+    buckets = {r.slot: (r.bucket, r.pieces) for r in table.collect()}
+    want = {k: (1 << 7 | k, 3 if k == 3 else 1) for k in range(4)} | {8 << 3: (0b110, 1), 12 << 3: (0b111, 1)}
+    assert buckets == want
+
+
 def test_token_ids_and_counts_equal_the_libraries(docs):
     path = tokenizer_file("word_bpe_49k.json")
     library = Tokenizer.from_file(path)
