@@ -2,6 +2,7 @@
 
     python -m farelake jobs
     python -m farelake run revenue_by_year /data/landed [--rows 20]
+    python -m farelake run top_pickup_zones /data/landed --set year=2023 --set month=7 --set k=5
     python -m farelake sql /data/landed "SELECT year, count(*) FROM valid_trips GROUP BY year"
     python -m farelake load-root /data/storage
 
@@ -35,6 +36,15 @@ def _job_names() -> list[str]:
     )
 
 
+def _choice(text: str) -> tuple[str, object]:
+    """A parameter of a job from ``name=value``: a number, numbers separated by commas, or text."""
+    name, _, value = text.partition("=")
+    numbers = value.split(",")
+    if not all(n.isdecimal() for n in numbers):
+        return name, value
+    return name, tuple(map(int, numbers)) if len(numbers) > 1 or name == "years" else int(value)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="farelake", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -44,6 +54,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("data_dir")
     run.add_argument("--rows", type=int, default=20)
     run.add_argument("--json", action="store_true", help="print rows as JSON records")
+    run.add_argument("--set", type=_choice, action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job, such as month=7")
     sql = sub.add_parser("sql", help="run SQL over the trips, valid_trips and zones views")
     sql.add_argument("data_dir")
     sql.add_argument("text")
@@ -59,7 +70,10 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "run":
         if args.name not in _job_names():
             parser.error(f"unknown job {args.name!r}; see `python -m farelake jobs`")
-        df = getattr(jobs, args.name)(spark, args.data_dir)
+        job, choices = getattr(jobs, args.name), dict(args.set)
+        if unknown := choices.keys() - list(inspect.signature(job).parameters)[2:]:
+            parser.error(f"{args.name} has no parameter {', '.join(sorted(unknown))}")
+        df = job(spark, args.data_dir, **choices)
         if args.json:
             for r in json_records(df).limit(args.rows).collect():
                 print(r.record)

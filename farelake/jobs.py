@@ -326,13 +326,13 @@ def lake_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def adhoc_sql_bounded(spark: SparkSession, data_dir: str, text: str = "SELECT * FROM valid_trips") -> DataFrame:
-    """Register ``trips``, ``valid_trips`` and ``zones`` over a lake root."""
+    """The bounded result of a SQL text over the views ``trips``, ``valid_trips`` and ``zones``."""
     views.register_views(spark, lake_root(spark, data_dir))
     return views.adhoc_sql(spark, text)
 
 
 def month_slice_bounded(spark: SparkSession, data_dir: str, year: int = 2024, month: int = 1) -> DataFrame:
-    """At most ``cap`` rows of ``df`` plus a ``truncated`` flag on every row."""
+    """Trips of one month up to the result's row limit, with a ``truncated`` flag on every row."""
     return bounded.bounded_result(partition_slice(_trips(spark, data_dir), year, month), contract.RESULT_CAP)
 
 
@@ -359,14 +359,14 @@ def trips_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.trips_by_month(_valid(spark, data_dir))
 
 
-def trips_in_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def trips_in_month(spark: SparkSession, data_dir: str, year: int = 2024, month: int = 1) -> DataFrame:
     """Valid trips of one month: always exactly one row, 0 when empty."""
-    return analytics.trips_in_month(_valid(spark, data_dir))
+    return analytics.trips_in_month(_valid(spark, data_dir), year, month)
 
 
-def month_across_years(spark: SparkSession, data_dir: str) -> DataFrame:
+def month_across_years(spark: SparkSession, data_dir: str, month: int = 4, years: tuple[int, ...] = (2019, 2020, 2025)) -> DataFrame:
     """One calendar month across chosen years: trips, mean miles, mean total."""
-    return analytics.month_across_years(_valid(spark, data_dir))
+    return analytics.month_across_years(_valid(spark, data_dir), month, years)
 
 
 def weekday_hour_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -379,9 +379,9 @@ def trips_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.trips_by_hour(_valid(spark, data_dir))
 
 
-def top_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_pickup_zones(spark: SparkSession, data_dir: str, year: int = 2024, month: int = 1, k: int = 10) -> DataFrame:
     """The k busiest pickup zones of a month, grouped by borough and zone names."""
-    return analytics.top_pickup_zones(_valid(spark, data_dir), _zones(spark, data_dir))
+    return analytics.top_pickup_zones(_valid(spark, data_dir), _zones(spark, data_dir), year, month, k)
 
 
 def airport_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -389,9 +389,9 @@ def airport_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.airport_pickups(_valid(spark, data_dir), _zones(spark, data_dir))
 
 
-def trips_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+def trips_by_borough(spark: SparkSession, data_dir: str, year: int = 2024, month: int = 1) -> DataFrame:
     """Pickups per borough in one month, busiest first."""
-    return analytics.trips_by_borough(_valid(spark, data_dir), _zones(spark, data_dir))
+    return analytics.trips_by_borough(_valid(spark, data_dir), _zones(spark, data_dir), year, month)
 
 
 def card_tip_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -404,9 +404,9 @@ def congestion_fee_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.congestion_fee_by_month(_valid(spark, data_dir))
 
 
-def suspect_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def suspect_sample(spark: SparkSession, data_dir: str, year: int = 2024, month: int = 1, n: int = 20) -> DataFrame:
     """Up to n flagged trips of one month: distance and total."""
-    return analytics.suspect_sample(_trips(spark, data_dir))
+    return analytics.suspect_sample(_trips(spark, data_dir), year, month, n)
 
 
 def zone_daily_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -476,9 +476,9 @@ def borough_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.borough_flow_matrix(_valid(spark, data_dir), _zones(spark, data_dir))
 
 
-def top_zone_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_zone_pairs(spark: SparkSession, data_dir: str, year: int = 2024, month: int = 1, k: int = 20) -> DataFrame:
     """The k most frequent pickup-dropoff zone pairs of a month."""
-    return analytics.top_zone_pairs(_valid(spark, data_dir))
+    return analytics.top_zone_pairs(_valid(spark, data_dir), year, month, k)
 
 
 def payment_mix_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

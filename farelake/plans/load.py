@@ -21,6 +21,7 @@ rewrites nothing.
 
 from __future__ import annotations
 
+import itertools
 import json
 import math
 import re
@@ -181,16 +182,24 @@ def _file_counts(raw: DataFrame, files: list[str]) -> DataFrame:
     )
 
 
-def _with_slices(trips: DataFrame, slices: dict[tuple[int, int], int]) -> DataFrame:
-    """Add ``slice``: which equal pickup-time part of its month a row falls in."""
+def _writer(month_rows: dict[tuple[int, int], int], rows_per_file: int, tasks: int) -> Column:
+    """Which of the ``tasks`` writes a trip: each writes about as many rows, of pickup times without gaps.
+
+    A month is cut into equal pickup-time slices of about ``rows_per_file`` rows.
+    """
+    first = min((12 * y + m for y, m in month_rows), default=0)
+    last = max((12 * y + m for y, m in month_rows), default=0)
+    rows = [month_rows.get(((i - 1) // 12, (i - 1) % 12 + 1), 0) for i in range(first, last + 1)]
+    before = [0, *itertools.accumulate(rows)]
+    slices = [max(1, math.ceil(n / rows_per_file)) for n in rows]
+
+    def of_month(values: list[int]) -> Column:
+        return F.get(F.lit(values), 12 * F.col("year") + F.col("month") - first).cast("bigint")
+
     start, end = month_bounds(F.col("year"), F.col("month"))
-    n = F.lit(1)
-    for (y, m), k in slices.items():
-        if k > 1:
-            n = F.when((F.col("year") == y) & (F.col("month") == m), F.lit(k)).otherwise(n)
-    span = F.timestamp_diff("MICROSECOND", start, end)
     offset = F.timestamp_diff("MICROSECOND", start, F.col(contract.SORT_COLUMN))
-    return trips.withColumn("slice", F.floor(offset * n / span).cast("int"))
+    part = F.floor(offset * of_month(slices) / F.timestamp_diff("MICROSECOND", start, end))
+    return F.floor((of_month(before) + part * of_month(rows) / of_month(slices)) * tasks / max(1, before[-1])).cast("int")
 
 
 def write_months(
@@ -202,21 +211,19 @@ def write_months(
 ) -> None:
     """Replace the lake partitions of the months present in ``trips``.
 
-    Each month is cut into ceil(rows / rows_per_file) pickup-time slices; one
-    task writes one slice, sorted by pickup, so files of a month cover
-    disjoint time ranges and row-group statistics prune one-day filters.
+    Each month is cut into ceil(rows / rows_per_file) pickup-time slices. A
+    task writes slices that follow each other, sorted by pickup, so files of a
+    month cover disjoint time ranges and row-group statistics prune one-day filters.
     Partitions of months not in ``trips`` are untouched.
     """
-    slices = {k: max(1, math.ceil(n / rows_per_file)) for k, n in month_rows.items()}
+    slices = sum(max(1, math.ceil(n / rows_per_file)) for n in month_rows.values())
     # Enough tasks to use every core, never more than there are slices;
     # small months share a task, each still written as its own sorted file.
     cores = trips.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(sum(slices.values()), max(cores, math.ceil(sum(month_rows.values()) / rows_per_file))))
-    sliced = _with_slices(trips, slices)
+    tasks = max(1, min(slices, max(cores, math.ceil(sum(month_rows.values()) / rows_per_file))))
     (
-        sliced.repartition(tasks, "year", "month", "slice")
+        trips.repartitionById(tasks, _writer(month_rows, rows_per_file, tasks))
         .sortWithinPartitions("year", "month", contract.SORT_COLUMN)
-        .drop("slice")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "zstd")

@@ -10,11 +10,13 @@ Layout under a lake root (any Hadoop URI):
 from __future__ import annotations
 
 import json
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake import contract, storage
+from farelake.sources.listing import FINISHED_FOLDER
 
 
 def trips_path(root: str) -> str:
@@ -42,23 +44,24 @@ def quality_limits(spark: SparkSession, root: str) -> tuple[float, float]:
     return limits["max_distance"], limits["max_total"]
 
 
-def scan_lake(spark: SparkSession, root: str, uniform: bool = True) -> DataFrame:
+def scan_lake(spark: SparkSession, root: str, uniform: bool | None = None) -> DataFrame:
     """All stored trips under one declared schema.
 
     ``year`` and ``month`` come from the folder names. Filters on them prune
     folders; other filters and the column list reach the Parquet scan. An
     empty lake gives an empty table with the same schema.
 
-    ``uniform`` says every stored file has the declared types, as the loader
-    writes them; the declared schema is then given to the reader directly.
-    For a lake whose files may store other types (written by other tools or
-    older loads), pass ``uniform=False``: files are grouped by stored schema
-    from their footers, each group is read with its own schema and cast to
-    the declared one, and the groups are unioned.
+    ``uniform`` says every stored file has the declared types; the declared
+    schema is then given to the reader directly. Otherwise files are grouped by
+    stored schema from their footers, each group is read with its own schema
+    and cast to the declared one, and the groups are unioned. By default the
+    files are uniform if this loader wrote every month, as its records say.
     """
     path = trips_path(root)
     if not storage.exists(spark, path):
         return spark.createDataFrame([], contract.TRIPS_SCHEMA)
+    if uniform is None:
+        uniform = not _foreign_months(spark, root)
     if uniform:
         return (
             spark.read.schema(contract.TRIPS_SCHEMA)
@@ -71,6 +74,14 @@ def scan_lake(spark: SparkSession, root: str, uniform: bool = True) -> DataFrame
     return _scan_mixed(spark, path)
 
 
+def _foreign_months(spark: SparkSession, root: str) -> set[tuple[int, int]]:
+    """Months in the lake that this loader has no record of, from two listings."""
+    held = storage.matching(spark, f"{trips_path(root)}/year=*/month=*")
+    noted = storage.matching(spark, f"{root.rstrip('/')}/{FINISHED_FOLDER}/*.json")
+    months = {tuple(map(int, re.findall(r"=(\d+)", path)[-2:])) for path in held}
+    return months - {tuple(map(int, path[-12:-5].split("-"))) for path in noted}
+
+
 def _scan_mixed(spark: SparkSession, path: str) -> DataFrame:
     from farelake.sources.footers import read_footer_chunks
 

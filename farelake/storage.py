@@ -80,6 +80,12 @@ def remove_own(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths of the files and folders that match a glob pattern."""
+    fs, p = _path(spark, pattern)
+    return [str(status.getPath().toString()) for status in fs.globStatus(p) or []]
+
+
 def empty_files(spark: SparkSession, root: str, pattern: str) -> list[tuple[str, int, int]]:
     """Zero-byte files matching ``pattern`` under ``root``: (relative path, 0, mtime ms).
 

@@ -134,7 +134,7 @@ def test_lake_scan_casts_files_that_store_other_types(spark, scratch):
     wide = row.withColumn("passenger_count", F.lit(3).cast("bigint")).withColumn("trip_distance", F.lit(2).cast("float"))
     wide.write.parquet(os.path.join(trips_path(root), "year=2024", "month=1"))
     row.withColumn("passenger_count", F.lit(2)).write.parquet(os.path.join(trips_path(root), "year=2024", "month=2"))
-    out = scan_lake(spark, root, uniform=False)
+    out = scan_lake(spark, root)
     assert out.schema == contract.TRIPS_SCHEMA
     got = sorted((r.passenger_count, r.trip_distance, r.month) for r in out.collect())
     assert got == [(2, None, 2), (3, 2.0, 1)]

@@ -290,3 +290,26 @@ def test_a_half_written_lake_of_another_loader_is_completed(spark, scratch):
         assert sorted(map(str, scan_lake(spark, scratch).collect())) == sorted(map(str, whole.collect()))
     new = _mtimes(scratch)
     assert [path for path in old if new.get(path) == old[path]] == [os.path.join(scratch, "trips/year=2024/month=1/trips.parquet")]
+
+
+def test_files_of_a_month_cover_disjoint_times(spark, scratch):
+    """Also where a task writes several slices of a month."""
+    rows = spark.range(3_000).select(
+        *[(F.expr("timestamp_ntz'2024-02-01' + make_interval(0, 0, 0, 0, 0, 0, id * 1600)") if f.name == contract.SORT_COLUMN
+           else F.lit(2) if f.name == "month" else F.lit(2024) if f.name == "year"
+           else F.lit(None)).cast(f.dataType).alias(f.name) for f in contract.TRIPS_SCHEMA.fields]
+    ).filter(f"{contract.SORT_COLUMN} < timestamp_ntz'2024-03-01'")
+    count = rows.count()
+    load.write_months(rows, scratch, {(2024, 2): count}, rows_per_file=count // 40)
+    written = spark.read.parquet(os.path.join(scratch, "trips")).groupBy(F.input_file_name().alias("file"))
+    spans = written.agg(F.min(contract.SORT_COLUMN).alias("low"), F.max(contract.SORT_COLUMN).alias("high"), F.count("*").alias("rows")).orderBy("low").collect()
+    assert len(spans) > 20 and sum(r.rows for r in spans) == count and max(r.rows for r in spans) <= count // 20
+    assert all(a.high < b.low for a, b in zip(spans, spans[1:], strict=False))
+
+
+def test_writers_share_months_by_rows(spark):
+    """Small months share a writer, and a split month does not wait behind them."""
+    months = {(2023, 12): 10, (2024, 1): 80, (2024, 2): 10}
+    times = spark.createDataFrame([("2023-12-05", 2023, 12), ("2024-01-01", 2024, 1), ("2024-01-31 23:00:00", 2024, 1), ("2024-02-29", 2024, 2)], "t string, year int, month int")
+    task = load._writer(months, 20, 5)
+    assert [r[0] for r in times.withColumn(contract.SORT_COLUMN, F.col("t").cast("timestamp_ntz")).orderBy("t").select(task).collect()] == [0, 0, 3, 4]

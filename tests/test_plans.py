@@ -52,12 +52,12 @@ def test_zone_join_is_broadcast(spark, lake, capsys):
 def test_load_input_joins_file_months_by_broadcast(spark, sf01, capsys):
     from farelake import contract
     from farelake.operators.conform import conform
-    from farelake.plans.load import _with_slices, file_name_of
+    from farelake.plans.load import _writer, file_name_of
 
     raw = spark.read.parquet(f"{sf01}/trip_records_b.parquet")
     files = spark.createDataFrame([(file_name_of(2024, m), 2024, m) for m in range(1, 13)],
                                   "source_file string, year int, month int")
-    sliced = _with_slices(conform(raw, files), {}).repartition(12, "year", "month", "slice")
+    sliced = conform(raw, files).repartitionById(12, _writer({(2024, m): 10 for m in range(1, 13)}, 4, 12))
     plan = _plan(sliced.sortWithinPartitions("year", "month", contract.SORT_COLUMN), capsys)
     assert "BroadcastHashJoin" in plan and "year(cast(tpep_pickup_datetime" in plan
     assert plan.count("Exchange (") - plan.count("BroadcastExchange (") == 1

@@ -7,6 +7,7 @@ import json
 import pytest
 from pyspark.errors import AnalysisException, ParseException
 
+from farelake import jobs
 from farelake.operators.bounded import bounded_result, json_records
 from farelake.plans import load, views
 from tests.rows import T, frame, listing, trip
@@ -104,5 +105,11 @@ def test_command_line_runs_a_job_and_sql(spark, capsys):
     assert main(["run", "zone_preview", folder, "--json", "--rows", "3"]) == 0
     lines = capsys.readouterr().out.strip().splitlines()
     assert len(lines) == 3 and all(json.loads(x)["LocationID"] for x in lines)
+    assert main(["run", "top_pickup_zones", folder, "--json", "--set", "year=2023", "--set", "month=7", "--set", "k=2"]) == 0
+    found = [json.loads(x) for x in capsys.readouterr().out.strip().splitlines()]
+    want = jobs.top_pickup_zones(spark, folder, 2023, 7, 2).collect()
+    assert len(want) == 2 and found == [r.asDict() for r in want]
+    with pytest.raises(SystemExit):
+        main(["run", "trips_by_year", folder, "--set", "month=7"])
     assert main(["sql", folder, "SELECT count(*) AS n FROM zones"]) == 0
     assert "265" in capsys.readouterr().out
