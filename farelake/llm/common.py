@@ -62,7 +62,7 @@ def shipped_file(spark: SparkSession, path: str):
         return spark.sparkContext.broadcast(file.read())
 
 
-def level(value: str, cuts: list[int] | None) -> Column:
+def level(value: str, cuts: list[int] | list[str] | None) -> Column:
     """How many of the ``cuts`` lie below ``value``; 0 for null."""
     if not cuts:
         return F.lit(0)

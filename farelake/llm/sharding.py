@@ -62,12 +62,22 @@ def hilbert_index(levels: list[Column], bits: int = BITS) -> Column:
     return F.aggregate(F.array(*corners), start, step, lambda walked: walked["index"])
 
 
-def sort_key(df: DataFrame, name: str) -> Column:
-    """A number that sorts as the column does: strings by their first seven bytes, null first."""
-    if df.schema[name].dataType.typeName() != "string":
-        return F.coalesce(F.col(name).cast("long"), F.lit(-(1 << 62)))
-    start = F.hex(F.substring(F.encode(F.coalesce(name, F.lit("")), "UTF-8"), 1, 7))
-    return F.conv(F.rpad(start, 14, "0"), 16, 10).cast("long")
+def string_cuts(df: DataFrame, name: str, steps: list[float]) -> list[str]:
+    """The values of a string column below which these shares of all rows lie.
+
+    The distinct values are sorted over all tasks; only the cuts leave Spark.
+    """
+    counts = df.groupBy(F.coalesce(name, F.lit("")).alias("value")).agg(F.count("*").alias("rows"))
+    ranged = materialise(counts.repartitionByRange("value").withColumn("range", F.spark_partition_id()), "values")
+    sums = ranged.groupBy("range").agg(F.sum("rows").alias("held"))
+    before = F.sum("held").over(Window.orderBy("range")) - F.col("held")
+    within = F.sum("rows").over(Window.partitionBy("range").orderBy("value"))
+    # As many rows as the sort has tasks.
+    upto = ranged.withColumn("within", within).join(F.broadcast(sums.select("range", before.alias("before"))), "range")
+    upto = upto.select("value", (F.col("before") + F.col("within")).alias("upto"))
+    total = df.count()
+    cuts = upto.agg(*(F.min(F.when(F.col("upto") >= share * total, F.col("value"))).alias(f"cut{i}") for i, share in enumerate(steps)))
+    return [cut for cut in cuts.first() if cut is not None]
 
 
 def assign_shards(docs: DataFrame, dimensions: list[str], shards: int) -> DataFrame:
@@ -82,7 +92,8 @@ def assign_shards(docs: DataFrame, dimensions: list[str], shards: int) -> DataFr
     text = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     keys = [f"key{i}" for i in range(len(dimensions) + 1)]
     size = (F.octet_length(text) + 1).cast("long")
-    values = [size, *(sort_key(docs, name) for name in dimensions)]
+    named = [docs.schema[name].dataType.typeName() == "string" for name in dimensions]
+    values = [size, *(F.col(name) if string else F.col(name).cast("long") for name, string in zip(dimensions, named, strict=True))]
     measured = docs.select(
         "doc_id", size.alias("size"), F.crc32(text).alias("text_crc32"),
         *(v.alias(k) for v, k in zip(values, keys, strict=True)),
@@ -90,7 +101,11 @@ def assign_shards(docs: DataFrame, dimensions: list[str], shards: int) -> DataFr
     measured = materialise(measured, "measured")
 
     steps = [i / (1 << BITS) for i in range(1, 1 << BITS)]
-    total, *bounds = measured.agg(F.count("*"), *(F.percentile_approx(k, steps) for k in keys)).first()
+    strings = {key for key, string in zip(keys[1:], named, strict=True) if string}
+    numbers = [F.percentile_approx(key, steps).alias(key) for key in keys if key not in strings]
+    found = measured.agg(F.count("*").alias("total"), *numbers).first()
+    total = found.total
+    bounds = [string_cuts(measured, key, steps) if key in strings else found[key] for key in keys]
     levels = [level(key, cuts) for key, cuts in zip(keys, bounds, strict=True)]
     celled = measured.withColumn("cell", hilbert_index(levels).cast("long"))
 

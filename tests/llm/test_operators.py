@@ -173,6 +173,17 @@ def test_shards_are_even_and_gapless(docs):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_strings_with_a_common_start_get_their_own_levels(spark):
+    rng = random.Random(9)
+    values = [f"https://example.org/{rng.choice('aaaaabcdéz')}{rng.randrange(40)}" for _ in range(900)] + [None] * 100
+    table = spark.createDataFrame([(v,) for v in values], "source string").repartition(7)
+    steps = [i / 16 for i in range(1, 16)]
+    ordered = sorted(v or "" for v in values)
+    assert sharding.string_cuts(table, "source", steps) == [ordered[-int(-share * 1000 // 1) - 1] for share in steps]
+    docs = table.withColumn("doc_id", F.monotonically_increasing_id()).withColumn("text", F.lit("same"))
+    assert sharding.assign_shards(docs, ["source"], 4).select("cell").distinct().count() >= 14
+
+
 def test_fingerprints_follow_the_text(docs):
     rows = [r for r in spot_signatures.compare_edits(docs).collect() if r.doc_id]
     by_id = {r.doc_id: r for r in rows}
