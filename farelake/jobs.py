@@ -195,20 +195,26 @@ def out_of_month_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streaming
 
 
-def _stream_sources(data_dir: str) -> list[ingest.StreamSource]:
-    return [ingest.StreamSource(data_dir.rstrip("/"), f"trip_records_{e}.parquet") for e in ERAS]
+def _stream_sources(spark: SparkSession, data_dir: str) -> list[ingest.StreamSource]:
+    """The landed eras, each stored as one file or as a folder of part files."""
+    base = data_dir.rstrip("/")
+    names = [f"trip_records_{e}.parquet" for e in ERAS]
+    return [
+        ingest.StreamSource(f"{base}/{n}", "*") if storage.is_folder(spark, f"{base}/{n}") else ingest.StreamSource(base, n)
+        for n in names
+    ]
 
 
 def streaming_month_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed eras into a new lake and return its content."""
     work = storage.new_dir(spark, "stream-ingest")
-    return ingest.ingest_available(spark, _stream_sources(data_dir), f"{work}/lake", f"{work}/checkpoint")
+    return ingest.ingest_available(spark, _stream_sources(spark, data_dir), f"{work}/lake", f"{work}/checkpoint")
 
 
 def streaming_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed eras into the hourly demand table and return it."""
     work = storage.new_dir(spark, "stream-hourly")
-    return hourly.run_hourly_demand(spark, _stream_sources(data_dir), f"{work}/table", f"{work}/checkpoint")
+    return hourly.run_hourly_demand(spark, _stream_sources(spark, data_dir), f"{work}/table", f"{work}/checkpoint")
 
 
 # ---------------------------------------------------------------- files

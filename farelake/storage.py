@@ -23,6 +23,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def file_status(spark: SparkSession, path: str) -> tuple[int, int] | None:
     """(length, modification time in ms) of a file or folder, None if absent."""
     fs, p = _path(spark, path)

@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from farelake import jobs
 from farelake.operators.conform import conform
 from farelake.streaming import hourly, ingest
 from tests.conftest import data_dir
@@ -113,3 +114,19 @@ def test_hourly_table_has_wall_clock_hours_and_survives_a_replayed_batch(spark,
     table = hourly.read_hourly_demand(spark, path)
     assert dict(table.dtypes)["hour_start"] == "timestamp_ntz"
     assert sorted(tuple(r) for r in table.collect()) == [(rows[0][0], 161, 5), (rows[1][0], None, 4)]
+
+
+def test_streams_read_eras_stored_as_folders_of_part_files(spark, scratch):
+    for era in jobs.ERAS:
+        table = pq.read_table(os.path.join(data_dir("sf0.001"), f"trip_records_{era}.parquet"))
+        if era == "b":
+            pq.write_table(table, os.path.join(scratch, "trip_records_b.parquet"))
+            continue
+        folder = os.path.join(scratch, f"trip_records_{era}.parquet")
+        os.makedirs(folder)
+        pq.write_table(table.slice(0, 100), os.path.join(folder, "part-0.parquet"))
+        pq.write_table(table.slice(100), os.path.join(folder, "part-1.parquet"))
+    trips = jobs.conformed_trips(spark, data_dir("sf0.001"))
+    hours = hourly.hourly_counts(trips)
+    for got, want in [(jobs.streaming_hourly_demand(spark, scratch), hours)]:
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
