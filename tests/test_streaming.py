@@ -128,5 +128,5 @@ def test_streams_read_eras_stored_as_folders_of_part_files(spark, scratch):
         pq.write_table(table.slice(100), os.path.join(folder, "part-1.parquet"))
     trips = jobs.conformed_trips(spark, data_dir("sf0.001"))
     hours = hourly.hourly_counts(trips)
-    for got, want in [(jobs.streaming_hourly_demand(spark, scratch), hours)]:
+    for got, want in [(jobs.streaming_month_ingest(spark, scratch), trips), (jobs.streaming_hourly_demand(spark, scratch), hours)]:
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
