@@ -26,13 +26,20 @@ ORDER = 4
 START, END = "\x02", "\x03"
 #: Numbers such as fractions and circled digits, which regular expressions take for letters.
 NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-#: Longer runs of letters are cut into parts of this length.
-WORD = re.compile(rf"[^\W\d_{NUMBERS}]{{1,32}}")
+#: Longer runs of letters are cut into parts of 32. A pattern tests characters from U+10000 on one by one, so it has none.
+WORD = re.compile(rf"[^\W\d_{''.join(c for c in NUMBERS if c < '\U00010000')}]{{1,32}}")
+HIGH = re.compile("[\U00010000-\U0010ffff]")
+HIGH_NUMBERS = {c for c in NUMBERS if c >= "\U00010000"}
 REMEMBERED_WORDS = 400_000
 #: Texts with fewer letters and word ends are too short to be rejected.
 REJECT_FROM = 40
 
 
+def words_of(text: str) -> list[str]:
+    """The runs of letters of ``text``, in lower case."""
+    return WORD.findall(HIGH.sub(lambda c: " " if c[0] in HIGH_NUMBERS else c[0], text.lower()))
+
+
 def letter_counts(docs: DataFrame) -> DataFrame:
     """How often each sequence of four letters occurs per ``lang``, over all of ``docs``."""
 
@@ -51,7 +58,7 @@ def letter_counts(docs: DataFrame) -> DataFrame:
 
         for part in parts:
             for lang, text in zip(part["lang"], part["text"], strict=True):
-                words[lang].update(WORD.findall(text.decode("utf-8", "replace").lower()))
+                words[lang].update(words_of(text.decode("utf-8", "replace")))
                 if sum(map(len, words.values())) > REMEMBERED_WORDS:
                     yield flush()
         yield flush()
@@ -168,7 +175,7 @@ class TextScorer:
 
     def entropies(self, text: str) -> tuple[np.ndarray, int] | None:
         """Cross-entropy per letter in every language, and the letters counted; None without letters."""
-        words = WORD.findall(text.lower())
+        words = words_of(text)
         if not words:
             return None
         if len(self.rows) > REMEMBERED_WORDS:

@@ -64,7 +64,9 @@ from farelake.sources.listing import (
 from farelake.sources.raw import read_groups, screen_landed_files
 
 # Rows per written file; a month with more rows is split into time slices.
-ROWS_PER_FILE = 8_000_000
+ROWS_PER_FILE = 2_000_000
+# Rows of small months that one task sorts and writes, about 200 bytes of memory each.
+ROWS_PER_TASK = 1_000_000
 
 
 def file_name_of(year: int, month: int) -> str:
@@ -217,10 +219,10 @@ def write_months(
     Partitions of months not in ``trips`` are untouched.
     """
     slices = sum(max(1, math.ceil(n / rows_per_file)) for n in month_rows.values())
-    # Enough tasks to use every core, never more than there are slices;
-    # small months share a task, each still written as its own sorted file.
+    # Enough tasks to use every core and to bound what each sorts, never more than there
+    # are slices; small months share a task, each still written as its own sorted file.
     cores = trips.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(slices, max(cores, math.ceil(sum(month_rows.values()) / rows_per_file))))
+    tasks = max(1, min(slices, max(cores, math.ceil(sum(month_rows.values()) / min(rows_per_file, ROWS_PER_TASK)))))
     (
         trips.repartitionById(tasks, _writer(month_rows, rows_per_file, tasks))
         .sortWithinPartitions("year", "month", contract.SORT_COLUMN)

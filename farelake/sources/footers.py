@@ -23,13 +23,16 @@ CHUNK_SCHEMA = (
 
 
 UNREADABLE = "unreadable: "
+#: Column chunks that a Python worker holds before it hands them on.
+CHUNKS_AT_ONCE = 10_000
 
 
-def read_footers(spark: SparkSession, root: str, glob: str = "*.parquet") -> DataFrame:
+def read_footers(spark: SparkSession, root: str, glob: str = "*.parquet", first_groups: bool = False) -> DataFrame:
     """Column-chunk metadata of every Parquet file under ``root``, with marker rows.
 
     A file whose footer cannot be read gives one row with ``row_group_id``
-    -1 and the error in ``type``.
+    -1 and the error in ``type``. With ``first_groups`` only the first row group
+    of each file is listed, which is enough to know the file's columns.
     """
     base = storage.qualify(spark, root).rstrip("/")
     files = (
@@ -39,7 +42,7 @@ def read_footers(spark: SparkSession, root: str, glob: str = "*.parquet") -> Dat
         .load(base)
         .select("path", F.expr(f"substring(path, {len(base) + 2})").alias("file_name"))
     )
-    unreadable = UNREADABLE
+    unreadable, at_once = UNREADABLE, CHUNKS_AT_ONCE
     columns = ["file_name", "row_group_id", "row_group_num_rows", "path_in_schema", "type",
                "total_compressed_size", "total_uncompressed_size"]
 
@@ -67,26 +70,31 @@ def read_footers(spark: SparkSession, root: str, glob: str = "*.parquet") -> Dat
                     # corrupt file does not fail the whole footer job.
                     out.append((name, -1, 0, None, f"{unreadable}{type(exc).__name__}: {exc}", 0, 0))
                     continue
-                for g in range(meta.num_row_groups):
+                for g in range(min(meta.num_row_groups, 1) if first_groups else meta.num_row_groups):
                     rg = meta.row_group(g)
                     for c in range(rg.num_columns):
                         col = rg.column(c)
                         out.append((name, g, rg.num_rows, col.path_in_schema, col.physical_type,
                                     col.total_compressed_size, col.total_uncompressed_size))
+                    if len(out) >= at_once:
+                        yield pd.DataFrame(out, columns=columns)
+                        out = []
             yield pd.DataFrame(out, columns=columns)
 
     spread = files.repartition(max(1, spark.sparkContext.defaultParallelism), F.col("path"))
     return spread.mapInPandas(footer_rows, CHUNK_SCHEMA)
 
 
-def read_footer_chunks(spark: SparkSession, root: str, glob: str = "*.parquet") -> DataFrame:
+def read_footer_chunks(
+    spark: SparkSession, root: str, glob: str = "*.parquet", first_groups: bool = False
+) -> DataFrame:
     """Column-chunk metadata of every Parquet file under ``root``; fails if a footer can't be read.
 
     ``file_name`` is the file's path relative to ``root`` (just its name for
     files directly in it, ``year=Y/month=M/part-...`` in a lake).
     """
     failure = F.raise_error(F.concat_ws(": ", "file_name", "type")).cast("boolean")
-    return read_footers(spark, root, glob).filter(F.when(F.col("row_group_id") >= 0, True).otherwise(failure))
+    return read_footers(spark, root, glob, first_groups).filter(F.when(F.col("row_group_id") >= 0, True).otherwise(failure))
 
 
 def unreadable_files(footers: DataFrame) -> DataFrame:

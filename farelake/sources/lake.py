@@ -85,7 +85,7 @@ def _foreign_months(spark: SparkSession, root: str) -> set[tuple[int, int]]:
 def _scan_mixed(spark: SparkSession, path: str) -> DataFrame:
     from farelake.sources.footers import read_footer_chunks
 
-    chunks = read_footer_chunks(spark, path).filter(F.col("row_group_id") == 0)
+    chunks = read_footer_chunks(spark, path, first_groups=True)
     prints = chunks.groupBy("file_name").agg(
         F.concat_ws(",", F.array_sort(F.collect_list(F.concat_ws(":", "path_in_schema", "type")))).alias("fp")
     )

@@ -29,8 +29,7 @@ def screen_landed_files(
     from footers on the executors; only one short fingerprint or error per
     file reaches the driver.
     """
-    footers = read_footers(spark, root, glob)
-    first = footers.filter(F.col("row_group_id") <= 0)
+    first = read_footers(spark, root, glob, first_groups=True)
     prints = first.groupBy("file_name").agg(
         F.min("row_group_id").alias("rg"),
         F.concat_ws(",", F.array_sort(F.collect_list(F.concat_ws(":", "path_in_schema", "type")))).alias("fp"),

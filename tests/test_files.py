@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from farelake import contract
 from farelake.operators.conform import conform_all
 from farelake.plans import load, profile
+from farelake.sources import footers
 from farelake.sources.footers import read_footer_chunks, read_footers, unreadable_files
 from farelake.sources.lake import lake_files, scan_lake, trips_path
 from farelake.sources.listing import list_storage
@@ -151,3 +153,14 @@ def test_copied_chunk_rows_count_once(spark):
     assert (volume.files, volume.bytes) == (1, 2_000_000)
     counts = profile.footer_row_counts(chunks).collect()[0]
     assert (counts.num_rows, counts.row_groups) == (10, 1)
+
+
+def test_first_row_groups_tell_the_columns_of_files_with_many_groups(spark, scratch, monkeypatch):
+    monkeypatch.setattr(footers, "CHUNKS_AT_ONCE", 7)
+    table = pa.table({"a": list(range(50)), "b": ["x"] * 50})
+    for name in ("one", "two"):
+        pq.write_table(table, os.path.join(scratch, f"{name}.parquet"), row_group_size=1)
+    first = footers.read_footer_chunks(spark, scratch, first_groups=True).select("file_name", "row_group_id", "path_in_schema")
+    assert sorted(map(tuple, first.collect())) == [(f"{f}.parquet", 0, c) for f in ("one", "two") for c in "ab"]
+    every = footers.read_footer_chunks(spark, scratch)
+    assert every.count() == every.distinct().count() == 2 * 50 * 2
