@@ -165,11 +165,11 @@ def finished_months(spark: SparkSession, root: str) -> set[tuple[int, int]]:
 
 
 def _file_counts(raw: DataFrame, files: list[str]) -> DataFrame:
-    """Rows per landed file and pickup month, with a column that has an ``unfit`` value, if any.
+    """Rows per landed file, pickup month and column that has an ``unfit`` value (NULL if all fit).
 
-    The result has one row per (file, calendar month of pickup), a few per
-    file, so the caller can tell kept from dropped rows without evaluating
-    the month rule on every row.
+    The result has a few rows per file, so the caller can tell kept from
+    dropped rows without evaluating the month rule on every row. All texts are
+    grouping keys: the largest of a text would make Spark sort every landed row.
     """
     sf = resolve_column(raw, contract.SOURCE_FILE_COLUMN)
     pu = resolve_column(raw, "tpep_pickup_datetime")
@@ -179,9 +179,8 @@ def _file_counts(raw: DataFrame, files: list[str]) -> DataFrame:
     else:
         pickup = F.col(pu).cast("timestamp_ntz")
         idx = F.year(pickup) * 12 + F.month(pickup) - 1
-    return scoped.groupBy(F.col(sf).alias("source_file"), idx.alias("pickup_month")).agg(
-        F.count(F.lit(1)).alias("rows"), F.max(unfit_column(raw)).alias("unfit")
-    )
+    keys = F.col(sf).alias("source_file"), idx.alias("pickup_month"), unfit_column(raw).alias("unfit")
+    return scoped.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def _writer(month_rows: dict[tuple[int, int], int], rows_per_file: int, tasks: int) -> Column:
@@ -312,7 +311,8 @@ def load_months(
         missing_by_era.append(missing)
         per_era.append(_file_counts(raw, landed).withColumn("era", F.lit(len(per_era))))
     # One job counts every era; the scans run side by side.
-    for row in reduce(lambda a, b: a.unionByName(b), per_era).collect() if per_era else []:
+    file_counts = reduce(lambda a, b: a.unionByName(b), per_era).collect() if per_era else []
+    for row in sorted(file_counts, key=lambda r: r.unfit or "", reverse=True):
         key = _month_of(row.source_file)
         if key is None:
             continue

@@ -313,3 +313,14 @@ def test_writers_share_months_by_rows(spark):
     times = spark.createDataFrame([("2023-12-05", 2023, 12), ("2024-01-01", 2024, 1), ("2024-01-31 23:00:00", 2024, 1), ("2024-02-29", 2024, 2)], "t string, year int, month int")
     task = load._writer(months, 20, 5)
     assert [r[0] for r in times.withColumn(contract.SORT_COLUMN, F.col("t").cast("timestamp_ntz")).orderBy("t").select(task).collect()] == [0, 0, 3, 4]
+
+
+def test_counting_landed_rows_does_not_sort_them(spark, capsys):
+    """A sort would hold every landed row of a file in one task's memory."""
+    # A passenger count too large for INT, made up for the test.
+    rows = [trip(source_file=JAN), trip(source_file=JAN), trip(source_file=JAN, passengers=2**40)]
+    counts = load._file_counts(frame(spark, rows), [JAN])
+    counts.explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "Sort" not in plan
+    assert sorted((r.rows, r.unfit) for r in counts.collect()) == [(1, "passenger_count"), (2, None)]
