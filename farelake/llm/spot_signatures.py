@@ -79,6 +79,15 @@ def may_be_alike(a: str, b: str, percent: int) -> str:
     return f"{100 + percent} * ({bits}) <= {100 - percent} * ({a}.n + {b}.n) AND 100 * least({a}.n, {b}.n) >= {percent} * greatest({a}.n, {b}.n)"
 
 
+def may_meet_first(a: str, b: str, percent: int) -> str:
+    """SQL condition that holds where two sets that are ``percent`` alike have their first spot in common.
+
+    Up to a set's ``place`` they share nothing, so the similarity must come from
+    the rest. Sets that share many spots then meet at few of them.
+    """
+    return f"{100 + percent} * least({a}.n - {a}.place, {b}.n - {b}.place) >= {percent} * ({a}.n + {b}.n)"
+
+
 def slot(spot: Column) -> Column:
     """Place of a spot in the table of counts."""
     return F.pmod(spot, F.lit(SLOTS))
@@ -123,11 +132,12 @@ def similar_sets(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     copies. Then sets in different components are compared with each other,
     those of a spot's largest component only with sets outside it. So no link
     between components is missed, and no group is compared in all its pairs.
+    Of the spots that two sets share, only the first ones bring them together.
     Only sets of the same length partition or of neighbouring ones meet, and
     only pairs whose outlines allow the similarity leave the join.
     """
     outlines = [f"bits{k}" for k in range(OUTLINES)]
-    posted = sets.select("node", "n", *outlines, level("n", length_cuts(percent)).alias("part"), F.explode("rarest").alias("spot"))
+    posted = sets.select("node", "n", *outlines, level("n", length_cuts(percent)).alias("part"), F.posexplode("rarest").alias("place", "spot"))
     shared = posted.groupBy("spot").agg(F.count("*").alias("holders")).filter("holders > 1")
     posted = materialise(posted.join(shared.select("spot"), "spot"), "spots")
 
@@ -142,7 +152,7 @@ def similar_sets(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     sizes = zones.groupBy("spot", "zone", "component").agg(F.count("*").alias("members"))
     mixed = sizes.groupBy("spot", "zone").agg(F.max_by("component", "members").alias("largest"), F.count("*").alias("components"))
     open_ = materialise(zones.join(mixed.filter("components > 1"), ["spot", "zone"]), "open")
-    across = f"a.component <> b.component AND (a.part = a.zone OR b.part = b.zone) AND {may_be_alike('a', 'b', percent)}"
+    across = f"a.component <> b.component AND (a.part = a.zone OR b.part = b.zone) AND {may_meet_first('a', 'b', percent)} AND {may_be_alike('a', 'b', percent)}"
     pairs = open_.filter("component <> largest").alias("a").join(open_.alias("b"), ["spot", "zone"]).filter(across)
     return connected_components(alike(in_order(pairs), rows, percent).union(components.select("component", "node")))
 

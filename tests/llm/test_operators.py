@@ -216,6 +216,17 @@ def test_outlines_rule_out_no_similar_sets(spark):
     assert len(near) > 1_000 and near <= kept and len(kept) < 3 * len(near)
 
 
+def test_alike_sets_meet_at_their_first_common_spot_and_few_others(spark):
+    sets = {1: list(range(100)), 2: list(range(90)), 3: [*range(10), *range(200, 290)], 4: [*range(-10, 0), *range(90)]}
+    rows = [(node, len(spots), place, spot) for node, spots in sets.items() for place, spot in enumerate(spots)]
+    posted = spark.createDataFrame(rows, "node int, n int, place int, spot int")
+    meet = F.expr(f"a.node < b.node AND {spot_signatures.may_meet_first('a', 'b', 80)}")
+    met = posted.alias("a").join(posted.alias("b"), "spot").filter(meet).select("a.node", "b.node", "spot").collect()
+    first = {pair: min(spot for *nodes, spot in met if tuple(nodes) == pair) for pair in {(a, b) for a, b, _ in met}}
+    assert {(1, 2), (1, 4), (2, 4)} <= first.keys() and set(first.values()) == {0}
+    assert max(spot for *_, spot in met) < 15
+
+
 def test_pages_return_whole_from_archives(spark, scratch):
     html = ["<p>ä</p>" * 50, "<p>ä</p>" * 50, None, "", "other"]
     pages = spark.createDataFrame([(i, f"http://x/{i}\n", h) for i, h in enumerate(html)], "page_id long, url string, html string")
