@@ -116,7 +116,9 @@ def _complete(spark: SparkSession, root: str, change: dict, months_at_once: int)
     flag = suspect_flag(F.col("trip_distance"), F.col("total_amount"), change["max_distance"], change["max_total"])
     for i in range(0, len(waiting), months_at_once):
         months, copy = waiting[i : i + months_at_once], storage.new_dir(spark, "flags")
-        _write(in_months(scan_lake(spark, root), months).withColumn("is_suspect", flag), copy)
+        # The copy has no folders by month, so no task has to sort what it read.
+        flagged = in_months(scan_lake(spark, root), months).withColumn("is_suspect", flag)
+        flagged.write.option("compression", "zstd").parquet(copy)
         for month in months:
             _note(spark, root, change, month, copy)
         _replace(spark, root, change, months, copy)
@@ -126,14 +128,17 @@ def _complete(spark: SparkSession, root: str, change: dict, months_at_once: int)
 
 
 def _replace(spark: SparkSession, root: str, change: dict, months: list[Month], copy: str) -> None:
+    from farelake.plans.load import deal_months
+
     copied = spark.read.schema(contract.TRIPS_SCHEMA).parquet(copy).select(*contract.TRIP_COLUMNS)
-    _write(in_months(copied, months), trips_path(root))
+    rows = {(year, month): trips for year, month, trips, *_ in change["months"] if (year, month) in months}
+    _write(deal_months(in_months(copied, months), rows), trips_path(root))
     for month in months:
         _note(spark, root, change, month, "done")
 
 
 def _write(trips: DataFrame, path: str) -> None:
-    """Replace the months of ``trips``; each task sorts the rows it read, so nothing is shuffled."""
+    """Replace the months of ``trips``; each task sorts the rows it was dealt."""
     (
         trips.sortWithinPartitions(*contract.PARTITION_COLUMNS, contract.SORT_COLUMN)
         .write.mode("overwrite")

@@ -203,6 +203,20 @@ def _writer(month_rows: dict[tuple[int, int], int], rows_per_file: int, tasks: i
     return F.floor((of_month(before) + part * of_month(rows) / of_month(slices)) * tasks / max(1, before[-1])).cast("int")
 
 
+def deal_months(trips: DataFrame, month_rows: dict[tuple[int, int], int], rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Deal trips to the tasks that write them, so that what each sorts is bounded however large the lake is.
+
+    Each month is cut into ceil(rows / rows_per_file) pickup-time slices; a task
+    gets slices that follow each other.
+    """
+    slices = sum(max(1, math.ceil(n / rows_per_file)) for n in month_rows.values())
+    # Enough tasks to use every core and to bound what each sorts, never more than there
+    # are slices; small months share a task, each still written as its own sorted file.
+    cores = trips.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(slices, max(cores, math.ceil(sum(month_rows.values()) / min(rows_per_file, ROWS_PER_TASK)))))
+    return trips.repartitionById(tasks, _writer(month_rows, rows_per_file, tasks))
+
+
 def write_months(
     trips: DataFrame,
     root: str,
@@ -212,18 +226,12 @@ def write_months(
 ) -> None:
     """Replace the lake partitions of the months present in ``trips``.
 
-    Each month is cut into ceil(rows / rows_per_file) pickup-time slices. A
-    task writes slices that follow each other, sorted by pickup, so files of a
+    Tasks write the slices of ``deal_months``, sorted by pickup, so files of a
     month cover disjoint time ranges and row-group statistics prune one-day filters.
     Partitions of months not in ``trips`` are untouched.
     """
-    slices = sum(max(1, math.ceil(n / rows_per_file)) for n in month_rows.values())
-    # Enough tasks to use every core and to bound what each sorts, never more than there
-    # are slices; small months share a task, each still written as its own sorted file.
-    cores = trips.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(slices, max(cores, math.ceil(sum(month_rows.values()) / min(rows_per_file, ROWS_PER_TASK)))))
     (
-        trips.repartitionById(tasks, _writer(month_rows, rows_per_file, tasks))
+        deal_months(trips, month_rows, rows_per_file)
         .sortWithinPartitions("year", "month", contract.SORT_COLUMN)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -78,6 +78,18 @@ def test_months_stay_sorted_by_pickup(spark, lake):
             assert pickups == sorted(pickups)
 
 
+def test_changed_months_are_dealt_to_tasks_by_rows(spark, lake):
+    """One task reads all three months here, but no task has to sort all of them."""
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        limits.change_quality_limits(spark, lake, 30.0, 2000.0)
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    files = [file for file in scan_lake(spark, lake).inputFiles() if "/month=4/" not in file]
+    tasks = {file.rsplit("/", 1)[1][: len("part-00000")] for file in files}
+    assert len(tasks) == len(files) == 3
+
+
 class Stopped(Exception):
     pass
 
