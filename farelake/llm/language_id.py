@@ -26,8 +26,10 @@ ORDER = 4
 START, END = "\x02", "\x03"
 #: Numbers such as fractions and circled digits, which regular expressions take for letters.
 NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-#: Longer runs of letters are cut into parts of 32. A pattern tests characters from U+10000 on one by one, so it has none.
-WORD = re.compile(rf"[^\W\d_{''.join(c for c in NUMBERS if c < '\U00010000')}]{{1,32}}")
+#: Longer runs of letters are cut into parts of 32.
+WORD = re.compile(rf"[^\W\d_{NUMBERS}]{{1,32}}")
+#: The same for texts without numbers from U+10000 on, which a pattern tests one by one.
+FAST_WORD = re.compile(rf"[^\W\d_{''.join(c for c in NUMBERS if c < '\U00010000')}]{{1,32}}")
 HIGH = re.compile("[\U00010000-\U0010ffff]")
 HIGH_NUMBERS = {c for c in NUMBERS if c >= "\U00010000"}
 REMEMBERED_WORDS = 400_000
@@ -37,7 +39,8 @@ REJECT_FROM = 40
 
 def words_of(text: str) -> list[str]:
     """The runs of letters of ``text``, in lower case."""
-    return WORD.findall(HIGH.sub(lambda c: " " if c[0] in HIGH_NUMBERS else c[0], text.lower()))
+    text = text.lower()
+    return (FAST_WORD if HIGH_NUMBERS.isdisjoint(HIGH.findall(text)) else WORD).findall(text)
 
 
 def letter_counts(docs: DataFrame) -> DataFrame:
